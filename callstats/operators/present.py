@@ -58,7 +58,13 @@ def page(df: DataFrame, order: list[tuple[str, bool]], requested="1", size: int
             .orderBy(*_sort_cols(order)))
 
 
-def joined_list(values: F.Column, order: F.Column) -> F.Column:
-    """Aggregate: ``values`` as text joined by ', ' in ``order``; '' when empty."""
-    pairs = F.array_sort(F.collect_list(F.struct(order.alias("k"), values.cast("string").alias("v"))))
+def joined_list(values: F.Column, order: F.Column, where: F.Column | None = None) -> F.Column:
+    """Aggregate: ``values`` as text joined by ', ' in ``order``; '' when empty.
+
+    ``where`` limits the items to rows where it holds.
+    """
+    item = F.struct(order.alias("k"), values.cast("string").alias("v"))
+    if where is not None:
+        item = F.when(where, item)
+    pairs = F.array_sort(F.collect_list(item))
     return F.array_join(F.transform(pairs, lambda p: p["v"]), LIST_SEPARATOR)
