@@ -76,6 +76,13 @@ def iso_weekday(col: Column | str) -> Column:
     return (F.weekday(col) + 1).cast("int")
 
 
+def epoch_seconds(col: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-free timestamp (no session zone involved)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return (F.unix_date(F.to_date(col)).cast("bigint") * 86400 + F.hour(col) * 3600
+            + F.minute(col) * 60 + F.floor(F.second(col)))
+
+
 def rounded_seconds(ms_col: str) -> Column:
     """Milliseconds to whole seconds, halves up: ``floor((ms + 500) / 1000)``."""
     return F.expr(f"floor((`{ms_col}` + 500) / 1000)").cast("bigint")

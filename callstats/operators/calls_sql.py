@@ -241,3 +241,22 @@ JOIN call_segments s ON s.id = l.leg_id
 LEFT JOIN call_participants ap ON ap.id = s.action_party_id
 LEFT JOIN party_info ai ON ai.id = ap.info_id
 """
+
+OPERATOR_CHART_LISTS = f"""
+WITH t AS ({CALLS_BY_OPERATOR})
+SELECT coalesce(string_agg(CAST(CAST(operator AS INTEGER) AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS operators,
+       coalesce(string_agg(CAST(in_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS in_list,
+       coalesce(string_agg(CAST(out_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS out_list,
+       coalesce(string_agg(CAST(missed_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS missed_list
+FROM t
+"""
+
+CHARTS_PAGE_LISTS = f"""
+WITH o AS ({OPERATOR_CHART_LISTS}),
+d AS (SELECT CAST(DateRegistered + INTERVAL 3 HOUR AS DATE) AS day, count(*) AS n FROM accounts
+      WHERE StatusID = 1 AND BirthDate = TIMESTAMP '1970-01-01 00:00:00'
+        AND TelephoneNumber <> 0 AND ID <> 100007 GROUP BY 1),
+r AS (SELECT coalesce(string_agg(strftime(day, '%Y%m%d'), ', ' ORDER BY day), '') AS reg_days,
+             coalesce(string_agg(CAST(n AS VARCHAR), ', ' ORDER BY day), '') AS reg_counts FROM d)
+SELECT o.*, r.* FROM o, r
+"""

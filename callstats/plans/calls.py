@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callstats.functions.clock import DEFAULT_SINCE
+from callstats.operators import callers as K
 from callstats.operators import calls as C
+from callstats.operators import forecast as FC
 from callstats.operators import legs as L
 from callstats.plans.defaults import last_week_window, local_day_span, report_as_of
 from callstats.sources.tables import Tables
@@ -141,3 +143,52 @@ def outgoing_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete leg with its parties."""
     t = Tables(spark, tables_dir)
     return L.outgoing_legs(t.call_segments, t.call_participants, t.party_info)
+
+
+def top_callers(spark: SparkSession, tables_dir: str, k: int = 20, since=DEFAULT_SINCE) -> DataFrame:
+    """The busiest caller numbers."""
+    return K.top_callers(Tables(spark, tables_dir).queue_calls, k, since)
+
+
+def distinct_callers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct callers per local day."""
+    return K.distinct_callers_by_day(Tables(spark, tables_dir).queue_calls)
+
+
+def distinct_callers_by_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct callers per local day."""
+    return K.distinct_callers_by_day_approx(Tables(spark, tables_dir).queue_calls)
+
+
+def queue_wait_quantiles_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IVR wait quantiles per local day."""
+    return K.queue_wait_quantiles_by_day(Tables(spark, tables_dir).queue_calls)
+
+
+def talk_time_quantiles_by_operator(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
+    """Talk-time quantiles per operator."""
+    return K.talk_time_quantiles_by_operator(Tables(spark, tables_dir).queue_calls, since)
+
+
+def call_transfer_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per call leg counts and transfer path."""
+    t = Tables(spark, tables_dir)
+    return K.call_transfer_chains(t.call_segments, t.call_participants, t.party_info)
+
+
+def missed_callers_without_callback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unanswered calls marked with whether the number was called back within 24 hours."""
+    t = Tables(spark, tables_dir)
+    return K.missed_callers_without_callback(t.queue_calls, t.call_segments, t.call_participants,
+                                             t.party_info)
+
+
+def incoming_volume_forecast(spark: SparkSession, tables_dir: str, last_day=None,
+                             weeks: int = FC.DEFAULT_WEEKS,
+                             horizon_days: int = FC.DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Hourly answered-call forecast for the days after ``last_day`` (default: last local call day)."""
+    t = Tables(spark, tables_dir)
+    if last_day is None:
+        last_day = local_day_span(t.queue_calls.filter("ts_servicing_ms != 0"), "time_start")[1]
+    return FC.incoming_volume_forecast(spark, t.queue_calls, last_day=last_day, weeks=weeks,
+                                       horizon_days=horizon_days)

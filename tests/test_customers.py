@@ -71,3 +71,9 @@ def test_charts_page_lists_combine_both_parts(spark, mid_dir):
     assert page["operators"] == ops["operators"] and page["missed_list"] == ops["missed_list"]
     assert page["reg_days"] == regs["reg_days"] and page["reg_counts"] == regs["reg_counts"]
     assert page["operators"] and page["reg_days"]
+
+
+@pytest.mark.parametrize("name", ["operator_chart_lists", "charts_page_lists"])
+def test_chart_lists_match_sql(spark, mid_dir, duck_mid, name):
+    from callstats.operators import calls_sql
+    assert_same_rows(getattr(P, name)(spark, mid_dir), duck_mid, getattr(calls_sql, name.upper()))
