@@ -19,19 +19,13 @@ from callstats.functions.clock import DEFAULT_BALANCE_LO, date_lit, to_date, to_
 from callstats.functions.money import MAJOR, major_units
 
 
-def _upper(hi) -> dt.datetime:
-    """A date bound taken at 00:00 (a timestamp bound is kept as given)."""
-    value = to_datetime(hi)
-    return value
-
-
 def candidates(user_transactions: DataFrame, lo=DEFAULT_BALANCE_LO, hi=None) -> DataFrame:
     """Rows carrying a balance inside ``[lo, hi]`` (``hi`` optional)."""
     cond = F.col("BeforeBalance").isNotNull()
     if lo is not None:
         cond = cond & (F.col("DateCreated") >= ts_lit(lo))
     if hi is not None:
-        cond = cond & (F.col("DateCreated") <= ts_lit(_upper(hi)))
+        cond = cond & (F.col("DateCreated") <= ts_lit(to_datetime(hi)))
     return user_transactions.filter(cond)
 
 
@@ -97,14 +91,16 @@ def _bucket(dates: list[dt.date]) -> F.Column:
 def balances_at_dates(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Per user and snapshot date, the balance as of that date, for all dates in one pass.
 
-    Returns ``(snapshot_date, UserID, balance, last_date, prev_balance)`` for
-    every date from the user's first row on; ``prev_balance`` is the balance
-    at the previous date of the list (null before the user's first row).
+    Returns ``(snapshot_date, UserID, balance, last_date, prev_balance,
+    found)`` for every date from the user's first row on. ``prev_balance``
+    is the balance at the previous date of the list (null before the user's
+    first row); ``found`` says whether some non-zero row lies in
+    ``[lo, snapshot_date]`` (the user is in ``users_with_balance``).
 
-    Each row goes to the first date at or after it; the latest row per (user,
-    date bucket) is a partial aggregate. A per-user window over those few
-    rows (at most one per date) carries each balance forward to the dates
-    without rows.
+    Each row goes to the first date at or after it; the latest row and the
+    non-zero flag per (user, date bucket) are partial aggregates. A per-user
+    window over those few rows (at most one per date) carries each balance
+    forward to the dates without rows.
     """
     dates = sorted({to_date(d) for d in month_ends})
     if not dates:
@@ -112,62 +108,63 @@ def balances_at_dates(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALAN
     rows = candidates(user_transactions, lo, dates[-1]).withColumn("_bucket", _bucket(dates))
     last = F.max_by(F.struct(F.col("BeforeBalance").alias("b"), F.col("DateCreated").alias("t")),
                     F.struct("DateCreated", "id"))
-    per_bucket = rows.groupBy("UserID", "_bucket").agg(last.alias("_last"))
+    per_bucket = rows.groupBy("UserID", "_bucket").agg(
+        last.alias("_last"), F.max((F.col("BeforeBalance") != 0).cast("int")).alias("_nz"))
     w = Window.partitionBy("UserID").orderBy("_bucket")
-    spans = per_bucket.select("UserID", "_bucket", "_last",
-                              F.lead("_bucket").over(w).alias("_next"),
-                              F.lag("_last").over(w).alias("_prev"))
+    spans = per_bucket.select(
+        "UserID", "_bucket", "_last",
+        F.lead("_bucket").over(w).alias("_next"),
+        F.lag("_last").over(w).alias("_prev"),
+        F.max("_nz").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_found"))
     all_dates = F.array(*[date_lit(d) for d in dates])
     covered = F.filter(all_dates, lambda d: (d >= F.col("_bucket"))
                        & (F.col("_next").isNull() | (d < F.col("_next"))))
-    grid = spans.select("UserID", "_bucket", "_last", "_prev",
+    grid = spans.select("UserID", "_bucket", "_last", "_prev", "_found",
                         F.explode(covered).alias("snapshot_date"))
     prev = F.when(F.col("snapshot_date") == F.col("_bucket"), F.col("_prev.b")) \
         .otherwise(F.col("_last.b"))
     first = date_lit(dates[0])
     return grid.select("snapshot_date", "UserID", major_units("_last.b").alias("balance"),
                        F.col("_last.t").alias("last_date"),
-                       F.when(F.col("snapshot_date") != first, major_units(prev))
-                       .alias("prev_balance"))
+                       F.when(F.col("snapshot_date") != first, major_units(prev)).alias("prev_balance"),
+                       (F.col("_found") == 1).alias("found"))
 
 
-def month_end_snapshots(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALANCE_LO) -> DataFrame:
-    """``balance_snapshot`` for every date in ``month_ends`` from one pass."""
-    return (balances_at_dates(user_transactions, month_ends, lo)
-            .filter(F.col("balance") != 0)
+def snapshots_from_grid(grid: DataFrame) -> DataFrame:
+    """``balance_snapshot`` rows of every date of a ``balances_at_dates`` grid."""
+    return (grid.filter(F.col("found") & (F.col("balance") != 0))
             .select("snapshot_date", "UserID", "balance", "last_date"))
 
 
-def month_end_summaries(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALANCE_LO) -> DataFrame:
-    """``balance_summary`` for every date in ``month_ends`` from one pass.
-
-    A user is found at a date when some non-zero row lies in ``[lo, date]``:
-    the running maximum of a per-bucket flag.
-    """
+def summaries_from_grid(grid: DataFrame, month_ends) -> DataFrame:
+    """``balance_summary`` of every date of a ``balances_at_dates`` grid (dates without users too)."""
     dates = sorted({to_date(d) for d in month_ends})
-    rows = candidates(user_transactions, lo, dates[-1]).withColumn("_bucket", _bucket(dates))
-    per_bucket = rows.groupBy("UserID", "_bucket").agg(
-        F.max_by(F.col("BeforeBalance"), F.struct("DateCreated", "id")).alias("_b"),
-        F.max((F.col("BeforeBalance") != 0).cast("int")).alias("_nz"))
-    w = Window.partitionBy("UserID").orderBy("_bucket")
-    spans = per_bucket.select("UserID", "_bucket", "_b",
-                              F.max("_nz").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_found"),
-                              F.lead("_bucket").over(w).alias("_next"))
-    all_dates = F.array(*[date_lit(d) for d in dates])
-    covered = F.filter(all_dates, lambda d: (d >= F.col("_bucket"))
-                       & (F.col("_next").isNull() | (d < F.col("_next"))))
-    grid = spans.select("UserID", "_b", "_found", F.explode(covered).alias("snapshot_date"))
-    return (grid.groupBy("snapshot_date")
-            .agg(F.count_if(F.col("_found") == 1).alias("users_found"),
-                 F.count_if(F.col("_b") != 0).alias("nonzero_rows"),
-                 F.max(F.when(F.col("_found") == 1, F.col("UserID"))).alias("last_user"))
+    per_date = (grid.groupBy("snapshot_date")
+                .agg(F.count_if("found").alias("users_found"),
+                     F.count_if(F.col("found") & (F.col("balance") != 0)).alias("nonzero_rows"),
+                     F.max(F.when(F.col("found"), F.col("UserID"))).alias("last_user")))
+    spark = grid.sparkSession
+    calendar = spark.range(1).select(F.explode(F.array(*[date_lit(d) for d in dates])).alias("snapshot_date"))
+    return (calendar.join(per_date, "snapshot_date", "left")
             .select("snapshot_date", F.date_format("snapshot_date", "MMMM yyyy").alias("month_label"),
-                    "users_found", "nonzero_rows",
-                    (F.col("users_found") - F.col("nonzero_rows")).alias("filtered_out"),
+                    F.coalesce("users_found", F.lit(0)).cast("bigint").alias("users_found"),
+                    F.coalesce("nonzero_rows", F.lit(0)).cast("bigint").alias("nonzero_rows"),
+                    (F.coalesce("users_found", F.lit(0)) - F.coalesce("nonzero_rows", F.lit(0)))
+                    .cast("bigint").alias("filtered_out"),
                     "last_user")
             .orderBy("snapshot_date"))
 
 
+def month_end_snapshots(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALANCE_LO) -> DataFrame:
+    """``balance_snapshot`` for every date in ``month_ends`` from one pass."""
+    return snapshots_from_grid(balances_at_dates(user_transactions, month_ends, lo))
+
+
+def month_end_summaries(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALANCE_LO) -> DataFrame:
+    """``balance_summary`` for every date in ``month_ends`` from one pass."""
+    return summaries_from_grid(balances_at_dates(user_transactions, month_ends, lo), month_ends)
+
+
 def balance_month_change(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Per user and month end after the first: balance, previous balance and change."""
     dates = sorted({to_date(d) for d in month_ends})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callstats.functions.clock import (DEFAULT_FIRST_DAY, LOCAL_OFFSET_HOURS, date_lit,
                                        earlier_than, later_than, mean_seconds,
                                        open_window_days, shifted, to_date)
-from callstats.operators.calls import missed_condition, once_per_id
+from callstats.operators.calls import missed_condition
 from callstats.operators.legs import external_first_legs
 
 # Epoch milliseconds of local midnight: the site clock is UTC+03:00.
@@ -45,36 +45,55 @@ def _within(df: DataFrame, first, as_of, start: str, end: str | None, hours: int
     return df.filter(later_than(start, lo, hours) & earlier_than(end or start, hi, hours))
 
 
-def daily_incoming(queue_calls: DataFrame, first_day, as_of) -> DataFrame:
-    """Per local day: answered calls and mean talk, IVR, ringing seconds."""
-    rows = once_per_id(_within(queue_calls.filter(F.col("ts_servicing_ms") != 0),
-                               first_day, as_of, "time_start", None, -LOCAL_OFFSET_HOURS))
+def incoming_day_rows(queue_calls: DataFrame) -> DataFrame:
+    """Answered queue calls dated by their local day: ``(day, id, talk, IVR, ringing ms)``."""
     start = shifted("time_start", -LOCAL_OFFSET_HOURS)
-    return (rows.select(F.explode(open_window_days(start)).alias("day"),
-                        "ts_servicing_ms", "ts_waiting_ms", "ts_polling_ms")
-            .groupBy("day")
+    return (queue_calls.filter(F.col("ts_servicing_ms") != 0)
+            .select(F.explode(open_window_days(start)).alias("day"), "id",
+                    "ts_servicing_ms", "ts_waiting_ms", "ts_polling_ms"))
+
+
+def outgoing_day_rows(segments, participants, party) -> DataFrame:
+    """Plain first legs to external lines dated by the local day holding them: ``(day, id)``."""
+    legs = external_first_legs(segments, participants, party)
+    days = open_window_days(shifted("start_time", LOCAL_OFFSET_HOURS),
+                            shifted("end_time", LOCAL_OFFSET_HOURS))
+    return legs.select(F.explode(days).alias("day"), F.col("leg_id").alias("id"))
+
+
+def missed_day_rows(agent_attempts: DataFrame) -> DataFrame:
+    """Missed attempts dated by the day holding them: ``(day, id)``."""
+    days = open_window_days(F.col("time_start"), F.col("time_end"))
+    return (agent_attempts.filter(missed_condition("dropped"))
+            .select(F.explode(days).alias("day"), "id"))
+
+
+def incoming_figures(rows: DataFrame) -> DataFrame:
+    """Per day: answered calls and mean times from ``incoming_day_rows`` (each id once per day)."""
+    return (rows.dropDuplicates(["day", "id"]).groupBy("day")
             .agg(F.count(F.lit(1)).alias("in_calls"),
                  mean_seconds("ts_servicing_ms").alias("talk_s"),
                  mean_seconds("ts_waiting_ms").alias("ivr_s"),
                  mean_seconds("ts_polling_ms").alias("ringing_s")))
 
 
+def daily_incoming(queue_calls: DataFrame, first_day, as_of) -> DataFrame:
+    """Per local day: answered calls and mean talk, IVR, ringing seconds."""
+    rows = _within(queue_calls, first_day, as_of, "time_start", None, -LOCAL_OFFSET_HOURS)
+    return incoming_figures(incoming_day_rows(rows))
+
+
 def daily_outgoing(segments, participants, party, first_day, as_of) -> DataFrame:
     """Per local day: plain first legs to external lines inside the day's window."""
-    legs = external_first_legs(segments, participants, party)
-    legs = _within(legs, first_day, as_of, "start_time", "end_time", LOCAL_OFFSET_HOURS)
-    days = open_window_days(shifted("start_time", LOCAL_OFFSET_HOURS),
-                            shifted("end_time", LOCAL_OFFSET_HOURS))
-    return (legs.select(F.explode(days).alias("day"))
+    segs = _within(segments, first_day, as_of, "start_time", "end_time", LOCAL_OFFSET_HOURS)
+    return (outgoing_day_rows(segs, participants, party)
             .groupBy("day").agg(F.count(F.lit(1)).alias("out_calls")))
 
 
 def daily_missed(agent_attempts: DataFrame, first_day, as_of) -> DataFrame:
     """Per day: missed attempts (not answered elsewhere, not poll expired) inside the window."""
-    rows = once_per_id(_within(agent_attempts.filter(missed_condition("dropped")),
-                               first_day, as_of, "time_start", "time_end"))
-    days = open_window_days(F.col("time_start"), F.col("time_end"))
-    return (rows.select(F.explode(days).alias("day"))
+    rows = _within(agent_attempts, first_day, as_of, "time_start", "time_end")
+    return (missed_day_rows(rows).dropDuplicates(["day", "id"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("missed_calls")))
 
 
