@@ -19,7 +19,7 @@ FROM l, n ORDER BY id DESC LIMIT 8
 DROPPED_CALLS_WITH_CALLER = f"""
 WITH l AS ({_LIST}),
 q AS (SELECT call_history_id, count(DISTINCT id) AS queue_rows,
-             arg_min(trim(from_userpart), id) AS caller
+             (list(trim(from_userpart) ORDER BY id))[1] AS caller
       FROM queue_calls GROUP BY 1)
 SELECT l.id, l.ag_num, l.time_start, l.reason, l.q_call_history_id, q.caller,
        coalesce(q.queue_rows, 0) AS queue_rows
