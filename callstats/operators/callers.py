@@ -28,7 +28,8 @@ def top_callers(queue_calls: DataFrame, k: int = 20, since=DEFAULT_SINCE) -> Dat
     Per-caller counts are a grouped aggregate; the top ``k`` is a top-k sort
     (each task keeps ``k`` rows), so no task sees all callers.
     """
-    rows = once_per_id(queue_calls.filter(later_than("time_start", since, IN_SHIFT)))
+    rows = once_per_id(queue_calls.filter(later_than("time_start", since, IN_SHIFT)),
+                       ("ts_servicing_ms", "from_userpart"))
     per_caller = (rows.select(caller_key("from_userpart").alias("caller"), "ts_servicing_ms")
                   .filter(F.col("caller").isNotNull())
                   .groupBy("caller")
@@ -40,7 +41,7 @@ def top_callers(queue_calls: DataFrame, k: int = 20, since=DEFAULT_SINCE) -> Dat
 
 
 def _calls_by_local_day(queue_calls: DataFrame) -> DataFrame:
-    return once_per_id(queue_calls).select(
+    return once_per_id(queue_calls, ("time_start", "from_userpart")).select(
         local_day("time_start", IN_SHIFT).alias("day"),
         caller_key("from_userpart").alias("caller"))
 
@@ -82,7 +83,7 @@ QUANTILE_ACCURACY = 1000
 
 def queue_wait_quantiles_by_day(queue_calls: DataFrame) -> DataFrame:
     """Per local day: calls and approximate median and 90th percentile of IVR wait."""
-    rows = once_per_id(queue_calls).select(local_day("time_start", IN_SHIFT).alias("day"),
+    rows = once_per_id(queue_calls, ("time_start", "ts_waiting_ms")).select(local_day("time_start", IN_SHIFT).alias("day"),
                                            "ts_waiting_ms")
     q = F.percentile_approx("ts_waiting_ms", [0.5, 0.9], QUANTILE_ACCURACY)
     return (rows.groupBy("day").agg(F.count(F.lit(1)).alias("calls"), q.alias("_q"))
@@ -147,7 +148,8 @@ def missed_callers_without_callback(queue_calls: DataFrame, segments: DataFrame,
     (its own and those up to ``within_hours`` earlier), so each slice is
     self-contained and a busy number is spread over many slices.
     """
-    calls = (once_per_id(queue_calls.filter(F.col("ts_servicing_ms") == 0))
+    calls = (once_per_id(queue_calls.filter(F.col("ts_servicing_ms") == 0),
+                         ("call_history_id", "from_userpart", "time_start"))
              .select(F.col("id").alias("queue_call_id"), "call_history_id",
                      caller_key("from_userpart").alias("caller"), "time_start")
              .filter(F.col("caller").isNotNull()))

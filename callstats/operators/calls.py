@@ -11,8 +11,8 @@ Three facts feed these reports:
 
 ``queue_calls`` and ``agent_attempts`` may hold exact copies of a row; every
 count takes each id once. Copies are whole-row equal, so filters run before
-the de-duplication (a balanced shuffle on ``id``) and only the needed columns
-travel. The three facts are combined by a union and one grouped aggregate,
+the de-duplication, which is a hash distinct over the id and the columns the
+report reads (balanced, since the id is part of the key). The three facts are combined by a union and one grouped aggregate,
 so the final shuffle carries one pre-aggregated row per key and partition.
 """
 
@@ -45,9 +45,19 @@ IN_SHIFT = -LOCAL_OFFSET_HOURS
 OUT_SHIFT = LOCAL_OFFSET_HOURS
 
 
-def once_per_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keep one row per ``key``; copies of a row are whole-row equal."""
-    return df.dropDuplicates([key])
+# Queue-call and attempt columns the reports read after de-duplication.
+IN_COLUMNS = ("to_dn", "time_start", "ts_servicing_ms", "ts_waiting_ms", "ts_polling_ms")
+MISSED_COLUMNS = ("ag_num", "time_start", "time_end")
+
+
+def once_per_id(df: DataFrame, columns=(), key: str = "id") -> DataFrame:
+    """``key`` and ``columns`` of ``df``, one row per ``key``.
+
+    Copies of a row are whole-row equal, so their projections are equal too:
+    a distinct over the projected columns drops the copies with a hash
+    aggregate (no sort) and shuffles only the columns a report reads.
+    """
+    return df.select(key, *columns).distinct()
 
 
 def answered_incoming(queue_calls: DataFrame, since=None, *, excluded=EXCLUDED_OPERATORS,
@@ -64,7 +74,7 @@ def answered_incoming(queue_calls: DataFrame, since=None, *, excluded=EXCLUDED_O
         cond = cond & F.col("to_dn").isNotNull()
     if excluded:
         cond = cond & ~F.col("to_dn").isin(*excluded)
-    return once_per_id(queue_calls.filter(cond))
+    return once_per_id(queue_calls.filter(cond), IN_COLUMNS)
 
 
 def missed_condition(rule: str) -> F.Column:
@@ -95,7 +105,7 @@ def missed_attempts(agent_attempts: DataFrame, since=None, *, rule: str = "dropp
         cond = cond & later_than("time_start", since, MISSED_SHIFT[rule])
     if excluded:
         cond = cond & F.col("ag_num").isNotNull() & ~F.col("ag_num").isin(*excluded)
-    return once_per_id(agent_attempts.filter(cond))
+    return once_per_id(agent_attempts.filter(cond), MISSED_COLUMNS)
 
 
 def outgoing_external(segments: DataFrame, participants: DataFrame, party: DataFrame,
@@ -331,7 +341,7 @@ def incoming_kpi_window(queue_calls: DataFrame, lo, hi) -> DataFrame:
     """One row: answered calls with ``lo < time_start - 3 h < hi`` and their mean times."""
     rows = once_per_id(queue_calls.filter(
         (F.col("ts_servicing_ms") != 0) & later_than("time_start", lo, IN_SHIFT)
-        & earlier_than("time_start", hi, IN_SHIFT)))
+        & earlier_than("time_start", hi, IN_SHIFT)), ("ts_servicing_ms", "ts_waiting_ms", "ts_polling_ms"))
     return rows.agg(F.count(F.lit(1)).alias("calls"), *_time_means())
 
 

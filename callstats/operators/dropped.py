@@ -14,6 +14,8 @@ from callstats.functions.clock import DEFAULT_SINCE, later_than, rounded_seconds
 from callstats.operators.calls import POLL_EXPIRED, USER_REQUESTED, once_per_id
 
 LIST_COLUMNS = ["id", "ag_num", "time_start", "time_end", "ringing_s", "reason", "q_call_history_id"]
+LIST_SOURCE_COLUMNS = ("ag_num", "time_start", "time_end", "ts_polling_ms", "reason_noanswerdesc",
+                       "q_call_history_id")
 
 
 def dropped_calls_list(agent_attempts: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
@@ -23,7 +25,7 @@ def dropped_calls_list(agent_attempts: DataFrame, since=DEFAULT_SINCE) -> DataFr
     """
     reason = F.col("reason_noanswerdesc")
     cond = (reason == POLL_EXPIRED) | ((reason == USER_REQUESTED) & later_than("time_start", since))
-    return (once_per_id(agent_attempts.filter(cond))
+    return (once_per_id(agent_attempts.filter(cond), LIST_SOURCE_COLUMNS)
             .select("id", "ag_num", "time_start", "time_end",
                     rounded_seconds("ts_polling_ms").alias("ringing_s"),
                     reason.alias("reason"), "q_call_history_id")
@@ -36,8 +38,10 @@ def dropped_call_detail(agent_attempts: DataFrame, queue_calls: DataFrame, call_
     ``call_id`` is matched exactly as a value. An attempt with no queue row
     appears once with null queue columns. Ordered by attempt id.
     """
-    attempts = once_per_id(agent_attempts.filter(F.col("q_call_history_id") == F.lit(call_id)))
-    queue = once_per_id(queue_calls.filter(F.col("call_history_id") == F.lit(call_id))) \
+    attempts = once_per_id(agent_attempts.filter(F.col("q_call_history_id") == F.lit(call_id)),
+                           LIST_SOURCE_COLUMNS)
+    queue = once_per_id(queue_calls.filter(F.col("call_history_id") == F.lit(call_id)),
+                        ("call_history_id", "from_userpart")) \
         .select(F.col("call_history_id").alias("_chid"), F.col("id").alias("queue_call_id"),
                 "from_userpart")
     return (attempts.join(queue, attempts["q_call_history_id"] == queue["_chid"], "left")

@@ -28,7 +28,7 @@ def hourly_answered(queue_calls: DataFrame, first_day, last_day) -> DataFrame:
     shift = dt.timedelta(hours=LOCAL_OFFSET_HOURS)
     rows = once_per_id(queue_calls.filter(
         (F.col("ts_servicing_ms") != 0) & (F.col("time_start") >= ts_lit(lo + shift))
-        & (F.col("time_start") < ts_lit(hi + shift))))
+        & (F.col("time_start") < ts_lit(hi + shift))), ("time_start",))
     local = F.col("time_start") - F.lit(dt.timedelta(hours=LOCAL_OFFSET_HOURS))
     return (rows.groupBy(F.to_date(local).alias("day"), F.hour(local).alias("hour"))
             .agg(F.count(F.lit(1)).alias("calls")))
