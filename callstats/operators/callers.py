@@ -94,7 +94,8 @@ def queue_wait_quantiles_by_day(queue_calls: DataFrame) -> DataFrame:
 
 def talk_time_quantiles_by_operator(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Per operator: answered calls and approximate 50th, 90th and 99th talk percentiles."""
-    rows = answered_incoming(queue_calls, since, excluded=EXCLUDED_OPERATORS)
+    rows = answered_incoming(queue_calls, since, excluded=EXCLUDED_OPERATORS,
+                             columns=("to_dn", "ts_servicing_ms"))
     q = F.percentile_approx("ts_servicing_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (rows.groupBy(F.col("to_dn").alias("operator"))
             .agg(F.count(F.lit(1)).alias("calls"), q.alias("_q"))

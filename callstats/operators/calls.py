@@ -61,8 +61,8 @@ def once_per_id(df: DataFrame, columns=(), key: str = "id") -> DataFrame:
 
 
 def answered_incoming(queue_calls: DataFrame, since=None, *, excluded=EXCLUDED_OPERATORS,
-                      operator_required: bool = True) -> DataFrame:
-    """Answered queue calls (talk time not null and not 0), each id once.
+                      operator_required: bool = True, columns=IN_COLUMNS) -> DataFrame:
+    """Answered queue calls (talk time not null and not 0), each id once, with ``columns``.
 
     ``since`` applies to ``time_start - 3 h``; ``excluded`` extensions and,
     with ``operator_required``, null ``to_dn`` drop out.
@@ -74,7 +74,7 @@ def answered_incoming(queue_calls: DataFrame, since=None, *, excluded=EXCLUDED_O
         cond = cond & F.col("to_dn").isNotNull()
     if excluded:
         cond = cond & ~F.col("to_dn").isin(*excluded)
-    return once_per_id(queue_calls.filter(cond), IN_COLUMNS)
+    return once_per_id(queue_calls.filter(cond), columns)
 
 
 def missed_condition(rule: str) -> F.Column:
@@ -98,14 +98,14 @@ MISSED_SHIFT = {"dropped": 0, "cancelled": IN_SHIFT, "poll_expired": 0}
 
 
 def missed_attempts(agent_attempts: DataFrame, since=None, *, rule: str = "dropped",
-                    excluded=EXCLUDED_OPERATORS) -> DataFrame:
-    """Missed attempts under ``rule``, each id once."""
+                    excluded=EXCLUDED_OPERATORS, columns=MISSED_COLUMNS) -> DataFrame:
+    """Missed attempts under ``rule``, each id once, with ``columns``."""
     cond = missed_condition(rule)
     if since is not None:
         cond = cond & later_than("time_start", since, MISSED_SHIFT[rule])
     if excluded:
         cond = cond & F.col("ag_num").isNotNull() & ~F.col("ag_num").isin(*excluded)
-    return once_per_id(agent_attempts.filter(cond), MISSED_COLUMNS)
+    return once_per_id(agent_attempts.filter(cond), columns)
 
 
 def outgoing_external(segments: DataFrame, participants: DataFrame, party: DataFrame,
@@ -165,9 +165,9 @@ def calls_by_operator(queue_calls: DataFrame, agent_attempts: DataFrame, segment
     With ``how='inner'`` only operators present in all three facts are kept,
     as on the home page. Ordered by operator text.
     """
-    inc = answered_incoming(queue_calls, since)
+    inc = answered_incoming(queue_calls, since, columns=("to_dn",))
     out = outgoing_external(segments, participants, party, since)
-    missed = missed_attempts(agent_attempts, since, rule=missed_rule)
+    missed = missed_attempts(agent_attempts, since, rule=missed_rule, columns=("ag_num",))
     keys = {0: [F.col("to_dn").alias("operator")], 1: [F.col("src_dn").alias("operator")],
             2: [F.col("ag_num").alias("operator")]}
     return combine_sources(inc, out, missed, keys, ["operator"], how=how).orderBy("operator")
@@ -183,9 +183,9 @@ def calls_by_operator_cancelled(queue_calls, agent_attempts, segments, participa
 def operator_scorecard(queue_calls, agent_attempts, segments, participants, party,
                        since=DEFAULT_SINCE) -> DataFrame:
     """All operators with any of the three counts (zeros filled) and mean talk seconds."""
-    inc = answered_incoming(queue_calls, since)
+    inc = answered_incoming(queue_calls, since, columns=("to_dn", "ts_servicing_ms"))
     out = outgoing_external(segments, participants, party, since)
-    missed = missed_attempts(agent_attempts, since)
+    missed = missed_attempts(agent_attempts, since, columns=("ag_num",))
     keys = {0: [F.col("to_dn").alias("operator")], 1: [F.col("src_dn").alias("operator")],
             2: [F.col("ag_num").alias("operator")]}
     return (combine_sources(inc, out, missed, keys, ["operator"], how="full", with_talk=True)
@@ -200,9 +200,9 @@ def operator_daily_activity(queue_calls, agent_attempts, segments, participants,
     Each fact is dated on its own clock: ``time_start - 3 h`` for queue calls,
     ``start_time + 3 h`` for legs, ``time_start`` for attempts.
     """
-    inc = answered_incoming(queue_calls, since)
+    inc = answered_incoming(queue_calls, since, columns=("to_dn", "time_start"))
     out = outgoing_external(segments, participants, party, since)
-    missed = missed_attempts(agent_attempts, since)
+    missed = missed_attempts(agent_attempts, since, columns=("ag_num", "time_start"))
     keys = {0: [F.col("to_dn").alias("operator"), local_day("time_start", IN_SHIFT).alias("day")],
             1: [F.col("src_dn").alias("operator"), local_day("start_time", OUT_SHIFT).alias("day")],
             2: [F.col("ag_num").alias("operator"), F.to_date("time_start").alias("day")]}
@@ -217,9 +217,9 @@ def calls_by_weekday(queue_calls, agent_attempts, segments, participants, party,
     The ``since`` filter uses each fact's shifted clock while the weekday is
     taken from the stored time. Only weekdays present in all three are kept.
     """
-    inc = answered_incoming(queue_calls, since)
+    inc = answered_incoming(queue_calls, since, columns=("time_start",))
     out = outgoing_external(segments, participants, party, since)
-    missed = missed_attempts(agent_attempts, since, rule="poll_expired")
+    missed = missed_attempts(agent_attempts, since, rule="poll_expired", columns=("time_start",))
     keys = {0: [iso_weekday("time_start").alias("weekday")],
             1: [iso_weekday("start_time").alias("weekday")],
             2: [iso_weekday("time_start").alias("weekday")]}
@@ -271,7 +271,7 @@ def calls_by_weekday_named(queue_calls, agent_attempts, segments, participants,
 
 def in_calls_by_operator(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Answered incoming calls per operator extension."""
-    return (answered_incoming(queue_calls, since)
+    return (answered_incoming(queue_calls, since, columns=("to_dn",))
             .groupBy(F.col("to_dn").alias("operator"))
             .agg(F.count(F.lit(1)).alias("calls"))
             .orderBy("operator"))
@@ -296,7 +296,7 @@ def out_calls_by_day(segments, participants, party, since=DEFAULT_SINCE) -> Data
 
 def cancelled_by_operator(agent_attempts: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Attempts cancelled by the caller per agent extension; null agent last."""
-    return (missed_attempts(agent_attempts, since, rule="cancelled", excluded=None)
+    return (missed_attempts(agent_attempts, since, rule="cancelled", excluded=None, columns=("ag_num",))
             .groupBy(F.col("ag_num").alias("operator"))
             .agg(F.count(F.lit(1)).alias("calls"))
             .orderBy(F.asc_nulls_last("operator")))
@@ -310,7 +310,8 @@ def _time_means(prefix: str = "") -> list:
 
 def avg_times_by_day(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Per stored calendar day: answered calls and mean talk, IVR and ringing seconds."""
-    rows = answered_incoming(queue_calls, since, excluded=None, operator_required=False)
+    rows = answered_incoming(queue_calls, since, excluded=None, operator_required=False,
+                             columns=IN_COLUMNS[1:])
     return (rows.groupBy(F.to_date("time_start").alias("day"))
             .agg(F.count(F.lit(1)).alias("calls"), *_time_means())
             .orderBy(F.desc("day")))
@@ -318,7 +319,7 @@ def avg_times_by_day(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
 
 def operator_talk_time(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Per operator: answered calls, total talk and mean talk, IVR, ringing seconds."""
-    return (answered_incoming(queue_calls, since)
+    return (answered_incoming(queue_calls, since, columns=("to_dn", *IN_COLUMNS[2:]))
             .groupBy(F.col("to_dn").alias("operator"))
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.sum("ts_servicing_ms").cast("bigint").alias("talk_total_ms"),
@@ -329,7 +330,8 @@ def operator_talk_time(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame
 def hourly_incoming_load(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
     """Answered calls, mean IVR wait and mean talk per local weekday and hour."""
     local = F.col("time_start") + F.lit(dt.timedelta(hours=IN_SHIFT))
-    rows = answered_incoming(queue_calls, since, excluded=None, operator_required=False)
+    rows = answered_incoming(queue_calls, since, excluded=None, operator_required=False,
+                             columns=("time_start", "ts_waiting_ms", "ts_servicing_ms"))
     return (rows.groupBy(iso_weekday(local).alias("weekday"), F.hour(local).alias("hour"))
             .agg(F.count(F.lit(1)).alias("calls"),
                  mean_seconds("ts_waiting_ms").alias("wait_s"),
