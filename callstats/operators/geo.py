@@ -11,7 +11,7 @@ handling splits that block's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callstats.functions.text import blank_to_null, decimal_point, ipv4_number
@@ -50,11 +50,19 @@ def ip_geo_enrich(accounts: DataFrame, geo_ranges: DataFrame) -> DataFrame:
     return with_geo(acc, geo_ranges).select("ID", "ip", "ip_num", *GEO_COLUMNS)
 
 
-def ip_info_lookup(spark: SparkSession, geo_ranges: DataFrame, ip_text: str) -> DataFrame:
-    """One row for one typed-in address: its number and the range's geo columns."""
-    one = spark.range(1).select(blank_to_null(F.lit(ip_text)).alias("ip"))
-    one = one.withColumn("ip_num", ipv4_number(F.col("ip")))
-    return with_geo(one, geo_ranges).select("ip", "ip_num", *GEO_COLUMNS)
+def ip_info_lookup(geo_ranges: DataFrame, ip_text: str) -> DataFrame:
+    """One row for one typed-in address: its number and the range's geo columns.
+
+    The address is a literal, so the range check is a filter pushed into the
+    range-table scan; one global aggregate over the (at most one) matching
+    range always returns exactly one row, null geo columns when none match.
+    """
+    ip = blank_to_null(F.lit(ip_text))
+    number = ipv4_number(ip)
+    hit = geo_ranges.filter((F.col("ip_lo") <= number) & (F.col("ip_hi") >= number))
+    found = hit.agg(*[F.max(c).alias(c) for c in ("isp", "org", "country", "region_name", "city", "zip")],
+                    F.max(decimal_point("lat")).alias("lat"), F.max(decimal_point("lon")).alias("lon"))
+    return found.select(ip.alias("ip"), number.alias("ip_num"), *GEO_COLUMNS)
 
 
 def accounts_sharing_ip(accounts: DataFrame) -> DataFrame:

@@ -180,7 +180,7 @@ def ip_info_lookup(spark: SparkSession, tables_dir: str, ip_text: str | None = N
     """Look up one address (default: the newest account's registration address)."""
     t = Tables(spark, tables_dir)
     ip_text = sample_ip(t.accounts) if ip_text is None else ip_text
-    return G.ip_info_lookup(spark, t.geo_ranges, ip_text)
+    return G.ip_info_lookup(t.geo_ranges, ip_text)
 
 
 def accounts_sharing_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
