@@ -29,57 +29,57 @@ def local_today(accounts: DataFrame) -> dt.date:
 def incomplete_regs_by_day(spark: SparkSession, tables_dir: str,
                            excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Unfinished registrations per local day."""
-    return U.incomplete_regs_by_day(Tables(spark, tables_dir).accounts, excluded_id)
+    return U.incomplete_regs_by_day(Tables.of(spark, tables_dir).accounts, excluded_id)
 
 
 def incomplete_regs_series(spark: SparkSession, tables_dir: str,
                            excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Chart texts of unfinished registrations."""
-    return U.incomplete_regs_series(Tables(spark, tables_dir).accounts, excluded_id)
+    return U.incomplete_regs_series(Tables.of(spark, tables_dir).accounts, excluded_id)
 
 
 def incomplete_regs_today(spark: SparkSession, tables_dir: str, as_of=None,
                           excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Unfinished registrations of the local day ``as_of`` (default: the latest one)."""
-    acc = Tables(spark, tables_dir).accounts
+    acc = Tables.of(spark, tables_dir).accounts
     return U.incomplete_regs_today(acc, local_today(acc) if as_of is None else as_of, excluded_id)
 
 
 def incomplete_regs_total(spark: SparkSession, tables_dir: str, as_of=None,
                           excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Count of the day's unfinished registrations."""
-    acc = Tables(spark, tables_dir).accounts
+    acc = Tables.of(spark, tables_dir).accounts
     return U.incomplete_regs_total(acc, local_today(acc) if as_of is None else as_of, excluded_id)
 
 
 def unverified_accounts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Unverified accounts of the last seven days before ``as_of`` (default: latest local day)."""
-    acc = Tables(spark, tables_dir).accounts
+    acc = Tables.of(spark, tables_dir).accounts
     return U.unverified_accounts(acc, local_today(acc) if as_of is None else as_of)
 
 
 def first_deposit_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BI export of unverified customers with a first deposit."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return U.first_deposit_export(t.accounts, t.first_deposits, t.payment_providers, t.deposit_channels)
 
 
 def registration_funnel_by_day(spark: SparkSession, tables_dir: str,
                                excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Per local registration day funnel."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return U.registration_funnel_by_day(t.accounts, t.first_deposits, excluded_id)
 
 
 def deposits_by_provider_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deposits per local month, provider and channel."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return U.deposits_by_provider_month(t.first_deposits, t.payment_providers, t.deposit_channels)
 
 
 def operator_chart_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Four comma-joined lists of the operator table, ordered by operator number."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     ops = operator_table(t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants,
                          t.party_info, since)
     return chart_lists(ops)
@@ -101,7 +101,7 @@ def charts_page_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE,
     The operator table is computed once; both parts are aggregated from one
     union, so the row is built without joining one-row tables.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     ops = operator_table(t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants,
                          t.party_info, since)
     regs = U.incomplete_regs_by_day(t.accounts, excluded_id)
@@ -129,25 +129,25 @@ def _hi(t: Tables, hi):
 
 def users_with_balance(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Users with a non-zero balance in ``[lo, hi]`` (``hi`` defaults to the last complete month end)."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return B.users_with_balance(t.user_transactions, lo, hi=_hi(t, hi))
 
 
 def balance_as_of(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Per user balance as of ``hi``."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return B.balance_as_of(t.user_transactions, lo, hi=_hi(t, hi))
 
 
 def balance_snapshot(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Month-end balance list."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return B.balance_snapshot(t.user_transactions, lo, hi=_hi(t, hi))
 
 
 def balance_summary(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """One-line month-end summary."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return B.balance_summary(t.user_transactions, lo, hi=_hi(t, hi))
 
 
@@ -158,13 +158,13 @@ def _month_ends(t: Tables, month_ends):
 def balance_month_change(spark: SparkSession, tables_dir: str, month_ends=None,
                          lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Per user and month end, balance change (default: the last seven complete month ends)."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return B.balance_month_change(t.user_transactions, _month_ends(t, month_ends), lo)
 
 
 def ip_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geo columns for each account's registration address."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return G.ip_geo_enrich(t.accounts, t.geo_ranges)
 
 
@@ -178,18 +178,18 @@ def sample_ip(accounts: DataFrame) -> str:
 
 def ip_info_lookup(spark: SparkSession, tables_dir: str, ip_text: str | None = None) -> DataFrame:
     """Look up one address (default: the newest account's registration address)."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     ip_text = sample_ip(t.accounts) if ip_text is None else ip_text
     return G.ip_info_lookup(t.geo_ranges, ip_text)
 
 
 def accounts_sharing_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration addresses shared by several accounts."""
-    return G.accounts_sharing_ip(Tables(spark, tables_dir).accounts)
+    return G.accounts_sharing_ip(Tables.of(spark, tables_dir).accounts)
 
 
 def unfinished_regs_by_country(spark: SparkSession, tables_dir: str,
                                excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Unfinished registrations per country of the registration address."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return G.unfinished_regs_by_country(t.accounts, t.geo_ranges, U.unfinished(excluded_id))

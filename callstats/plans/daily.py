@@ -24,7 +24,7 @@ def _as_of(t: Tables, as_of):
 def daily_call_report(spark: SparkSession, tables_dir: str, as_of=None,
                       first_day=DEFAULT_FIRST_DAY) -> DataFrame:
     """Rows of the nightly report (``as_of`` defaults to the day after the last call day)."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.call_segments,
                                t.call_participants, t.party_info, as_of=_as_of(t, as_of),
                                first_day=first_day)
@@ -33,7 +33,7 @@ def daily_call_report(spark: SparkSession, tables_dir: str, as_of=None,
 def daily_missed_rate(spark: SparkSession, tables_dir: str, as_of=None,
                       first_day=DEFAULT_FIRST_DAY) -> DataFrame:
     """Per-day missed share."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return D.daily_missed_rate(spark, t.queue_calls, t.agent_attempts, as_of=_as_of(t, as_of),
                                first_day=first_day)
 
@@ -46,7 +46,7 @@ def run_nightly_job(spark: SparkSession, tables_dir: str, out_root: str, as_of=N
     the series are derived from the published CSV, so file and charts always
     agree. Rerunning publishes an identical new version.
     """
-    t = Tables(spark, tables_dir, strict=True)
+    t = Tables.of(spark, tables_dir, strict=True)
     report = D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.call_segments,
                                  t.call_participants, t.party_info, as_of=_as_of(t, as_of),
                                  first_day=first_day)
@@ -90,18 +90,18 @@ def daily_report_page(spark: SparkSession, tables_dir: str, page="1", as_of=None
 
 def dropped_calls_list(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Lost-calls list."""
-    return R.dropped_calls_list(Tables(spark, tables_dir).agent_attempts, since)
+    return R.dropped_calls_list(Tables.of(spark, tables_dir).agent_attempts, since)
 
 
 def dropped_calls_page(spark: SparkSession, tables_dir: str, page="1", since=DEFAULT_SINCE) -> DataFrame:
     """One page of the lost-calls list."""
-    rows = R.dropped_calls_list(Tables(spark, tables_dir).agent_attempts, since)
+    rows = R.dropped_calls_list(Tables.of(spark, tables_dir).agent_attempts, since)
     return present.page(rows, [("id", False)], page)
 
 
 def dropped_calls_with_caller(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Lost-calls list with caller numbers."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     return R.dropped_calls_with_caller(t.agent_attempts, t.queue_calls, since)
 
 
@@ -116,6 +116,6 @@ def busiest_call_id(agent_attempts: DataFrame) -> str:
 
 def dropped_call_detail(spark: SparkSession, tables_dir: str, call_id: str | None = None) -> DataFrame:
     """Detail of one call (defaults to the call with the most attempts)."""
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables_dir)
     call_id = busiest_call_id(t.agent_attempts) if call_id is None else call_id
     return R.dropped_call_detail(t.agent_attempts, t.queue_calls, call_id)

@@ -17,51 +17,51 @@ from callstats.sources.tables import Tables
 
 def load_queue_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue calls, one row per id, with the local call day."""
-    return LD.load_queue_calls(Tables(spark, tables_dir, strict=True).queue_calls)[0]
+    return LD.load_queue_calls(Tables.of(spark, tables_dir, strict=True).queue_calls)[0]
 
 
 def load_agent_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agent attempts, one row per id, with day and known-call flag."""
-    t = Tables(spark, tables_dir, strict=True)
+    t = Tables.of(spark, tables_dir, strict=True)
     return LD.load_agent_attempts(t.agent_attempts, t.queue_calls)[0]
 
 
 def load_call_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call legs with their numbers and first failing link check."""
-    t = Tables(spark, tables_dir, strict=True)
+    t = Tables.of(spark, tables_dir, strict=True)
     return LD.load_call_legs(t.call_segments, t.call_participants, t.party_info)
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts with normalised e-mail and checked IP; fails on a repeated ID."""
-    acc = Tables(spark, tables_dir, strict=True).accounts
+    acc = Tables.of(spark, tables_dir, strict=True).accounts
     LD.require_unique(acc, "ID", "accounts")
     return LD.load_accounts(acc)
 
 
 def load_user_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions with their month; fails on a repeated id."""
-    tx = Tables(spark, tables_dir, strict=True).user_transactions
+    tx = Tables.of(spark, tables_dir, strict=True).user_transactions
     LD.require_unique(tx, "id", "user_transactions")
     return LD.load_user_transactions(tx)
 
 
 def load_first_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deposits with link flags and per-user row counts."""
-    t = Tables(spark, tables_dir, strict=True)
+    t = Tables.of(spark, tables_dir, strict=True)
     return LD.load_first_deposits(t.first_deposits, t.accounts, t.payment_providers, t.deposit_channels)
 
 
 def run_load_queue_calls(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
     """Publish the queue-call table by day and its quarantine."""
-    loaded, quarantine = LD.load_queue_calls(Tables(spark, tables_dir, strict=True).queue_calls)
+    loaded, quarantine = LD.load_queue_calls(Tables.of(spark, tables_dir, strict=True).queue_calls)
     return {"table": store.publish(loaded, f"{out_root}/queue_calls", partition_by=["day"]),
             "quarantine": store.publish(quarantine, f"{out_root}/queue_calls_quarantine")}
 
 
 def run_load_agent_attempts(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
     """Publish the agent-attempt table by day and its quarantine."""
-    t = Tables(spark, tables_dir, strict=True)
+    t = Tables.of(spark, tables_dir, strict=True)
     loaded, quarantine = LD.load_agent_attempts(t.agent_attempts, t.queue_calls)
     return {"table": store.publish(loaded, f"{out_root}/agent_attempts", partition_by=["day"]),
             "quarantine": store.publish(quarantine, f"{out_root}/agent_attempts_quarantine")}

@@ -61,7 +61,7 @@ def run_month_end_job(spark: SparkSession, tables_dir: str, out_root: str, month
     ``month_ends`` defaults to the seven month ends up to the last complete one.
     """
     started = time.monotonic()
-    tx = Tables(spark, tables_dir, strict=True).user_transactions
+    tx = Tables.of(spark, tables_dir, strict=True).user_transactions
     dates = sorted({to_date(d) for d in (month_ends or month_ends_until(last_complete_month_end(tx)))})
     ensure_checkpoint_dir(spark)
     grid = B.balances_at_dates(tx, dates, lo).checkpoint()
@@ -98,7 +98,7 @@ def month_end_balance_files(spark: SparkSession, tables_dir: str, month_ends=Non
 def month_end_summaries(spark: SparkSession, tables_dir: str, month_ends=None,
                         lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """The summary of every month end, computed without writing files."""
-    tx = Tables(spark, tables_dir).user_transactions
+    tx = Tables.of(spark, tables_dir).user_transactions
     dates = month_ends or month_ends_until(last_complete_month_end(tx))
     return B.month_end_summaries(tx, dates, lo)
 

@@ -89,11 +89,20 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str = "table
 
 
 class Tables:
-    """Lazy access to every table of one folder, each read with its declared schema."""
+    """Lazy access to every table of one folder, each read with its declared schema.
+
+    Subclasses read the same tables from elsewhere (see ``callstats.sources.jdbc``);
+    every report entry point accepts either a folder or a ``Tables``.
+    """
 
     def __init__(self, spark: SparkSession, base: str, *, strict: bool = False):
         self.spark, self.base, self.strict = spark, base, strict
 
+    @classmethod
+    def of(cls, spark: SparkSession, source, *, strict: bool = False) -> "Tables":
+        """``source`` itself when it is a ``Tables``, else the Parquet tables of that folder."""
+        return source if isinstance(source, Tables) else cls(spark, source, strict=strict)
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name, strict=self.strict)
 

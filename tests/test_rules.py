@@ -281,3 +281,19 @@ def test_transfer_chain_keeps_missing_parties_as_null(spark):
     assert (row.legs, row.transfers, row.first_src_dn, row.last_dst_dn, row.path) == (2, 1, "10000", None, ["1017", None])
 
 
+
+
+def test_jdbc_options_and_conformed_types(spark):
+    from callstats.sources.jdbc import JdbcTable, conform, jdbc_options
+    spec = JdbcTable("SELECT id, UserID FROM usertransactions", "id", 1, 1000, 8)
+    opts = jdbc_options("jdbc:mysql://db/core", spec, {"user": "reader"})
+    assert opts["dbtable"] == "(SELECT id, UserID FROM usertransactions) AS src"
+    assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == \
+        ("id", "1", "1000", "8")
+    assert jdbc_options("u", JdbcTable("providers"), {})["dbtable"] == "providers"
+    with pytest.raises(ValueError):
+        jdbc_options("u", JdbcTable("t", "id"), {})
+    raw = spark.createDataFrame([(1, "2")], "ProviderID int, Name string")
+    assert conform(raw, "payment_providers").schema == SCHEMAS["payment_providers"]
+    with pytest.raises(ValueError):
+        conform(raw, "payment_providers", strict=True)
