@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstats.functions.clock import (DEFAULT_SINCE, LOCAL_OFFSET_HOURS, epoch_seconds, later_than,
-                                       local_day)
+                                       local_day, mean_seconds)
 from callstats.functions.text import caller_key
 from callstats.operators.calls import EXCLUDED_OPERATORS, answered_incoming, once_per_id
 from callstats.operators.legs import external_first_legs
@@ -183,3 +183,19 @@ def missed_callers_without_callback(queue_calls: DataFrame, segments: DataFrame,
                         F.col("first_callback_at").isNotNull().alias("called_back"),
                         "first_callback_at")
 
+
+
+def queue_daily_figures(queue_calls: DataFrame) -> DataFrame:
+    """Per queue and local day: calls offered, answered, unanswered, and mean IVR wait seconds.
+
+    Each id once; ``unanswered`` counts rows with zero talk time (a null talk
+    time is neither answered nor unanswered). One grouped aggregate after the
+    de-duplication, so a busy queue is reduced map-side.
+    """
+    rows = once_per_id(queue_calls, ("q_num", "time_start", "ts_servicing_ms", "ts_waiting_ms"))
+    return (rows.groupBy("q_num", local_day("time_start", IN_SHIFT).alias("day"))
+            .agg(F.count(F.lit(1)).alias("offered"),
+                 F.count_if(F.col("ts_servicing_ms") > 0).alias("answered"),
+                 F.count_if(F.col("ts_servicing_ms") == 0).alias("unanswered"),
+                 mean_seconds("ts_waiting_ms").alias("wait_s"))
+            .orderBy("q_num", "day"))

@@ -45,3 +45,12 @@ FROM c LEFT JOIN b ON b.caller = c.caller AND b.start_time >= c.time_start
 WHERE c.caller IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+QUEUE_DAILY_FIGURES = """
+SELECT q_num, CAST(time_start - INTERVAL 3 HOUR AS DATE) AS day, count(*) AS offered,
+       count(*) FILTER (WHERE ts_servicing_ms > 0) AS answered,
+       count(*) FILTER (WHERE ts_servicing_ms = 0) AS unanswered,
+       (sum(ts_waiting_ms) + 500 * count(*)) // (1000 * count(*)) AS wait_s
+FROM (SELECT DISTINCT id, q_num, time_start, ts_servicing_ms, ts_waiting_ms FROM queue_calls)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

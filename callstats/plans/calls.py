@@ -192,3 +192,8 @@ def incoming_volume_forecast(spark: SparkSession, tables_dir: str, last_day=None
         last_day = local_day_span(t.queue_calls.filter("ts_servicing_ms != 0"), "time_start")[1]
     return FC.incoming_volume_forecast(spark, t.queue_calls, last_day=last_day, weeks=weeks,
                                        horizon_days=horizon_days)
+
+
+def queue_daily_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per queue and local day call figures."""
+    return K.queue_daily_figures(Tables.of(spark, tables_dir).queue_calls)

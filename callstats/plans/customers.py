@@ -45,6 +45,15 @@ def incomplete_regs_today(spark: SparkSession, tables_dir: str, as_of=None,
     return U.incomplete_regs_today(acc, local_today(acc) if as_of is None else as_of, excluded_id)
 
 
+def incomplete_regs_today_page(spark: SparkSession, tables_dir: str, page="1", as_of=None,
+                               excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
+    """One page of eight rows of the day's unfinished registrations, newest account first."""
+    from callstats.operators.present import page as page_of
+    acc = Tables.of(spark, tables_dir).accounts
+    rows = U.incomplete_regs_today(acc, local_today(acc) if as_of is None else as_of, excluded_id)
+    return page_of(rows, [("ID", False)], page)
+
+
 def incomplete_regs_total(spark: SparkSession, tables_dir: str, as_of=None,
                           excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Count of the day's unfinished registrations."""

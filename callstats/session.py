@@ -16,13 +16,27 @@ REPORT_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces to ~256 MB each, 256 MB input
+# splits, and skewed join partitions split above 1 GB.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "callstats",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the report settings applied."""
+                  conf: dict[str, str] | None = None, *, large: bool = False) -> SparkSession:
+    """Create or fetch a session with the report settings (and, with ``large``, cluster sizing)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REPORT_CONF, **(conf or {})}.items():
+    sizing = LARGE_CLUSTER_CONF if large else {}
+    for key, value in {**REPORT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

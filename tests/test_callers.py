@@ -104,3 +104,8 @@ def test_forecast_matches_seasonal_mean_and_beats_flat_mean(spark, mid_dir, duck
     err_model = sum(abs(got[k] - actual[k]) for k in got)
     err_flat = sum(abs(flat - actual[k]) for k in got)
     assert err_model < err_flat
+
+
+def test_queue_daily_figures_match_sql(spark, mid_dir, duck_mid):
+    assert assert_same_rows(P.queue_daily_figures(spark, mid_dir), duck_mid,
+                            callers_sql.QUEUE_DAILY_FIGURES, ordered=True)

@@ -77,3 +77,10 @@ def test_charts_page_lists_combine_both_parts(spark, mid_dir):
 def test_chart_lists_match_sql(spark, mid_dir, duck_mid, name):
     from callstats.operators import calls_sql
     assert_same_rows(getattr(P, name)(spark, mid_dir), duck_mid, getattr(calls_sql, name.upper()))
+
+
+def test_todays_registrations_page(spark, mid_dir):
+    rows = P.incomplete_regs_today_page(spark, mid_dir, page="1", as_of="2026-05-20").collect()
+    full = P.incomplete_regs_today(spark, mid_dir, as_of="2026-05-20").collect()
+    assert [r.ID for r in rows] == [r.ID for r in full[:8]]
+    assert rows[0].pages == -(-len(full) // 8)
