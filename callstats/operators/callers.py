@@ -199,3 +199,38 @@ def queue_daily_figures(queue_calls: DataFrame) -> DataFrame:
                  F.count_if(F.col("ts_servicing_ms") == 0).alias("unanswered"),
                  mean_seconds("ts_waiting_ms").alias("wait_s"))
             .orderBy("q_num", "day"))
+
+
+# Wait within which an answered call counts as served in time.
+DEFAULT_SERVICE_LEVEL_SECONDS = 20
+
+
+def service_level_by_day(queue_calls: DataFrame, threshold_s: int = DEFAULT_SERVICE_LEVEL_SECONDS) -> DataFrame:
+    """Per local day: answered calls, those answered within ``threshold_s`` of IVR wait, and their share."""
+    rows = once_per_id(queue_calls.filter(F.col("ts_servicing_ms") > 0), ("time_start", "ts_waiting_ms"))
+    per_day = (rows.groupBy(local_day("time_start", IN_SHIFT).alias("day"))
+               .agg(F.count(F.lit(1)).alias("answered"),
+                    F.count_if(F.col("ts_waiting_ms") <= threshold_s * 1000).alias("in_time")))
+    return (per_day.withColumn("service_level", F.col("in_time") / F.col("answered"))
+            .orderBy("day"))
+
+
+# Reasons an agent did not take a call, and the column each is counted in.
+REASON_COLUMNS = (("Poll expired", "poll_expired"), ("User requested", "user_requested"),
+                  ("Cancelled", "cancelled"), ("Rejected", "rejected"), ("Answered", "answered_elsewhere"))
+
+
+def agent_attempt_reasons_by_day(agent_attempts: DataFrame) -> DataFrame:
+    """Per agent extension and day: attempts by reason, plus those with another or no reason.
+
+    Reasons become columns through conditional counts of one grouped
+    aggregate (a fixed list, so no pivot pass is needed).
+    """
+    rows = once_per_id(agent_attempts, ("ag_num", "time_start", "reason_noanswerdesc"))
+    reason = F.col("reason_noanswerdesc")
+    known = [text for text, _ in REASON_COLUMNS]
+    return (rows.groupBy(F.col("ag_num").alias("operator"), F.to_date("time_start").alias("day"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 *[F.count_if(reason == text).alias(col) for text, col in REASON_COLUMNS],
+                 F.count_if(reason.isNull() | ~reason.isin(*known)).alias("other"))
+            .orderBy(F.asc_nulls_last("operator"), "day"))

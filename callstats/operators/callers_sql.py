@@ -54,3 +54,24 @@ SELECT q_num, CAST(time_start - INTERVAL 3 HOUR AS DATE) AS day, count(*) AS off
 FROM (SELECT DISTINCT id, q_num, time_start, ts_servicing_ms, ts_waiting_ms FROM queue_calls)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+SERVICE_LEVEL_BY_DAY = """
+SELECT CAST(time_start - INTERVAL 3 HOUR AS DATE) AS day, count(*) AS answered,
+       count(*) FILTER (WHERE ts_waiting_ms <= 20000) AS in_time,
+       count(*) FILTER (WHERE ts_waiting_ms <= 20000) / count(*) AS service_level
+FROM (SELECT DISTINCT id, time_start, ts_waiting_ms FROM queue_calls WHERE ts_servicing_ms > 0)
+GROUP BY 1 ORDER BY 1
+"""
+
+AGENT_ATTEMPT_REASONS_BY_DAY = """
+SELECT ag_num AS operator, CAST(time_start AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE reason_noanswerdesc = 'Poll expired') AS poll_expired,
+       count(*) FILTER (WHERE reason_noanswerdesc = 'User requested') AS user_requested,
+       count(*) FILTER (WHERE reason_noanswerdesc = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE reason_noanswerdesc = 'Rejected') AS rejected,
+       count(*) FILTER (WHERE reason_noanswerdesc = 'Answered') AS answered_elsewhere,
+       count(*) FILTER (WHERE reason_noanswerdesc IS NULL OR reason_noanswerdesc NOT IN
+                        ('Poll expired', 'User requested', 'Cancelled', 'Rejected', 'Answered')) AS other
+FROM (SELECT DISTINCT id, ag_num, time_start, reason_noanswerdesc FROM agent_attempts)
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2
+"""

@@ -245,18 +245,24 @@ def avg_calls_by_weekday(queue_calls, agent_attempts, segments, participants, pa
           for c in ("in_calls", "out_calls", "missed_calls")]).orderBy("weekday")
 
 
-def label_weekdays(df: DataFrame, names=WEEKDAY_NAMES, *, column: str = "weekday") -> DataFrame:
+def label_weekdays(df: DataFrame, names=WEEKDAY_NAMES, *, column: str = "weekday",
+                   strict: bool = True) -> DataFrame:
     """Replace weekday numbers by names while row ``i`` holds weekday ``i``.
 
     After a gap the positions no longer match, so later rows keep their
-    number as text. The input is a per-weekday table (at most seven rows), so
-    the global ordering window is bounded.
+    number as text, as on the site; ``strict=False`` names every weekday.
+    The input is a per-weekday table (at most seven rows), so the global
+    ordering window is bounded.
     """
     if len(names) != 7:
         raise ValueError("seven weekday names are needed")
-    pos = F.row_number().over(Window.orderBy(column))
-    label = F.when(F.col(column) == pos, F.element_at(F.array(*[F.lit(n) for n in names]), pos)) \
-        .otherwise(F.col(column).cast("string"))
+    all_names = F.array(*[F.lit(n) for n in names])
+    if strict:
+        pos = F.row_number().over(Window.orderBy(column))
+        label = F.when(F.col(column) == pos, F.element_at(all_names, pos)) \
+            .otherwise(F.col(column).cast("string"))
+    else:
+        label = F.element_at(all_names, F.col(column))
     rest = [c for c in df.columns if c != column]
     return df.select(label.alias("day_label"), *rest, F.col(column).alias("_order")) \
         .orderBy("_order").drop("_order")

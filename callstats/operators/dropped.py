@@ -18,13 +18,17 @@ LIST_SOURCE_COLUMNS = ("ag_num", "time_start", "time_end", "ts_polling_ms", "rea
                        "q_call_history_id")
 
 
-def dropped_calls_list(agent_attempts: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
+def dropped_calls_list(agent_attempts: DataFrame, since=DEFAULT_SINCE, *,
+                       strict_since: bool = False) -> DataFrame:
     """Poll-expired attempts of any date and caller-abandoned attempts since ``since``.
 
-    The date cut applies to the caller-abandoned reason only. Newest id first.
+    As on the site, the date cut applies to the caller-abandoned reason only;
+    ``strict_since`` applies it to both reasons. Newest id first.
     """
     reason = F.col("reason_noanswerdesc")
     cond = (reason == POLL_EXPIRED) | ((reason == USER_REQUESTED) & later_than("time_start", since))
+    if strict_since:
+        cond = reason.isin(POLL_EXPIRED, USER_REQUESTED) & later_than("time_start", since)
     return (once_per_id(agent_attempts.filter(cond), LIST_SOURCE_COLUMNS)
             .select("id", "ag_num", "time_start", "time_end",
                     rounded_seconds("ts_polling_ms").alias("ringing_s"),

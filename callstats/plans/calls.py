@@ -197,3 +197,14 @@ def incoming_volume_forecast(spark: SparkSession, tables_dir: str, last_day=None
 def queue_daily_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per queue and local day call figures."""
     return K.queue_daily_figures(Tables.of(spark, tables_dir).queue_calls)
+
+
+def service_level_by_day(spark: SparkSession, tables_dir: str,
+                         threshold_s: int = K.DEFAULT_SERVICE_LEVEL_SECONDS) -> DataFrame:
+    """Share of answered calls served within the wait threshold, per local day."""
+    return K.service_level_by_day(Tables.of(spark, tables_dir).queue_calls, threshold_s)
+
+
+def agent_attempt_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unanswered attempts per agent and day, by reason."""
+    return K.agent_attempt_reasons_by_day(Tables.of(spark, tables_dir).agent_attempts)

@@ -297,3 +297,14 @@ def test_jdbc_options_and_conformed_types(spark):
     assert conform(raw, "payment_providers").schema == SCHEMAS["payment_providers"]
     with pytest.raises(ValueError):
         conform(raw, "payment_providers", strict=True)
+
+
+def test_strict_options(spark):
+    from callstats.operators import dropped as R
+    a = frame(spark, "agent_attempts", [attempt(1, ts(1, 1), ts(1, 2), reason="Poll expired"),
+                                        attempt(2, ts(20, 1), ts(20, 2), reason="Poll expired"),
+                                        attempt(3, ts(1, 1), ts(1, 2), reason="User requested")])
+    assert [r.id for r in R.dropped_calls_list(a, "2026-01-10 00:00:00").collect()] == [2, 1]
+    assert [r.id for r in R.dropped_calls_list(a, "2026-01-10 00:00:00", strict_since=True).collect()] == [2]
+    df = spark.createDataFrame([(1, 5), (2, 6), (4, 7)], "weekday int, n int")
+    assert [r.day_label for r in C.label_weekdays(df, strict=False).collect()] == ["Monday", "Tuesday", "Thursday"]
