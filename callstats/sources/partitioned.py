@@ -2,14 +2,14 @@
 
 Each run writes the partitions it replaces into a new version folder
 ``<root>/v<nanoseconds>-<tag>/`` and then commits it by writing
-``_COMMITTED``, a list of the partition values it replaces (a value with no
-rows in the run is replaced by nothing, so its rows drop out). A reader
-takes, for every partition value, the newest committed version that names
-it. So a replace is atomic per run, readers never see a half-written run,
-untouched partitions keep their rows, rerunning a run gives the same table,
-and nothing is ever deleted. The partition column is also kept inside the
-data files, so reading a chosen set of partition folders needs no
-directory-based partition discovery.
+``_COMMITTED``: the partition values it replaces (a value with no rows in
+the run is replaced by nothing, so its rows drop out) and the resulting map
+from every partition value to the folder holding its current rows. A reader
+takes the newest committed map. So a replace is atomic per run, readers
+never see a half-written run, untouched partitions keep their rows,
+rerunning a run gives the same table, and nothing is ever deleted. The
+partition column is also kept inside the data files, so reading a chosen
+set of partition folders needs no directory-based partition discovery.
 """
 
 from __future__ import annotations
@@ -30,33 +30,30 @@ def _part_dir(value) -> str:
 
 
 class PartitionedStore:
-    """Versioned partitions of one table under ``root``, keyed by ``column``."""
+    """Versioned partitions of one table under ``root``, keyed by ``column``.
+
+    Each commit marker holds the complete map from partition value to the
+    folder with its current rows, so a reader opens only the newest marker
+    however many runs came before. One writer at a time is assumed (one job
+    or one stream per store).
+    """
 
     def __init__(self, spark: SparkSession, root: str, column: str, schema: StructType,
                  fmt: str = "parquet", **options):
         self.spark, self.root, self.column, self.schema = spark, root.rstrip("/"), column, schema
         self.fmt, self.options = fmt, options
 
-    def _versions(self) -> list[tuple[str, list[str]]]:
-        out = []
-        for name in sorted(store.list_names(self.spark, self.root)):
+    def _newest_marker(self) -> dict | None:
+        for name in sorted(store.list_names(self.spark, self.root), reverse=True):
             marker = f"{self.root}/{name}/{COMMITTED}"
             if name.startswith("v") and store.exists(self.spark, marker):
-                out.append((f"{self.root}/{name}", json.loads(store.read_text_file(self.spark, marker))))
-        return out
+                return json.loads(store.read_text_file(self.spark, marker))
+        return None
 
     def current_paths(self) -> dict[str, str]:
         """Partition value (as text) -> folder holding its current rows (absent when empty)."""
-        newest: dict[str, str] = {}
-        for path, parts in self._versions():
-            for value in parts:
-                newest[value] = path
-        out = {}
-        for value, path in newest.items():
-            folder = f"{path}/{_part_dir(value)}"
-            if store.exists(self.spark, folder):
-                out[value] = folder
-        return out
+        marker = self._newest_marker()
+        return dict(marker["current"]) if marker else {}
 
     def partitions(self) -> list[str]:
         """Partition values that currently hold rows."""
@@ -80,10 +77,18 @@ class PartitionedStore:
         rows in ``df`` is emptied.
         """
         values = sorted({str(v) for v in values})
+        current = self.current_paths()
         path = store.new_version(self.root, tag)
         rows = df.select(*self.schema.fieldNames())
         (rows.withColumn("_part", F.col(self.column).cast("string"))
          .write.mode("errorifexists").format(self.fmt).options(**self.options)
          .partitionBy("_part").save(path))
-        store.write_text_file(self.spark, f"{path}/{COMMITTED}", json.dumps(values))
+        written = {name.split("=", 1)[1] for name in store.list_names(self.spark, path)
+                   if name.startswith("_part=")}
+        for value in values:
+            current.pop(value, None)
+            if value in written:
+                current[value] = f"{path}/{_part_dir(value)}"
+        marker = {"replaced": values, "current": current}
+        store.write_text_file(self.spark, f"{path}/{COMMITTED}", json.dumps(marker))
         return path

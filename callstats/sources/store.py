@@ -70,8 +70,12 @@ def versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    found = versions(spark, root)
-    return found[-1] if found else None
+    """The newest complete version (checks markers from the newest down)."""
+    for name in sorted(list_names(spark, root), reverse=True):
+        path = f"{root.rstrip('/')}/{name}"
+        if name.startswith("v") and exists(spark, f"{path}/{SUCCESS}"):
+            return path
+    return None
 
 
 def publish(df: DataFrame, root: str, fmt: str = "parquet", *, tag: str | None = None,
