@@ -89,3 +89,21 @@ def test_ingest_rejects_a_file_with_another_schema(spark):
     query = SI.start_ingest_stream(spark, "queue_calls", feed, f"{base}/table", f"{base}/ckpt")
     with pytest.raises(Exception, match="schema differs"):
         query.awaitTermination()
+
+
+def test_site_pages_and_export(spark, mid_dir):
+    from callstats.plans import site
+    home = site.home_page(spark, mid_dir)
+    assert home["operators"].count() > 0 and home["weekdays"].count() > 0
+    charts = site.charts_page(spark, mid_dir)
+    assert charts["operator_lists"].first().operators
+    lost = site.lost_calls_page(spark, mid_dir, "999999").collect()
+    assert lost and lost[0].page == lost[0].pages
+    regs = site.registrations_page(spark, mid_dir, "1", as_of="2026-05-20")
+    total, shown = regs["total"].first().n, regs["page"].collect()
+    assert 0 < len(shown) <= 8 and shown[0].pages == -(-total // 8)
+    assert site.ip_page(spark, mid_dir, " 300.1.1.1 ").first().ip_num is None
+    out = tempfile.mkdtemp(prefix="callstats-export-")
+    path = site.run_first_deposit_export(spark, mid_dir, out)
+    back = spark.read.option("header", "true").csv(path)
+    assert back.columns[0] == "ID" and back.count() > 0
