@@ -13,7 +13,3 @@ def major_units(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (c.cast("decimal(20,0)") / F.lit(100).cast("decimal(20,0)")).cast(MAJOR)
 
-
-def sum_major_units(col: str) -> Column:
-    """Aggregate: exact sum of minor units, in major units."""
-    return (F.sum(F.col(col).cast("decimal(30,0)")) / F.lit(100)).cast(MAJOR)

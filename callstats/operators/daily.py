@@ -25,7 +25,6 @@ from callstats.operators.legs import external_first_legs
 LOCAL_MIDNIGHT_OFFSET_MS = LOCAL_OFFSET_HOURS * 3600 * 1000
 # Series names of the chart feed and the report column each one takes.
 SERIES = (("incoming", "in_calls"), ("outgoing", "out_calls"), ("cancelled", "missed_calls"))
-REPORT_COLUMNS = ["day", "in_calls", "talk_s", "ivr_s", "ringing_s", "out_calls", "missed_calls"]
 
 
 def report_calendar(spark: SparkSession, first_day, as_of) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from callstats.functions.clock import DEFAULT_SINCE, later_than, rounded_seconds
 from callstats.operators.calls import POLL_EXPIRED, USER_REQUESTED, once_per_id
 
-LIST_COLUMNS = ["id", "ag_num", "time_start", "time_end", "ringing_s", "reason", "q_call_history_id"]
 LIST_SOURCE_COLUMNS = ("ag_num", "time_start", "time_end", "ts_polling_ms", "reason_noanswerdesc",
                        "q_call_history_id")
 
