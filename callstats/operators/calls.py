@@ -19,6 +19,8 @@ so the final shuffle carries one pre-aggregated row per key and partition.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,14 +52,36 @@ IN_COLUMNS = ("to_dn", "time_start", "ts_servicing_ms", "ts_waiting_ms", "ts_pol
 MISSED_COLUMNS = ("ag_num", "time_start", "time_end")
 
 
+# Set while a report is built over tables that already hold one row per id.
+_IDS_UNIQUE: ContextVar[bool] = ContextVar("callstats_ids_unique", default=False)
+
+
+@contextmanager
+def ids_already_unique(flag: bool = True):
+    """Build reports without dropping copies: the inputs hold each id once (loaded tables)."""
+    token = _IDS_UNIQUE.set(flag)
+    try:
+        yield
+    finally:
+        _IDS_UNIQUE.reset(token)
+
+
 def once_per_id(df: DataFrame, columns=(), key: str = "id") -> DataFrame:
     """``key`` and ``columns`` of ``df``, one row per ``key``.
 
     Copies of a row are whole-row equal, so their projections are equal too:
     a distinct over the projected columns drops the copies with a hash
-    aggregate (no sort) and shuffles only the columns a report reads.
+    aggregate (no sort) and shuffles only the columns a report reads. Over
+    tables that already hold each id once (see ``ids_already_unique``) the
+    projection alone is returned and no shuffle is needed.
     """
-    return df.select(key, *columns).distinct()
+    rows = df.select(key, *columns)
+    return rows if _IDS_UNIQUE.get() else rows.distinct()
+
+
+def unique_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` (no shuffle when ids are already unique)."""
+    return df if _IDS_UNIQUE.get() else df.dropDuplicates(keys)
 
 
 def answered_incoming(queue_calls: DataFrame, since=None, *, excluded=EXCLUDED_OPERATORS,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callstats.functions.clock import (DEFAULT_FIRST_DAY, LOCAL_OFFSET_HOURS, date_lit,
                                        earlier_than, later_than, mean_seconds,
                                        open_window_days, shifted, to_date)
-from callstats.operators.calls import missed_condition
+from callstats.operators.calls import missed_condition, unique_rows
 from callstats.operators.legs import external_first_legs
 
 # Epoch milliseconds of local midnight: the site clock is UTC+03:00.
@@ -69,7 +69,7 @@ def missed_day_rows(agent_attempts: DataFrame) -> DataFrame:
 
 def incoming_figures(rows: DataFrame) -> DataFrame:
     """Per day: answered calls and mean times from ``incoming_day_rows`` (each id once per day)."""
-    return (rows.dropDuplicates(["day", "id"]).groupBy("day")
+    return (unique_rows(rows, ["day", "id"]).groupBy("day")
             .agg(F.count(F.lit(1)).alias("in_calls"),
                  mean_seconds("ts_servicing_ms").alias("talk_s"),
                  mean_seconds("ts_waiting_ms").alias("ivr_s"),
@@ -92,7 +92,7 @@ def daily_outgoing(segments, participants, party, first_day, as_of) -> DataFrame
 def daily_missed(agent_attempts: DataFrame, first_day, as_of) -> DataFrame:
     """Per day: missed attempts (not answered elsewhere, not poll expired) inside the window."""
     rows = _within(agent_attempts, first_day, as_of, "time_start", "time_end")
-    return (missed_day_rows(rows).dropDuplicates(["day", "id"])
+    return (unique_rows(missed_day_rows(rows), ["day", "id"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("missed_calls")))
 
 

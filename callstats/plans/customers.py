@@ -15,6 +15,7 @@ from callstats.operators import geo as G
 from callstats.operators.calls import calls_by_operator as operator_table
 from callstats.operators.present import joined_list
 from callstats.plans.defaults import last_complete_month_end, month_ends_until
+from callstats.plans import report_entry
 from callstats.sources.tables import Tables
 
 
@@ -26,18 +27,21 @@ def local_today(accounts: DataFrame) -> dt.date:
     return row["d"]
 
 
+@report_entry
 def incomplete_regs_by_day(spark: SparkSession, tables_dir: str,
                            excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Unfinished registrations per local day."""
     return U.incomplete_regs_by_day(Tables.of(spark, tables_dir).accounts, excluded_id)
 
 
+@report_entry
 def incomplete_regs_series(spark: SparkSession, tables_dir: str,
                            excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Chart texts of unfinished registrations."""
     return U.incomplete_regs_series(Tables.of(spark, tables_dir).accounts, excluded_id)
 
 
+@report_entry
 def incomplete_regs_today(spark: SparkSession, tables_dir: str, as_of=None,
                           excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Unfinished registrations of the local day ``as_of`` (default: the latest one)."""
@@ -45,6 +49,7 @@ def incomplete_regs_today(spark: SparkSession, tables_dir: str, as_of=None,
     return U.incomplete_regs_today(acc, local_today(acc) if as_of is None else as_of, excluded_id)
 
 
+@report_entry
 def incomplete_regs_today_page(spark: SparkSession, tables_dir: str, page="1", as_of=None,
                                excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """One page of eight rows of the day's unfinished registrations, newest account first."""
@@ -54,6 +59,7 @@ def incomplete_regs_today_page(spark: SparkSession, tables_dir: str, page="1", a
     return page_of(rows, [("ID", False)], page)
 
 
+@report_entry
 def incomplete_regs_total(spark: SparkSession, tables_dir: str, as_of=None,
                           excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Count of the day's unfinished registrations."""
@@ -61,18 +67,21 @@ def incomplete_regs_total(spark: SparkSession, tables_dir: str, as_of=None,
     return U.incomplete_regs_total(acc, local_today(acc) if as_of is None else as_of, excluded_id)
 
 
+@report_entry
 def unverified_accounts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Unverified accounts of the last seven days before ``as_of`` (default: latest local day)."""
     acc = Tables.of(spark, tables_dir).accounts
     return U.unverified_accounts(acc, local_today(acc) if as_of is None else as_of)
 
 
+@report_entry
 def first_deposit_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BI export of unverified customers with a first deposit."""
     t = Tables.of(spark, tables_dir)
     return U.first_deposit_export(t.accounts, t.first_deposits, t.payment_providers, t.deposit_channels)
 
 
+@report_entry
 def registration_funnel_by_day(spark: SparkSession, tables_dir: str,
                                excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Per local registration day funnel."""
@@ -80,12 +89,14 @@ def registration_funnel_by_day(spark: SparkSession, tables_dir: str,
     return U.registration_funnel_by_day(t.accounts, t.first_deposits, excluded_id)
 
 
+@report_entry
 def deposits_by_provider_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deposits per local month, provider and channel."""
     t = Tables.of(spark, tables_dir)
     return U.deposits_by_provider_month(t.first_deposits, t.payment_providers, t.deposit_channels)
 
 
+@report_entry
 def operator_chart_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Four comma-joined lists of the operator table, ordered by operator number."""
     t = Tables.of(spark, tables_dir)
@@ -103,6 +114,7 @@ def chart_lists(ops: DataFrame) -> DataFrame:
                    joined_list(F.col("missed_calls"), num).alias("missed_list"))
 
 
+@report_entry
 def charts_page_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE,
                       excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """The whole charts page in one row: operator lists and registration lists.
@@ -136,24 +148,28 @@ def _hi(t: Tables, hi):
     return last_complete_month_end(t.user_transactions) if hi is None else hi
 
 
+@report_entry
 def users_with_balance(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Users with a non-zero balance in ``[lo, hi]`` (``hi`` defaults to the last complete month end)."""
     t = Tables.of(spark, tables_dir)
     return B.users_with_balance(t.user_transactions, lo, hi=_hi(t, hi))
 
 
+@report_entry
 def balance_as_of(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Per user balance as of ``hi``."""
     t = Tables.of(spark, tables_dir)
     return B.balance_as_of(t.user_transactions, lo, hi=_hi(t, hi))
 
 
+@report_entry
 def balance_snapshot(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Month-end balance list."""
     t = Tables.of(spark, tables_dir)
     return B.balance_snapshot(t.user_transactions, lo, hi=_hi(t, hi))
 
 
+@report_entry
 def balance_summary(spark: SparkSession, tables_dir: str, hi=None, lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """One-line month-end summary."""
     t = Tables.of(spark, tables_dir)
@@ -164,6 +180,7 @@ def _month_ends(t: Tables, month_ends):
     return month_ends_until(last_complete_month_end(t.user_transactions)) if month_ends is None else month_ends
 
 
+@report_entry
 def balance_month_change(spark: SparkSession, tables_dir: str, month_ends=None,
                          lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """Per user and month end, balance change (default: the last seven complete month ends)."""
@@ -171,6 +188,7 @@ def balance_month_change(spark: SparkSession, tables_dir: str, month_ends=None,
     return B.balance_month_change(t.user_transactions, _month_ends(t, month_ends), lo)
 
 
+@report_entry
 def ip_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geo columns for each account's registration address."""
     t = Tables.of(spark, tables_dir)
@@ -185,6 +203,7 @@ def sample_ip(accounts: DataFrame) -> str:
     return row["ip"] if row is not None and row["ip"] is not None else ""
 
 
+@report_entry
 def ip_info_lookup(spark: SparkSession, tables_dir: str, ip_text: str | None = None) -> DataFrame:
     """Look up one address (default: the newest account's registration address)."""
     t = Tables.of(spark, tables_dir)
@@ -192,11 +211,13 @@ def ip_info_lookup(spark: SparkSession, tables_dir: str, ip_text: str | None = N
     return G.ip_info_lookup(t.geo_ranges, ip_text)
 
 
+@report_entry
 def accounts_sharing_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration addresses shared by several accounts."""
     return G.accounts_sharing_ip(Tables.of(spark, tables_dir).accounts)
 
 
+@report_entry
 def unfinished_regs_by_country(spark: SparkSession, tables_dir: str,
                                excluded_id=U.DEFAULT_EXCLUDED_ID) -> DataFrame:
     """Unfinished registrations per country of the registration address."""

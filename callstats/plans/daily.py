@@ -14,6 +14,7 @@ from callstats.operators import present
 from callstats.plans.defaults import report_as_of
 from callstats.session import checkpoint_root
 from callstats.sources import report_file, store
+from callstats.plans import report_entry
 from callstats.sources.tables import Tables
 
 
@@ -21,6 +22,7 @@ def _as_of(t: Tables, as_of):
     return report_as_of(t.queue_calls) if as_of is None else as_of
 
 
+@report_entry
 def daily_call_report(spark: SparkSession, tables_dir: str, as_of=None,
                       first_day=DEFAULT_FIRST_DAY) -> DataFrame:
     """Rows of the nightly report (``as_of`` defaults to the day after the last call day)."""
@@ -30,6 +32,7 @@ def daily_call_report(spark: SparkSession, tables_dir: str, as_of=None,
                                first_day=first_day)
 
 
+@report_entry
 def daily_missed_rate(spark: SparkSession, tables_dir: str, as_of=None,
                       first_day=DEFAULT_FIRST_DAY) -> DataFrame:
     """Per-day missed share."""
@@ -38,6 +41,7 @@ def daily_missed_rate(spark: SparkSession, tables_dir: str, as_of=None,
                                first_day=first_day)
 
 
+@report_entry
 def run_nightly_job(spark: SparkSession, tables_dir: str, out_root: str, as_of=None,
                     first_day=DEFAULT_FIRST_DAY) -> dict[str, str]:
     """The nightly batch: publish the report CSV, then the three JSON series files.
@@ -62,6 +66,7 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/callstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@report_entry
 def daily_call_series_files(spark: SparkSession, tables_dir: str, as_of=None,
                             first_day=DEFAULT_FIRST_DAY, out_root: str | None = None) -> DataFrame:
     """Run the nightly job and return the published series as ``(series, epoch_ms, n)``.
@@ -77,6 +82,7 @@ def daily_call_series_files(spark: SparkSession, tables_dir: str, as_of=None,
             .orderBy("series", "epoch_ms"))
 
 
+@report_entry
 def daily_report_page(spark: SparkSession, tables_dir: str, page="1", as_of=None,
                       first_day=DEFAULT_FIRST_DAY, report_root: str | None = None) -> DataFrame:
     """Page ``page`` of the report file (runs the nightly job when no file is given)."""
@@ -88,17 +94,20 @@ def daily_report_page(spark: SparkSession, tables_dir: str, page="1", as_of=None
     return present.page(rows, [("day", False)], page)
 
 
+@report_entry
 def dropped_calls_list(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Lost-calls list."""
     return R.dropped_calls_list(Tables.of(spark, tables_dir).agent_attempts, since)
 
 
+@report_entry
 def dropped_calls_page(spark: SparkSession, tables_dir: str, page="1", since=DEFAULT_SINCE) -> DataFrame:
     """One page of the lost-calls list."""
     rows = R.dropped_calls_list(Tables.of(spark, tables_dir).agent_attempts, since)
     return present.page(rows, [("id", False)], page)
 
 
+@report_entry
 def dropped_calls_with_caller(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Lost-calls list with caller numbers."""
     t = Tables.of(spark, tables_dir)
@@ -114,6 +123,7 @@ def busiest_call_id(agent_attempts: DataFrame) -> str:
     return row["q_call_history_id"]
 
 
+@report_entry
 def dropped_call_detail(spark: SparkSession, tables_dir: str, call_id: str | None = None) -> DataFrame:
     """Detail of one call (defaults to the call with the most attempts)."""
     t = Tables.of(spark, tables_dir)

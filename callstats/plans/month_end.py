@@ -23,6 +23,7 @@ from callstats.plans.defaults import last_complete_month_end, month_ends_until
 from callstats.session import checkpoint_root
 from callstats.sources import store
 from callstats.sources.partitioned import PartitionedStore
+from callstats.plans import report_entry
 from callstats.sources.tables import Tables
 
 SNAPSHOT_SCHEMA = T.StructType([
@@ -54,6 +55,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+@report_entry
 def run_month_end_job(spark: SparkSession, tables_dir: str, out_root: str, month_ends=None,
                       lo=DEFAULT_BALANCE_LO) -> dict:
     """Write the snapshot CSV and summary of every month end; return summaries and run time.
@@ -87,6 +89,7 @@ def stored_summaries(spark: SparkSession, out_root: str) -> DataFrame:
     return summary_store(spark, out_root).read().orderBy("snapshot_date")
 
 
+@report_entry
 def month_end_balance_files(spark: SparkSession, tables_dir: str, month_ends=None,
                             lo=DEFAULT_BALANCE_LO, out_root: str | None = None) -> DataFrame:
     """Run the month-end job and return the snapshot rows read back from its CSV files."""
@@ -95,6 +98,7 @@ def month_end_balance_files(spark: SparkSession, tables_dir: str, month_ends=Non
     return stored_snapshots(spark, out_root).select(*SNAPSHOT_SCHEMA.fieldNames())
 
 
+@report_entry
 def month_end_summaries(spark: SparkSession, tables_dir: str, month_ends=None,
                         lo=DEFAULT_BALANCE_LO) -> DataFrame:
     """The summary of every month end, computed without writing files."""

@@ -95,6 +95,9 @@ class Tables:
     every report entry point accepts either a folder or a ``Tables``.
     """
 
+    # Whether queue calls and agent attempts already hold each id once.
+    unique_ids = False
+
     def __init__(self, spark: SparkSession, base: str, *, strict: bool = False):
         self.spark, self.base, self.strict = spark, base, strict
 
@@ -149,3 +152,29 @@ class Tables:
     @cached_property
     def geo_ranges(self) -> DataFrame:
         return self.read("geo_ranges")
+
+
+class LoadedTables(Tables):
+    """Tables where queue calls and agent attempts come from the loaded reporting tables.
+
+    The load jobs keep one row per id (copies collapsed, conflicting ids in
+    quarantine) and store the rows by day, so reports built over these tables
+    skip their copy-removal shuffle. The other tables are read from
+    ``raw_dir`` as usual.
+    """
+
+    unique_ids = True
+    LOADED = ("queue_calls", "agent_attempts")
+
+    def __init__(self, spark: SparkSession, loaded_root: str, raw_dir: str, *, strict: bool = False):
+        super().__init__(spark, raw_dir, strict=strict)
+        self.loaded_root = loaded_root.rstrip("/")
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.LOADED:
+            return super().read(name)
+        from callstats.sources import store
+        path = store.latest_version(self.spark, f"{self.loaded_root}/{name}")
+        if path is None:
+            raise FileNotFoundError(f"no loaded {name} under {self.loaded_root}")
+        return self.spark.read.parquet(path).select(*SCHEMAS[name].fieldNames())
