@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from callstats.functions.clock import (DEFAULT_SINCE, LOCAL_OFFSET_HOURS, epoch_seconds, later_than,
                                        local_day, mean_seconds)
 from callstats.functions.text import caller_key
-from callstats.operators.calls import EXCLUDED_OPERATORS, answered_incoming, once_per_id
+from callstats.operators.calls import (EXCLUDED_OPERATORS, QUEUE_DAY_SHIFT, answered_incoming,
+                                      once_per_id, prune_days, stored_bound)
 from callstats.operators.legs import external_first_legs
 
 IN_SHIFT = -LOCAL_OFFSET_HOURS
@@ -28,6 +29,7 @@ def top_callers(queue_calls: DataFrame, k: int = 20, since=DEFAULT_SINCE) -> Dat
     Per-caller counts are a grouped aggregate; the top ``k`` is a top-k sort
     (each task keeps ``k`` rows), so no task sees all callers.
     """
+    queue_calls = prune_days(queue_calls, after=stored_bound(since, IN_SHIFT), day_shift=QUEUE_DAY_SHIFT)
     rows = once_per_id(queue_calls.filter(later_than("time_start", since, IN_SHIFT)),
                        ("ts_servicing_ms", "from_userpart"))
     per_caller = (rows.select(caller_key("from_userpart").alias("caller"), "ts_servicing_ms")

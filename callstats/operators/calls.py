@@ -25,9 +25,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callstats.functions.clock import (DEFAULT_SINCE, LOCAL_OFFSET_HOURS, iso_weekday,
-                                       later_than, local_day, mean_seconds, to_date,
-                                       earlier_than)
+from callstats.functions.clock import (DEFAULT_SINCE, LOCAL_OFFSET_HOURS, earlier_than,
+                                       iso_weekday, later_than, local_day, mean_seconds,
+                                       to_date, to_datetime)
 from callstats.operators.legs import external_first_legs
 
 # Extensions left out of the operator reports: service extensions and voicemail.
@@ -79,6 +79,35 @@ def once_per_id(df: DataFrame, columns=(), key: str = "id") -> DataFrame:
     return rows if _IDS_UNIQUE.get() else rows.distinct()
 
 
+# How the loaded tables date their ``day`` partitions: queue calls by local call day
+# (stored time - 3 h), attempts by the stored day.
+QUEUE_DAY_SHIFT = -LOCAL_OFFSET_HOURS
+ATTEMPT_DAY_SHIFT = 0
+
+
+def prune_days(df: DataFrame, *, after=None, before=None, day_shift: int = 0) -> DataFrame:
+    """Keep only the ``day`` partitions that rows with stored time in ``(after, before)`` fall on.
+
+    Applies when ``df`` carries the loaded tables' ``day`` partition column
+    (``day`` = date of the stored time shifted by ``day_shift`` hours); the
+    day filter is implied by the time filter the report applies anyway, so
+    rows are unchanged and Spark skips whole partitions.
+    """
+    if "day" not in df.columns:
+        return df
+    shift = dt.timedelta(hours=day_shift)
+    if after is not None:
+        df = df.filter(F.col("day") >= F.lit((to_datetime(after) + shift).date()))
+    if before is not None:
+        df = df.filter(F.col("day") <= F.lit((to_datetime(before) + shift).date()))
+    return df
+
+
+def stored_bound(value, hours: int):
+    """The stored-time bound of a filter ``stored + hours`` against ``value``."""
+    return None if value is None else to_datetime(value) - dt.timedelta(hours=hours)
+
+
 def unique_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``keys`` (no shuffle when ids are already unique)."""
     return df if _IDS_UNIQUE.get() else df.dropDuplicates(keys)
@@ -98,7 +127,8 @@ def answered_incoming(queue_calls: DataFrame, since=None, *, excluded=EXCLUDED_O
         cond = cond & F.col("to_dn").isNotNull()
     if excluded:
         cond = cond & ~F.col("to_dn").isin(*excluded)
-    return once_per_id(queue_calls.filter(cond), columns)
+    rows = prune_days(queue_calls, after=stored_bound(since, IN_SHIFT), day_shift=QUEUE_DAY_SHIFT)
+    return once_per_id(rows.filter(cond), columns)
 
 
 def missed_condition(rule: str) -> F.Column:
@@ -129,7 +159,9 @@ def missed_attempts(agent_attempts: DataFrame, since=None, *, rule: str = "dropp
         cond = cond & later_than("time_start", since, MISSED_SHIFT[rule])
     if excluded:
         cond = cond & F.col("ag_num").isNotNull() & ~F.col("ag_num").isin(*excluded)
-    return once_per_id(agent_attempts.filter(cond), columns)
+    rows = prune_days(agent_attempts, after=stored_bound(since, MISSED_SHIFT[rule]),
+                      day_shift=ATTEMPT_DAY_SHIFT)
+    return once_per_id(rows.filter(cond), columns)
 
 
 def outgoing_external(segments: DataFrame, participants: DataFrame, party: DataFrame,
@@ -371,6 +403,8 @@ def hourly_incoming_load(queue_calls: DataFrame, since=DEFAULT_SINCE) -> DataFra
 
 def incoming_kpi_window(queue_calls: DataFrame, lo, hi) -> DataFrame:
     """One row: answered calls with ``lo < time_start - 3 h < hi`` and their mean times."""
+    queue_calls = prune_days(queue_calls, after=stored_bound(lo, IN_SHIFT),
+                             before=stored_bound(hi, IN_SHIFT), day_shift=QUEUE_DAY_SHIFT)
     rows = once_per_id(queue_calls.filter(
         (F.col("ts_servicing_ms") != 0) & later_than("time_start", lo, IN_SHIFT)
         & earlier_than("time_start", hi, IN_SHIFT)), ("ts_servicing_ms", "ts_waiting_ms", "ts_polling_ms"))
@@ -387,6 +421,7 @@ def outgoing_kpi_window(segments, participants, party, lo, hi) -> DataFrame:
 
 def missed_kpi_window(agent_attempts: DataFrame, lo, hi) -> DataFrame:
     """One row: missed attempts with ``time_start > lo`` and ``time_end < hi``."""
+    agent_attempts = prune_days(agent_attempts, after=stored_bound(lo, 0), day_shift=ATTEMPT_DAY_SHIFT)
     rows = once_per_id(agent_attempts.filter(
         missed_condition("dropped") & later_than("time_start", lo) & earlier_than("time_end", hi)))
     return rows.agg(F.count(F.lit(1)).alias("calls"))

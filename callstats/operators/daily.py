@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from callstats.functions.clock import (DEFAULT_FIRST_DAY, LOCAL_OFFSET_HOURS, date_lit,
                                        earlier_than, later_than, mean_seconds,
                                        open_window_days, shifted, to_date)
-from callstats.operators.calls import missed_condition, unique_rows
+from callstats.operators.calls import (ATTEMPT_DAY_SHIFT, QUEUE_DAY_SHIFT, missed_condition,
+                                      prune_days, stored_bound, unique_rows)
 from callstats.operators.legs import external_first_legs
 
 # Epoch milliseconds of local midnight: the site clock is UTC+03:00.
@@ -78,6 +79,9 @@ def incoming_figures(rows: DataFrame) -> DataFrame:
 
 def daily_incoming(queue_calls: DataFrame, first_day, as_of) -> DataFrame:
     """Per local day: answered calls and mean talk, IVR, ringing seconds."""
+    lo, hi = (dt.datetime.combine(to_date(d), dt.time()) for d in (first_day, as_of))
+    queue_calls = prune_days(queue_calls, after=stored_bound(lo, -LOCAL_OFFSET_HOURS),
+                             before=stored_bound(hi, -LOCAL_OFFSET_HOURS), day_shift=QUEUE_DAY_SHIFT)
     rows = _within(queue_calls, first_day, as_of, "time_start", None, -LOCAL_OFFSET_HOURS)
     return incoming_figures(incoming_day_rows(rows))
 
@@ -91,6 +95,8 @@ def daily_outgoing(segments, participants, party, first_day, as_of) -> DataFrame
 
 def daily_missed(agent_attempts: DataFrame, first_day, as_of) -> DataFrame:
     """Per day: missed attempts (not answered elsewhere, not poll expired) inside the window."""
+    lo = dt.datetime.combine(to_date(first_day), dt.time())
+    agent_attempts = prune_days(agent_attempts, after=lo, day_shift=ATTEMPT_DAY_SHIFT)
     rows = _within(agent_attempts, first_day, as_of, "time_start", "time_end")
     return (unique_rows(missed_day_rows(rows), ["day", "id"])
             .groupBy("day").agg(F.count(F.lit(1)).alias("missed_calls")))

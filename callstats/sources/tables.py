@@ -159,8 +159,9 @@ class LoadedTables(Tables):
 
     The load jobs keep one row per id (copies collapsed, conflicting ids in
     quarantine) and store the rows by day, so reports built over these tables
-    skip their copy-removal shuffle. The other tables are read from
-    ``raw_dir`` as usual.
+    skip their copy-removal shuffle, and reports with a time filter read only
+    the day partitions it can match (the ``day`` column is kept for that).
+    The other tables are read from ``raw_dir`` as usual.
     """
 
     unique_ids = True
@@ -177,4 +178,4 @@ class LoadedTables(Tables):
         path = store.latest_version(self.spark, f"{self.loaded_root}/{name}")
         if path is None:
             raise FileNotFoundError(f"no loaded {name} under {self.loaded_root}")
-        return self.spark.read.parquet(path).select(*SCHEMAS[name].fieldNames())
+        return self.spark.read.parquet(path).select(*SCHEMAS[name].fieldNames(), "day")

@@ -39,3 +39,11 @@ def _exchanges(df) -> int:
 
 def test_loaded_tables_skip_the_copy_shuffle(spark, mid_dir, loaded):
     assert _exchanges(PC.calls_by_operator(spark, loaded)) < _exchanges(PC.calls_by_operator(spark, mid_dir))
+
+
+def test_time_filters_prune_day_partitions(spark, loaded):
+    df = PC.incoming_kpi_window(spark, loaded, lo="2026-03-01 00:00:00", hi="2026-03-08 00:00:00")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
+    raw_days = df.first()
+    assert raw_days.calls > 0
