@@ -85,6 +85,7 @@ def test_ingest_stream_survives_restart_and_late_copies(spark):
 def test_ingest_rejects_a_file_with_another_schema(spark):
     base = tempfile.mkdtemp(prefix="callstats-ingest-bad-")
     feed = f"{base}/feed"
+    # A made-up file that lacks most queue-call columns.
     spark.createDataFrame([(1, "x")], "id long, call_history_id string").write.parquet(feed)
     query = SI.start_ingest_stream(spark, "queue_calls", feed, f"{base}/table", f"{base}/ckpt")
     with pytest.raises(Exception, match="schema differs"):

@@ -41,6 +41,7 @@ def test_copies_collapse_and_conflicts_are_quarantined(spark):
 
 
 def test_schema_mismatch_fails(spark):
+    # A made-up file with the wrong columns and types.
     path = os.path.join(tempfile.mkdtemp(prefix="callstats-schema-"), "user_transactions.parquet")
     spark.createDataFrame([(1, 2)], "id long, UserID int").write.parquet(path)
     with pytest.raises(ValueError, match="schema differs"):
@@ -49,6 +50,7 @@ def test_schema_mismatch_fails(spark):
 
 def test_repeated_account_id_fails(spark):
     base = tempfile.mkdtemp(prefix="callstats-accounts-")
+    # Made-up accounts sharing one ID.
     t = dt.datetime(2026, 1, 1)
     rows = [(7, "a", "a@x", 1, 1, t, t, 0, 0, "1.2.3.4"), (7, "b", "b@x", 1, 1, t, t, 0, 0, None)]
     spark.createDataFrame(rows, SCHEMAS["accounts"]).write.parquet(os.path.join(base, "accounts.parquet"))

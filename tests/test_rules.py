@@ -147,6 +147,7 @@ def test_report_file_round_trip_and_field_check(spark):
     report_file.write_report_csv(report, f"{root}/report")
     back = report_file.read_report_csv(spark, f"{root}/report").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in report.collect()]
+    # A made-up report file whose row has six fields instead of seven.
     bad = os.path.join(root, "bad", "v00000000000000000001-x")
     os.makedirs(bad)
     with open(os.path.join(bad, "part-0.csv"), "w") as f:
