@@ -10,6 +10,9 @@ side before the join.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,23 @@ DN_EXTENSION = 0
 DN_EXTERNAL_LINE = 13
 # Plain call leg (no transfer or other action).
 PLAIN_LEG = 1
+# Columns of a resolved leg: the leg and its source, destination and acting parties.
+LEG_COLUMNS = ("leg_id", "call_id", "seq_order", "action_id", "start_time", "end_time",
+               "src_dn", "src_dn_type", "src_display_name",
+               "dst_dn", "dst_dn_type", "dst_caller_number", "act_dn")
+
+# Set while a report is built over legs already resolved by the load job.
+_RESOLVED: ContextVar[DataFrame | None] = ContextVar("callstats_resolved_legs", default=None)
+
+
+@contextmanager
+def resolved_legs(legs: DataFrame | None):
+    """Build reports from stored resolved legs instead of joining the leg tables again."""
+    token = _RESOLVED.set(legs)
+    try:
+        yield
+    finally:
+        _RESOLVED.reset(token)
 
 
 def participant_parties(participants: DataFrame, party: DataFrame, role: str,
@@ -37,8 +57,12 @@ def outgoing_legs(segments: DataFrame, participants: DataFrame, party: DataFrame
     up the same way through ``action_party_id`` with a left join, so a null or
     broken acting link keeps the leg with a null ``act_dn``. Reports that do
     not show the acting party leave it out (``with_action_party=False``):
-    ids are unique, so it cannot change their rows.
+    ids are unique, so it cannot change their rows. Inside
+    ``resolved_legs(stored)`` the stored resolved legs are returned instead.
     """
+    stored = _RESOLVED.get()
+    if stored is not None:
+        return stored.select(*LEG_COLUMNS)
     src = participant_parties(participants, party, "src",
                               {"dn": "dn", "dn_type": "dn_type", "display_name": "display_name"})
     dst = participant_parties(participants, party, "dst",
@@ -53,9 +77,7 @@ def outgoing_legs(segments: DataFrame, participants: DataFrame, party: DataFrame
         legs = legs.join(act, legs["action_party_id"] == act["act_part_id"], "left")
     else:
         legs = legs.withColumn("act_dn", F.lit(None).cast("string"))
-    return legs.select("leg_id", "call_id", "seq_order", "action_id", "start_time", "end_time",
-                       "src_dn", "src_dn_type", "src_display_name",
-                       "dst_dn", "dst_dn_type", "dst_caller_number", "act_dn")
+    return legs.select(*LEG_COLUMNS)
 
 
 def external_first_legs(segments: DataFrame, participants: DataFrame, party: DataFrame, *,

@@ -9,8 +9,10 @@ after a stop replaces the table whole and leaves each id once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callstats.operators import loading as LD
+from callstats.operators.legs import outgoing_legs
 from callstats.sources import store
 from callstats.sources.tables import Tables
 
@@ -68,14 +70,19 @@ def run_load_agent_attempts(spark: SparkSession, tables_dir: str, out_root: str)
 
 
 def run_load_call_legs(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
-    """Publish checked legs by start day; legs with a broken link go to quarantine."""
-    from pyspark.sql import functions as F
-    legs = load_call_legs(spark, tables_dir)
+    """Publish checked legs by start day (legs with a broken link go to quarantine), and the
+    resolved legs (each complete leg with its party columns) that leg reports can read
+    instead of joining the leg tables again."""
+    t = Tables.of(spark, tables_dir, strict=True)
+    legs = LD.load_call_legs(t.call_segments, t.call_participants, t.party_info)
+    resolved = outgoing_legs(t.call_segments, t.call_participants, t.party_info)
     return {"table": store.publish(legs.filter(F.col("problem").isNull())
                                    .withColumn("day", F.to_date("start_time")),
                                    f"{out_root}/call_legs", partition_by=["day"]),
             "quarantine": store.publish(legs.filter(F.col("problem").isNotNull()),
-                                        f"{out_root}/call_legs_quarantine")}
+                                        f"{out_root}/call_legs_quarantine"),
+            "resolved": store.publish(resolved.withColumn("day", F.to_date("start_time")),
+                                      f"{out_root}/legs", partition_by=["day"])}
 
 
 def run_load_user_transactions(spark: SparkSession, tables_dir: str, out_root: str) -> str:

@@ -14,7 +14,8 @@ from callstats.sources.tables import LoadedTables
 REPORTS = [PC.calls_by_operator, PC.operator_scorecard, PC.calls_by_weekday, PC.avg_times_by_day,
            PC.incoming_kpi_window, PC.top_callers, PC.distinct_callers_by_day,
            PC.missed_callers_without_callback, PD.daily_call_report, PD.dropped_calls_list,
-           PD.dropped_call_detail]
+           PD.dropped_call_detail, PC.outgoing_legs, PC.out_calls_by_day, PC.outgoing_calls_window,
+           PC.call_transfer_chains]
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +23,7 @@ def loaded(spark, mid_dir):
     out = tempfile.mkdtemp(prefix="callstats-loaded-")
     loads.run_load_queue_calls(spark, mid_dir, out)
     loads.run_load_agent_attempts(spark, mid_dir, out)
+    loads.run_load_call_legs(spark, mid_dir, out)
     return LoadedTables(spark, out, mid_dir)
 
 
@@ -47,3 +49,10 @@ def test_time_filters_prune_day_partitions(spark, loaded):
     assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan
     raw_days = df.first()
     assert raw_days.calls > 0
+
+
+def test_leg_reports_read_the_resolved_legs(spark, mid_dir, loaded):
+    def joins(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Join")
+    assert joins(PC.out_calls_by_day(spark, loaded)) == 0 < joins(PC.out_calls_by_day(spark, mid_dir))
