@@ -50,6 +50,13 @@ class PartitionedStore:
                 return json.loads(store.read_text_file(self.spark, marker))
         return None
 
+    def has_version(self, tag: str) -> bool:
+        """Whether a committed run was tagged ``tag``."""
+        suffix = f"-{tag}"
+        return any(name.startswith("v") and name.endswith(suffix)
+                   and store.exists(self.spark, f"{self.root}/{name}/{COMMITTED}")
+                   for name in store.list_names(self.spark, self.root))
+
     def current_paths(self) -> dict[str, str]:
         """Partition value (as text) -> folder holding its current rows (absent when empty)."""
         marker = self._newest_marker()

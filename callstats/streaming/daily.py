@@ -10,6 +10,8 @@ report over the same rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +27,14 @@ FACT_SCHEMA = T.StructType([
     T.StructField("ts_servicing_ms", T.LongType()), T.StructField("ts_waiting_ms", T.LongType()),
     T.StructField("ts_polling_ms", T.LongType()), T.StructField("day", T.DateType()),
 ])
-FIGURE_SCHEMA = T.StructType([
+# Kept per day: counts and millisecond sums, so arriving rows add to them exactly.
+TOTALS_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("in_calls", T.LongType()),
-    T.StructField("talk_s", T.LongType()), T.StructField("ivr_s", T.LongType()),
-    T.StructField("ringing_s", T.LongType()), T.StructField("out_calls", T.LongType()),
+    T.StructField("talk_ms", T.LongType()), T.StructField("ivr_ms", T.LongType()),
+    T.StructField("ringing_ms", T.LongType()), T.StructField("out_calls", T.LongType()),
     T.StructField("missed_calls", T.LongType()),
 ])
+COUNT_COLUMNS = ("in_calls", "talk_ms", "ivr_ms", "ringing_ms", "out_calls", "missed_calls")
 
 
 def counted_rows(queue_calls: DataFrame | None, agent_attempts: DataFrame | None,
@@ -55,64 +59,89 @@ def counted_rows(queue_calls: DataFrame | None, agent_attempts: DataFrame | None
     return out
 
 
-def figures_of(facts: DataFrame) -> DataFrame:
-    """Per day figures of stored counted rows (each kind and id once per day)."""
+def totals_of(facts: DataFrame) -> DataFrame:
+    """Per day counts and millisecond sums of counted rows (each kind and id once per day)."""
     is_in = F.col("kind") == "in"
     return (facts.groupBy("day")
             .agg(F.count_if(is_in).alias("in_calls"),
-                 F.expr("(sum(CASE WHEN kind = 'in' THEN ts_servicing_ms END) + 500 * count_if(kind = 'in'))"
-                        " div (1000 * count_if(kind = 'in'))").alias("talk_s"),
-                 F.expr("(sum(CASE WHEN kind = 'in' THEN ts_waiting_ms END) + 500 * count_if(kind = 'in'))"
-                        " div (1000 * count_if(kind = 'in'))").alias("ivr_s"),
-                 F.expr("(sum(CASE WHEN kind = 'in' THEN ts_polling_ms END) + 500 * count_if(kind = 'in'))"
-                        " div (1000 * count_if(kind = 'in'))").alias("ringing_s"),
+                 F.sum(F.when(is_in, F.col("ts_servicing_ms"))).alias("talk_ms"),
+                 F.sum(F.when(is_in, F.col("ts_waiting_ms"))).alias("ivr_ms"),
+                 F.sum(F.when(is_in, F.col("ts_polling_ms"))).alias("ringing_ms"),
                  F.count_if(F.col("kind") == "out").alias("out_calls"),
                  F.count_if(F.col("kind") == "missed").alias("missed_calls"))
-            .select(*FIGURE_SCHEMA.fieldNames()))
+            .select(*TOTALS_SCHEMA.fieldNames()))
+
+
+def _mean_s(total_ms: str) -> F.Column:
+    """Whole seconds of a mean, halves up, from a millisecond sum and the call count."""
+    return F.expr(f"CASE WHEN in_calls > 0 THEN ({total_ms} + 500 * in_calls) div (1000 * in_calls) END")
 
 
 class DailyFigures:
-    """Stored counted rows plus per-day figures under ``root``."""
+    """Stored counted rows plus kept per-day totals under ``root``.
+
+    A merge stores the batch's new rows and adds their per-day totals to the
+    kept ones, so its cost follows the batch, not the days it touches. Each
+    totals version is tagged with its batch: a batch whose totals are already
+    published adds nothing again when replayed, and its rows are then only
+    stored (each key once).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.facts = DayFacts(spark, f"{self.root}/facts", FACT_SCHEMA, keys=("kind", "day", "id"))
 
-    def _marker(self, batch_id) -> str:
-        return f"{self.root}/_batches/{batch_id}"
+    def _totals_root(self) -> str:
+        return f"{self.root}/totals"
 
     def merged(self, batch_id) -> bool:
-        return store.exists(self.spark, self._marker(batch_id))
+        """Whether the totals of ``batch_id`` are published."""
+        suffix = f"-{batch_id}"
+        return any(v.endswith(suffix) for v in store.versions(self.spark, self._totals_root()))
+
+    def totals(self) -> DataFrame:
+        current = store.read_current(self.spark, self._totals_root(), schema=TOTALS_SCHEMA)
+        return current if current is not None else self.spark.createDataFrame([], TOTALS_SCHEMA)
 
     def figures(self) -> DataFrame:
-        """Per-day figures of all days with counted rows."""
-        current = store.read_current(self.spark, f"{self.root}/figures", schema=FIGURE_SCHEMA)
-        return current if current is not None else self.spark.createDataFrame([], FIGURE_SCHEMA)
+        """Per-day figures of all days with counted rows: counts and mean seconds."""
+        return self.totals().select("day", "in_calls", _mean_s("talk_ms").alias("talk_s"),
+                                    _mean_s("ivr_ms").alias("ivr_s"),
+                                    _mean_s("ringing_ms").alias("ringing_s"),
+                                    "out_calls", "missed_calls")
 
     def merge(self, rows: DataFrame, batch_id) -> bool:
-        """Store the counted ``rows`` of one batch and replace the figures of the days they touch.
+        """Store the counted ``rows`` of one batch and add them to the kept totals.
 
-        A batch already merged is skipped; merging the same rows again gives
-        the same figures anyway.
+        ``batch_id`` must name the batch the same way on every replay (an
+        upsert batch name, or a stream's checkpoint-stable epoch tag).
+        Returns whether the totals changed.
         """
-        if batch_id is not None and self.merged(batch_id):
-            return False
-        touched = self.facts.append_new(rows)
-        if touched:
-            fresh = figures_of(self.facts.read(touched))
-            kept = self.figures().filter(~F.col("day").isin(*touched))
-            store.publish(kept.unionByName(fresh).coalesce(1), f"{self.root}/figures")
-        if batch_id is not None:
-            store.write_text_file(self.spark, self._marker(batch_id), str(len(touched)))
-        return True
+        fresh = self.facts.fresh(rows)
+        try:
+            changed = False
+            if not self.merged(batch_id):
+                delta = totals_of(fresh.drop("_block"))
+                if delta.limit(1).count() > 0:
+                    both = self.totals().unionByName(delta)
+                    summed = both.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c)
+                                                       for c in COUNT_COLUMNS])
+                    store.publish(summed.coalesce(1), self._totals_root(), tag=str(batch_id))
+                    changed = True
+            self.facts.append(fresh)
+            return changed
+        finally:
+            fresh.unpersist()
 
     def report(self, first_day=DEFAULT_FIRST_DAY, *, as_of) -> DataFrame:
         """The nightly report from the kept figures: every calendar day, newest first."""
         cal = D.report_calendar(self.spark, first_day, as_of)
         fig = self.figures()
+        counts = ("in_calls", "out_calls", "missed_calls")
         return (cal.join(fig, "day", "left")
-                .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c.endswith("calls")
-                                 else F.col(c) for c in FIGURE_SCHEMA.fieldNames()[1:]])
+                .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c in counts
+                                 else F.col(c) for c in ("in_calls", "talk_s", "ivr_s", "ringing_s",
+                                                         "out_calls", "missed_calls")])
                 .orderBy(F.desc("day")))
 
 
@@ -123,6 +152,11 @@ def merge_batch(spark: SparkSession, root: str, queue_calls, agent_attempts, seg
     return DailyFigures(spark, root).merge(rows, batch_id)
 
 
+def stream_tag(checkpoint: str) -> str:
+    """A short name of a stream, stable across restarts on the same checkpoint."""
+    return "s" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:10]
+
+
 def start_daily_stream(spark: SparkSession, feeds: dict[str, str], participants: DataFrame,
                        party: DataFrame, root: str, checkpoint: str, *,
                        files_per_trigger: int = 1, available_now: bool = True,
@@ -139,8 +173,9 @@ def start_daily_stream(spark: SparkSession, feeds: dict[str, str], participants:
     rows = counted_rows(source("queue_calls"), source("agent_attempts"), source("call_segments"),
                         participants, party)
     figures = DailyFigures(spark, root)
+    tag = stream_tag(checkpoint)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: figures.merge(df, None)))
+              .foreachBatch(lambda df, epoch: figures.merge(df, f"{tag}e{epoch}")))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:

@@ -1,48 +1,80 @@
-"""Append-only rows stored by day, each key kept once.
+"""Append-only rows stored by day and id block, each key kept once.
 
-Copies of a row carry the same time, so they land in the same day
-partition; checking a new batch against the stored rows of the days it
-touches (partition pruning) is enough to keep each key once, whatever the
-arrival order. Reads also take each key once, so a batch whose append was
-cut short and then replayed cannot show up twice.
+Copies of a row carry the same time and id, so they land in the same
+(day, id block) partition; checking a new batch against the stored keys of
+the partitions it touches (partition pruning) is enough to keep each key
+once, whatever the arrival order. Ids are given in arrival order, so a
+batch touches few blocks: the newest ones, plus the blocks of its late
+rows. Reads also take each key once, so an append that was cut short and
+replayed cannot show up twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from callstats.sources import store
 
+# Ids per storage block.
+ID_BLOCK = 1_000_000
+
 
 class DayFacts:
-    """Rows with a ``day`` column, stored under ``root`` partitioned by day, unique on ``keys``."""
+    """Rows with a ``day`` column under ``root``, unique on ``keys`` (the last key is the id)."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys=("day", "id")):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys=("day", "id"),
+                 block: int = ID_BLOCK):
         if "day" not in schema.fieldNames():
             raise ValueError("a day-partitioned store needs a day column")
         self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
+        self.block = block
+
+    def _block_of(self) -> F.Column:
+        return F.expr(f"`{self.keys[-1]}` div {self.block}").cast("bigint")
 
-    def read(self, days=None) -> DataFrame:
-        """Stored rows (of ``days`` only, when given), each key once."""
+    def read(self, days=None, blocks=None) -> DataFrame:
+        """Stored rows (of ``days`` and id ``blocks`` only, when given), each key once."""
         if not store.exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.root)
+        stored = StructType(self.schema.fields + [StructField("_block", LongType())])
+        rows = self.spark.read.schema(stored).parquet(self.root)
         if days is not None:
             rows = rows.filter(F.col("day").isin(*list(days)))
+        if blocks is not None:
+            rows = rows.filter(F.col("_block").isin(*list(blocks)))
         return rows.dropDuplicates(self.keys).select(*self.schema.fieldNames())
 
+    def fresh(self, rows: DataFrame) -> DataFrame:
+        """The rows of a batch whose key is not stored yet, computed once and kept (persisted).
+
+        Call ``append`` with the result, then ``unpersist`` it.
+        """
+        rows = rows.select(*self.schema.fieldNames()).dropDuplicates(self.keys) \
+            .withColumn("_block", self._block_of()).persist()
+        touched = rows.select("day", "_block").distinct().collect()
+        if not touched:
+            return rows
+        days = sorted({r["day"] for r in touched})
+        blocks = sorted({r["_block"] for r in touched})
+        stored = self.read(days, blocks).withColumn("_block", self._block_of()).select(*self.keys, "_block")
+        new = rows.join(stored, [*self.keys, "_block"], "left_anti").persist()
+        new.count()
+        rows.unpersist()
+        return new
+
+    def append(self, fresh: DataFrame) -> None:
+        """Store rows returned by ``fresh``."""
+        fresh.write.mode("append").partitionBy("day", "_block").parquet(self.root)
+
     def append_new(self, rows: DataFrame) -> list:
-        """Append the rows whose key is not stored yet; return the days the batch touches."""
-        rows = rows.select(*self.schema.fieldNames()).dropDuplicates(self.keys).persist()
+        """Append the rows whose key is not stored yet; return the days they fall on."""
+        new = self.fresh(rows)
         try:
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
-            if not days:
-                return []
-            stored = self.read(days).select(*self.keys)
-            fresh = rows.join(stored, self.keys, "left_anti")
-            fresh.write.mode("append").partitionBy("day").parquet(self.root)
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            if days:
+                self.append(new)
             return days
         finally:
-            rows.unpersist()
+            new.unpersist()

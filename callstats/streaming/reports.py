@@ -24,6 +24,7 @@ from callstats.functions.money import major_units
 from callstats.operators.balances import candidates
 from callstats.sources.partitioned import PartitionedStore
 from callstats.sources.tables import SCHEMAS
+from callstats.streaming.daily import stream_tag
 from callstats.streaming.facts import DayFacts
 
 
@@ -195,22 +196,39 @@ def operator_rows(queue_calls, agent_attempts, segments, participants, party,
 
 
 class OperatorCounts:
-    """Counted operator rows by day, and per-day operator counts replaced for touched days."""
+    """Counted operator rows by day, and per-day operator counts kept up to date.
+
+    A merge stores the batch's new rows and adds their counts to the kept
+    counts of the days they fall on; each counts run is tagged with its
+    batch, so a replayed batch adds nothing twice.
+    """
+
+    COUNTS = ("in_calls", "out_calls", "missed_calls")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.facts = DayFacts(spark, f"{self.root}/facts", OPERATOR_FACT_SCHEMA, keys=("kind", "day", "id"))
         self.counts = PartitionedStore(spark, f"{self.root}/counts", "day", OPERATOR_DAY_SCHEMA)
 
-    def merge(self, rows: DataFrame) -> list:
-        touched = self.facts.append_new(rows)
-        if touched:
-            per_day = (self.facts.read(touched).groupBy("day", "operator")
-                       .agg(F.count_if(F.col("kind") == "in").alias("in_calls"),
-                            F.count_if(F.col("kind") == "out").alias("out_calls"),
-                            F.count_if(F.col("kind") == "missed").alias("missed_calls")))
-            self.counts.replace(per_day, touched)
-        return touched
+    def merge(self, rows: DataFrame, batch_id) -> list:
+        """Store one batch's counted rows and add them to the kept counts; return touched days."""
+        fresh = self.facts.fresh(rows)
+        try:
+            touched = [r["day"] for r in fresh.select("day").distinct().collect()]
+            if touched and not self.counts.has_version(str(batch_id)):
+                delta = (fresh.groupBy("day", "operator")
+                         .agg(F.count_if(F.col("kind") == "in").alias("in_calls"),
+                              F.count_if(F.col("kind") == "out").alias("out_calls"),
+                              F.count_if(F.col("kind") == "missed").alias("missed_calls")))
+                both = self.counts.read(touched).unionByName(delta)
+                summed = both.groupBy("day", "operator").agg(
+                    *[F.sum(c).cast("bigint").alias(c) for c in self.COUNTS])
+                self.counts.replace(summed, touched, tag=str(batch_id))
+            if touched:
+                self.facts.append(fresh)
+            return touched
+        finally:
+            fresh.unpersist()
 
     def table(self, how: str = "inner") -> DataFrame:
         """The operator table from the kept counts (``how='inner'``: all three present)."""
@@ -233,5 +251,7 @@ def start_operator_stream(spark: SparkSession, feeds: dict[str, str], participan
                          _source(spark, "call_segments", feeds["call_segments"], files_per_trigger),
                          participants, party, since)
     counts = OperatorCounts(spark, root)
-    return _start(rows, lambda df, _: counts.merge(df), checkpoint, available_now, processing_time)
+    tag = stream_tag(checkpoint)
+    return _start(rows, lambda df, epoch: counts.merge(df, f"{tag}e{epoch}"), checkpoint,
+                  available_now, processing_time)
 
