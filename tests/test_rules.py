@@ -309,3 +309,26 @@ def test_strict_options(spark):
     assert [r.id for r in R.dropped_calls_list(a, "2026-01-10 00:00:00", strict_since=True).collect()] == [2]
     df = spark.createDataFrame([(1, 5), (2, 6), (4, 7)], "weekday int, n int")
     assert [r.day_label for r in C.label_weekdays(df, strict=False).collect()] == ["Monday", "Tuesday", "Thursday"]
+
+
+def test_replayed_batch_after_a_crash_counts_once(spark):
+    q = frame(spark, "queue_calls", [queue_call(i, ts(10, 5 + i), servicing=1000 * i) for i in range(1, 6)])
+    a = frame(spark, "agent_attempts", [attempt(i, ts(10, 9), ts(10, 9, 1)) for i in range(1, 4)])
+    segs, parts, party = leg_tables(spark, [(1, ts(10, 10), ts(10, 10, 1), "+1")])
+    rows = counted_rows(q, a, segs, parts, party)
+    root = tempfile.mkdtemp(prefix="callstats-replay-")
+    figures = DailyFigures(spark, root)
+    store_rows = figures.facts.append
+
+    def crash(_):
+        raise RuntimeError("stopped after the totals were published")
+    figures.facts.append = crash
+    with pytest.raises(RuntimeError):
+        figures.merge(rows, "b1")
+    figures.facts.append = store_rows
+    assert figures.merge(rows, "b1") is False
+    assert figures.merge(rows, "b2") is False
+    got = figures.report(first_day="2026-01-10", as_of="2026-01-11").collect()
+    want = D.daily_call_report(spark, q, a, segs, parts, party, first_day="2026-01-10",
+                               as_of="2026-01-11").collect()
+    assert got == want and figures.facts.read().count() == 9
