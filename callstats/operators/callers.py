@@ -236,3 +236,28 @@ def agent_attempt_reasons_by_day(agent_attempts: DataFrame) -> DataFrame:
                  *[F.count_if(reason == text).alias(col) for text, col in REASON_COLUMNS],
                  F.count_if(reason.isNull() | ~reason.isin(*known)).alias("other"))
             .orderBy(F.asc_nulls_last("operator"), "day"))
+
+
+# Upper bounds (seconds, exclusive) of the wait buckets of abandoned calls; the last is open.
+ABANDON_BUCKETS = ((30, "under_30s"), (60, "from_30s_to_1m"), (120, "from_1m_to_2m"),
+                   (300, "from_2m_to_5m"))
+
+
+def abandoned_after_wait_by_day(queue_calls: DataFrame) -> DataFrame:
+    """Per local day: unanswered queue calls by how long the caller waited (IVR plus ringing).
+
+    Each id once; one grouped aggregate with a conditional count per bucket.
+    """
+    rows = once_per_id(queue_calls.filter(F.col("ts_servicing_ms") == 0),
+                       ("time_start", "ts_waiting_ms", "ts_polling_ms"))
+    wait_ms = F.col("ts_waiting_ms") + F.col("ts_polling_ms")
+    counts, lower = [], None
+    for upper, name in ABANDON_BUCKETS:
+        below = wait_ms < upper * 1000
+        counts.append(F.count_if(below if lower is None else (wait_ms >= lower * 1000) & below).alias(name))
+        lower = upper
+    counts.append(F.count_if(wait_ms >= lower * 1000).alias("from_5m"))
+    return (rows.groupBy(local_day("time_start", IN_SHIFT).alias("day"))
+            .agg(F.count(F.lit(1)).alias("unanswered"), *counts,
+                 mean_seconds("ts_waiting_ms").alias("mean_ivr_s"))
+            .orderBy("day"))

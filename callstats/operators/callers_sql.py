@@ -75,3 +75,16 @@ SELECT ag_num AS operator, CAST(time_start AS DATE) AS day, count(*) AS attempts
 FROM (SELECT DISTINCT id, ag_num, time_start, reason_noanswerdesc FROM agent_attempts)
 GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2
 """
+
+ABANDONED_AFTER_WAIT_BY_DAY = """
+SELECT CAST(time_start - INTERVAL 3 HOUR AS DATE) AS day, count(*) AS unanswered,
+       count(*) FILTER (WHERE w < 30000) AS under_30s,
+       count(*) FILTER (WHERE w >= 30000 AND w < 60000) AS from_30s_to_1m,
+       count(*) FILTER (WHERE w >= 60000 AND w < 120000) AS from_1m_to_2m,
+       count(*) FILTER (WHERE w >= 120000 AND w < 300000) AS from_2m_to_5m,
+       count(*) FILTER (WHERE w >= 300000) AS from_5m,
+       (sum(ts_waiting_ms) + 500 * count(*)) // (1000 * count(*)) AS mean_ivr_s
+FROM (SELECT DISTINCT id, time_start, ts_waiting_ms, ts_waiting_ms + ts_polling_ms AS w
+      FROM queue_calls WHERE ts_servicing_ms = 0)
+GROUP BY 1 ORDER BY 1
+"""

@@ -240,3 +240,9 @@ def service_level_by_day(spark: SparkSession, tables_dir: str,
 def agent_attempt_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unanswered attempts per agent and day, by reason."""
     return K.agent_attempt_reasons_by_day(Tables.of(spark, tables_dir).agent_attempts)
+
+
+@report_entry
+def abandoned_after_wait_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unanswered calls per local day by the caller's wait before hanging up."""
+    return K.abandoned_after_wait_by_day(Tables.of(spark, tables_dir).queue_calls)

@@ -111,7 +111,8 @@ def test_queue_daily_figures_match_sql(spark, mid_dir, duck_mid):
                             callers_sql.QUEUE_DAILY_FIGURES, ordered=True)
 
 
-@pytest.mark.parametrize("name", ["service_level_by_day", "agent_attempt_reasons_by_day"])
+@pytest.mark.parametrize("name", ["service_level_by_day", "agent_attempt_reasons_by_day",
+                                  "abandoned_after_wait_by_day"])
 def test_added_reports_match_sql(spark, mid_dir, duck_mid, name):
     assert assert_same_rows(getattr(P, name)(spark, mid_dir), duck_mid,
                             getattr(callers_sql, name.upper()), ordered=True)
