@@ -1,5 +1,5 @@
 """Table schemas, readers and stores for report outputs."""
 
-from callstats.sources.tables import SCHEMAS, Tables, check_schema, read_table
+from callstats.sources.tables import SCHEMAS, LoadedTables, Tables, check_schema, read_table
 
-__all__ = ["SCHEMAS", "Tables", "check_schema", "read_table"]
+__all__ = ["SCHEMAS", "LoadedTables", "Tables", "check_schema", "read_table"]
