@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callstats.functions.clock import DEFAULT_FIRST_DAY, DEFAULT_SINCE
@@ -54,12 +54,14 @@ def run_nightly_job(spark: SparkSession, tables_dir: str, out_root: str, as_of=N
     report = D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.call_segments,
                                  t.call_participants, t.party_info, as_of=_as_of(t, as_of),
                                  first_day=first_day)
-    csv_path = report_file.write_report_csv(report, f"{out_root}/report")
-    written = report_file.read_report_csv(spark, f"{out_root}/report")
-    series = D.series_json(D.daily_call_series(written)).coalesce(1)
+    written = Observation("nightly_report")
+    csv_path = report_file.write_report_csv(report, f"{out_root}/report", written)
+    rows = written.get["rows"]
+    report_rows = report_file.read_report_csv(spark, f"{out_root}/report")
+    series = D.series_json(D.daily_call_series(report_rows)).coalesce(1)
     json_path = store.publish(series.select("series", "json"), f"{out_root}/series", "text",
                               partition_by=["series"])
-    return {"report": csv_path, "series": json_path}
+    return {"report": csv_path, "series": json_path, "rows": rows}
 
 
 def _scratch(spark: SparkSession, name: str) -> str:

@@ -7,7 +7,7 @@ replaces it whole and a reader never sees a partial file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +26,18 @@ REPORT_FILE_SCHEMA = T.StructType([
 ])
 
 
-def write_report_csv(report: DataFrame, root: str) -> str:
+def write_report_csv(report: DataFrame, root: str, observation: Observation | None = None) -> str:
     """Publish ``report`` (rows of the daily report) as the current report file.
 
     The report has one row per calendar day, so it is written as one file in
-    one task, newest day first.
+    one task, newest day first. With ``observation``, the written row count
+    is gathered during the write (``observation.get["rows"]``).
     """
     text = report.select("day", "in_calls", hms(F.col("talk_s")).alias("talk"),
                          hms(F.col("ivr_s")).alias("ivr"), hms(F.col("ringing_s")).alias("ringing"),
                          "out_calls", "missed_calls")
+    if observation is not None:
+        text = text.observe(observation, F.count(F.lit(1)).alias("rows"))
     ordered = text.coalesce(1).sortWithinPartitions(F.desc("day"))
     return store.publish(ordered, root, "csv", header="false", dateFormat="yyyy-MM-dd")
 

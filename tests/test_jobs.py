@@ -21,7 +21,7 @@ def test_nightly_job_writes_report_and_series(spark, small_dir):
     out = tempfile.mkdtemp(prefix="callstats-nightly-")
     paths = PD.run_nightly_job(spark, small_dir, out, as_of="2026-01-01", first_day="2025-12-01")
     lines = [ln for f in sorted(glob.glob(os.path.join(paths["report"], "part-*"))) for ln in open(f)]
-    assert len(lines) == 31
+    assert len(lines) == 31 == paths["rows"]
     days = [ln.split(",")[0] for ln in lines]
     assert days == sorted(days, reverse=True) and days[0] == "2025-12-31"
     assert all(len(ln.rstrip("\n").split(",")) == 7 for ln in lines)
