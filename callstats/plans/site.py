@@ -1,7 +1,7 @@
 """The site's pages and exports as functions: one call per request or per run.
 
-Each page returns the DataFrames it shows; the operator table behind the
-home page and the charts page is computed once per request and shared.
+Each page returns the DataFrames it shows; the four chart lists come from
+one operator table in one aggregate, so it is computed once per request.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def charts_page(spark: SparkSession, tables_dir, since=DEFAULT_SINCE,
     """Chart lists of the operator table and of unfinished registrations per day."""
     t = Tables.of(spark, tables_dir)
     ops = C.calls_by_operator(t.queue_calls, t.agent_attempts, t.call_segments,
-                              t.call_participants, t.party_info, since).persist()
+                              t.call_participants, t.party_info, since)
     return {"operator_lists": chart_lists(ops),
             "registration_lists": U.incomplete_regs_series(t.accounts, excluded_id)}
 

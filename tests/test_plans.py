@@ -10,6 +10,7 @@ from callstats.plans import calls, daily
 @pytest.fixture(autouse=True)
 def full_scan_metadata(spark):
     """Show scan filters and schemas in full in plan text."""
+    spark.catalog.clearCache()
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     yield
