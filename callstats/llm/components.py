@@ -1,0 +1,33 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callstats.llm.common import saved
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b: long); the root is the smallest node.
+
+    Each round links every node's larger neighbours to its smallest one, then
+    its smaller neighbours likewise, until the edges form stars. A round keeps
+    at most one edge per edge it had, so a hub never multiplies them.
+    """
+    stars = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .filter("a > b").distinct(), "edges")
+    mark = None
+    while True:
+        both = stars.union(stars.select("b", "a"))
+        low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = saved(large.filter("a > b").distinct(), "large")
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a")
+        small = small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(small.select("a", "low"))
+        stars = saved(small.filter("a > b").distinct(), "small")
+        last, mark = mark, stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == last:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                stars.select("b", "b").distinct())
