@@ -23,7 +23,9 @@ from callstats.llm.common import saved
 
 DIMS, BITS, BUCKETS = 4, 12, 256
 #: Words whose ids a worker keeps before it starts anew.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 450_000
+#: Marks that a tokenizer of words cuts off a word's end.
+MARKS = ".,;:!?*#$%&"
 
 
 @cache
@@ -47,40 +49,35 @@ class WordIds(dict):
         self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
 
     def _put(self, words: list[str]) -> None:
-        for word, made in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
+        for word, made in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self[word.encode()] = np.array(made.ids, "<u4").tobytes()
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w.decode() for w in words if w not in self]
-        plain = [w for w in new if w.isalpha()]
-        for at in range(0, len(plain), 500):
-            group = plain[at:at + 500]
-            ids = np.array(self.tokenizer.encode(" ".join(group), add_special_tokens=False).ids, "<u4")
+        """Encode the words that are new, so that all of ``words`` are known."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        new = [w for w in words if w not in self]
+        for at in range(0, len(new), 200):
+            keys = new[at:at + 200]
+            group = b" ".join(keys).decode().split(" ")
+            # Letters are one run of tokens, marks after them another; each run has its end marked.
+            runs = np.array([1 if w.isalpha() else 2 if w.rstrip(MARKS).isalpha() else 0 for w in group])
+            line = " ".join([w for w, n in zip(group, runs.tolist()) if n])
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) != len(group) or cuts[-1] != len(ids):
+            if len(cuts) != runs.sum():
                 self._put(group)
                 continue
-            for word, a, b in zip(group, [0, *cuts[:-1].tolist()], cuts.tolist()):
-                self[word.encode()] = ids[a:b].tobytes()
-        # A word before a final comma or full stop is mostly known already.
-        rest = [w for w in new if not w.isalpha()]
-        marked = [w for w in rest if w[-1] in ",." and w[:-1].isalpha()]
-        if marked:
-            self.learn({w[:-1].encode() for w in marked} | {b"a"})
-            self._put([",", "."])
-            for w in marked:
-                self[w.encode()] = self[w[:-1].encode()] + self[w[-1].encode()]
-        self._put([w for w in rest if not (w[-1] in ",." and w[:-1].isalpha())])
-
-    def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()
-        try:
-            return np.frombuffer(b"".join([self[w] for w in words]), "<u4")
-        except KeyError:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-            self.learn(set(words))
-            return np.frombuffer(b"".join([self[w] for w in words]), "<u4")
+            made = ids.tobytes()
+            ends = (4 * cuts[np.cumsum(runs[runs > 0]) - 1]).tolist()
+            self.update(zip([k for k, n in zip(keys, runs.tolist()) if n], [made[a:b] for a, b in zip([0, *ends], ends)]))
+            self._put([w for w, n in zip(group, runs.tolist()) if not n])
+
+    def of(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text. The tokenizer lower-cases, so ASCII letters are lower-cased before."""
+        split = [(t or "").encode().lower().split() for t in texts]
+        self.learn(set().union(*split))
+        return [np.frombuffer(b"".join([self[w] for w in words]), "<u4") for words in split]
 
 
 @cache
@@ -142,7 +139,7 @@ def _encoded(path: str, end_id: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [known.of(t.as_py()) for t in part["text"]]
+                ids = known.of(part["text"].to_pylist())
                 vectors = np.stack([np.bincount((x * np.uint32(2654435769)) >> np.uint32(24), minlength=BUCKETS) for x in ids])
                 made = [np.append(x, np.uint32(end_id)).astype("<u4") for x in ids]
                 yield pa.RecordBatch.from_arrays(
@@ -169,7 +166,7 @@ def _packed(limit: int, with_ids: bool):
             return pa.RecordBatch.from_arrays(arrays, names + ["ids"] * with_ids)
 
         ids_type = None
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             ids_type = batch.schema.field("doc_id").type
             full: list[tuple] = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
