@@ -34,8 +34,13 @@ def word_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def id_kind(path: str) -> str:
+    """Two bytes hold the ids of most tokenizers of words; four hold any."""
+    return "<u2" if word_tokenizer(path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit bytes, each word encoded once.
+    """Token ids of words, as little-endian bytes, each word encoded once.
 
     For tokenizers that drop white space and mark word ends, such as those with
     the suffix ``</w>``. Words of letters are encoded many at a time and cut
@@ -44,13 +49,14 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         self.tokenizer = word_tokenizer(path)
+        self.kind = id_kind(path)
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
         self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
 
     def _put(self, words: list[str]) -> None:
         for word, made in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word.encode()] = np.array(made.ids, "<u4").tobytes()
+            self[word.encode()] = np.array(made.ids, self.kind).tobytes()
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are new, so that all of ``words`` are known."""
@@ -63,13 +69,13 @@ class WordIds(dict):
             # Letters are one run of tokens, marks after them another; each run has its end marked.
             runs = np.array([1 if w.isalpha() else 2 if w.rstrip(MARKS).isalpha() else 0 for w in group])
             line = " ".join([w for w, n in zip(group, runs.tolist()) if n])
-            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, self.kind)
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) != runs.sum():
                 self._put(group)
                 continue
             made = ids.tobytes()
-            ends = (4 * cuts[np.cumsum(runs[runs > 0]) - 1]).tolist()
+            ends = (ids.itemsize * cuts[np.cumsum(runs[runs > 0]) - 1]).tolist()
             self.update(zip([k for k, n in zip(keys, runs.tolist()) if n], [made[a:b] for a, b in zip([0, *ends], ends)]))
             self._put([w for w, n in zip(group, runs.tolist()) if not n])
 
@@ -77,7 +83,7 @@ class WordIds(dict):
         """Ids of each text. The tokenizer lower-cases, so ASCII letters are lower-cased before."""
         split = [(t or "").encode().lower().split() for t in texts]
         self.learn(set().union(*split))
-        return [np.frombuffer(b"".join([self[w] for w in words]), "<u4") for words in split]
+        return [np.frombuffer(b"".join([self[w] for w in words]), self.kind) for words in split]
 
 
 @cache
@@ -140,8 +146,8 @@ def _encoded(path: str, end_id: int):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = known.of(part["text"].to_pylist())
-                vectors = np.stack([np.bincount((x * np.uint32(2654435769)) >> np.uint32(24), minlength=BUCKETS) for x in ids])
-                made = [np.append(x, np.uint32(end_id)).astype("<u4") for x in ids]
+                vectors = np.stack([np.bincount((x.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(24), minlength=BUCKETS) for x in ids])
+                made = [np.append(x, end_id).astype(known.kind) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(place(vectors)), pa.array([x.tobytes() for x in made], pa.binary())],
                     ["doc_id", "curve", "ids"])
@@ -151,9 +157,14 @@ def _encoded(path: str, end_id: int):
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def _packed(limit: int, with_ids: bool):
+def checksum(ids: np.ndarray) -> int:
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
+def _packed(limit: int, kind: str, with_ids: bool):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
+        word_ids.cache_clear()  # this worker may have encoded words before
         sequence, used = TaskContext.get().partitionId() << 32, 0
         held: list[tuple] = []  # pieces of the open sequence
 
@@ -162,7 +173,7 @@ def _packed(limit: int, with_ids: bool):
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
             arrays = [pa.array(cols[0], ids_type), *[pa.array(c, pa.int64()) for c in cols[1:7]]]
             if with_ids:
-                arrays.append(pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in cols[7]], pa.list_(pa.int32())))
+                arrays.append(pa.array([x.astype(np.int32) for x in cols[7]], pa.list_(pa.int32())))
             return pa.RecordBatch.from_arrays(arrays, names + ["ids"] * with_ids)
 
         ids_type = None
@@ -170,12 +181,12 @@ def _packed(limit: int, with_ids: bool):
             ids_type = batch.schema.field("doc_id").type
             full: list[tuple] = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                ids = ids.as_buffer()
-                total, at = len(ids) // 4, 0
+                ids = np.frombuffer(ids.as_buffer(), kind)
+                total, at = len(ids), 0
                 while at < total:
                     n = min(limit - used, total - at)
-                    part = ids[4 * at:4 * (at + n)]
-                    held.append((doc_id, at, n, zlib.crc32(part), total, sequence, used, part))
+                    part = ids[at:at + n]
+                    held.append((doc_id, at, n, checksum(part), total, sequence, used, part))
                     at, used = at + n, used + n
                     if used == limit:
                         full += held
@@ -190,8 +201,8 @@ def _packed(limit: int, with_ids: bool):
                     room, offset, sequence = 1 << (used.bit_length() - 1), 0, sequence + 1
                     used -= room
                 m = min(room, n - done)
-                cut = part[4 * done:4 * (done + m)]
-                last.append((doc_id, at + done, m, zlib.crc32(cut), total, sequence, offset, cut))
+                cut = part[done:done + m]
+                last.append((doc_id, at + done, m, checksum(cut), total, sequence, offset, cut))
                 done, room, offset = done + m, room - m, offset + m
         if last:
             yield rows(last)
@@ -213,4 +224,4 @@ def pack(docs: DataFrame, tokenizer_path: str, *, limit: int = 2048, end_id: int
         _encoded(tokenizer_path, end_id), f"doc_id {id_type}, curve long, ids binary"), "encoded")
     near = encoded.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
     schema = f"doc_id {id_type}, {PIECE}" + ", ids array<int>" * with_ids
-    return near.select("doc_id", "ids").mapInArrow(_packed(limit, with_ids), schema)
+    return near.select("doc_id", "ids").mapInArrow(_packed(limit, id_kind(tokenizer_path), with_ids), schema)
