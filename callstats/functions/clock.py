@@ -119,14 +119,14 @@ def open_window_days(start: Column, end: Column | None = None) -> Column:
     """Days ``d`` whose open window ``(d 00:00, d+1 00:00)`` holds the row.
 
     A row counts on day ``d`` when ``start > d`` and, if ``end`` is given,
-    ``end < d + 1 day``. Without ``end`` that is the start's date unless the
-    start is exactly midnight. With ``end`` the days run from ``date(end)`` to
+    ``end < d + 1 day``. Without ``end`` that is the start's date; a
+    start exactly at midnight has no day. With ``end`` the days run from ``date(end)`` to
     the last midnight before ``start``, at most one day for an ordinary row;
     a null end gives no day. The result is an array to explode.
     """
     last_before_start = F.when(start == F.to_date(start).cast("timestamp_ntz"),
                                F.date_sub(F.to_date(start), 1)).otherwise(F.to_date(start))
     if end is None:
-        return F.array(last_before_start)
+        return F.when(start != F.to_date(start).cast("timestamp_ntz"), F.array(F.to_date(start)))
     first = F.to_date(end)
     return F.when(first <= last_before_start, F.sequence(first, last_before_start))

@@ -29,13 +29,18 @@ def candidates(user_transactions: DataFrame, lo=DEFAULT_BALANCE_LO, hi=None) ->
     return user_transactions.filter(cond)
 
 
+def row_order() -> F.Column:
+    """Time and id as one number, by which a hash aggregate can pick the latest row."""
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', DateCreated)")
+    return (F.coalesce(micros, F.lit(0)).cast("decimal(18,0)") * F.lit(f"1{0:019}").cast("decimal(20,0)")
+            + F.col("id")).cast("decimal(38,0)")
+
+
 def latest_balance(rows: DataFrame) -> DataFrame:
     """Per user, the balance of the latest row (ties: largest id)."""
-    last = F.max_by(F.struct(F.col("BeforeBalance").alias("b"), F.col("DateCreated").alias("t")),
-                    F.struct("DateCreated", "id"))
-    return (rows.groupBy("UserID").agg(last.alias("_last"))
-            .select("UserID", major_units("_last.b").alias("balance"),
-                    F.col("_last.t").alias("last_date")))
+    return (rows.groupBy("UserID").agg(F.max_by("BeforeBalance", row_order()).alias("_last"),
+                                       F.max("DateCreated").alias("last_date"))
+            .select("UserID", major_units("_last").alias("balance"), "last_date"))
 
 
 def users_with_balance(user_transactions: DataFrame, lo=DEFAULT_BALANCE_LO, *, hi) -> DataFrame:
@@ -66,7 +71,7 @@ def balance_summary(user_transactions: DataFrame, lo=DEFAULT_BALANCE_LO, *, hi)
     One pass: per user the latest balance and whether any row is non-zero,
     then a global count over the per-user rows.
     """
-    last = F.max_by(F.col("BeforeBalance"), F.struct("DateCreated", "id"))
+    last = F.max_by("BeforeBalance", row_order())
     per_user = (candidates(user_transactions, lo, hi).groupBy("UserID")
                 .agg(last.alias("_b"), F.max((F.col("BeforeBalance") != 0).cast("int")).alias("_nz")))
     label = F.date_format(date_lit(to_date(hi)), "MMMM yyyy")

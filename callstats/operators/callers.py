@@ -146,8 +146,8 @@ def missed_callers_without_callback(queue_calls: DataFrame, segments: DataFrame,
 
     An as-of lookup without pairing rows: calls and callbacks are merged
     into one stream keyed by (caller, time slice) and sorted by time; each
-    call takes the earliest callback at or after it from a forward-looking
-    window. A callback is copied into every slice whose calls it can answer
+    call takes the earliest callback at or after it: sorted latest first, that
+    is a running minimum, so a slice costs one pass. A callback is copied into every slice whose calls it can answer
     (its own and those up to ``within_hours`` earlier), so each slice is
     self-contained and a busy number is spread over many slices.
     """
@@ -175,8 +175,8 @@ def missed_callers_without_callback(queue_calls: DataFrame, segments: DataFrame,
                              F.lit(None).cast("string").alias("call_history_id"),
                              F.lit(None).cast("timestamp_ntz").alias("time_start"))
     merged = call_rows.unionByName(back_rows)
-    ahead = (Window.partitionBy("caller", "_slice").orderBy("t", "_kind")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ahead = (Window.partitionBy("caller", "_slice").orderBy(F.desc("t"), F.desc("_kind"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     first_back = F.min(F.when(F.col("_kind") == 1, F.col("t"))).over(ahead)
     limit = F.col("time_start") + F.lit(dt.timedelta(hours=within_hours))
     found = (merged.withColumn("_next", first_back).filter(F.col("_kind") == 0)
@@ -208,11 +208,15 @@ DEFAULT_SERVICE_LEVEL_SECONDS = 20
 
 
 def service_level_by_day(queue_calls: DataFrame, threshold_s: int = DEFAULT_SERVICE_LEVEL_SECONDS) -> DataFrame:
-    """Per local day: answered calls, those answered within ``threshold_s`` of IVR wait, and their share."""
-    rows = once_per_id(queue_calls.filter(F.col("ts_servicing_ms") > 0), ("time_start", "ts_waiting_ms"))
+    """Per local day: answered calls, those answered within ``threshold_s`` of waiting, and their share.
+
+    A caller waits through the IVR and the ringing until an agent answers.
+    """
+    rows = once_per_id(queue_calls.filter(F.col("ts_servicing_ms") > 0),
+                       ("time_start", "ts_waiting_ms", "ts_polling_ms"))
     per_day = (rows.groupBy(local_day("time_start", IN_SHIFT).alias("day"))
                .agg(F.count(F.lit(1)).alias("answered"),
-                    F.count_if(F.col("ts_waiting_ms") <= threshold_s * 1000).alias("in_time")))
+                    F.count_if(F.col("ts_waiting_ms") + F.col("ts_polling_ms") <= threshold_s * 1000).alias("in_time")))
     return (per_day.withColumn("service_level", F.col("in_time") / F.col("answered"))
             .orderBy("day"))
 

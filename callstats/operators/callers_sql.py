@@ -57,9 +57,9 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 SERVICE_LEVEL_BY_DAY = """
 SELECT CAST(time_start - INTERVAL 3 HOUR AS DATE) AS day, count(*) AS answered,
-       count(*) FILTER (WHERE ts_waiting_ms <= 20000) AS in_time,
-       count(*) FILTER (WHERE ts_waiting_ms <= 20000) / count(*) AS service_level
-FROM (SELECT DISTINCT id, time_start, ts_waiting_ms FROM queue_calls WHERE ts_servicing_ms > 0)
+       count(*) FILTER (WHERE ts_waiting_ms + ts_polling_ms <= 20000) AS in_time,
+       count(*) FILTER (WHERE ts_waiting_ms + ts_polling_ms <= 20000) / count(*) AS service_level
+FROM (SELECT DISTINCT id, time_start, ts_waiting_ms, ts_polling_ms FROM queue_calls WHERE ts_servicing_ms > 0)
 GROUP BY 1 ORDER BY 1
 """
 

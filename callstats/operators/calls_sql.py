@@ -244,10 +244,10 @@ LEFT JOIN party_info ai ON ai.id = ap.info_id
 
 OPERATOR_CHART_LISTS = f"""
 WITH t AS ({CALLS_BY_OPERATOR})
-SELECT coalesce(string_agg(CAST(CAST(operator AS INTEGER) AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS operators,
-       coalesce(string_agg(CAST(in_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS in_list,
-       coalesce(string_agg(CAST(out_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS out_list,
-       coalesce(string_agg(CAST(missed_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER)), '') AS missed_list
+SELECT coalesce(string_agg(CAST(CAST(operator AS INTEGER) AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER), operator), '') AS operators,
+       coalesce(string_agg(CAST(in_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER), operator), '') AS in_list,
+       coalesce(string_agg(CAST(out_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER), operator), '') AS out_list,
+       coalesce(string_agg(CAST(missed_calls AS VARCHAR), ', ' ORDER BY CAST(operator AS INTEGER), operator), '') AS missed_list
 FROM t
 """
 

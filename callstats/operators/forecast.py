@@ -1,8 +1,8 @@
 """Staffing forecast: expected answered incoming calls per local day and hour.
 
 A seasonal mean: the forecast for a future day and hour is the mean count of
-the same local weekday and hour over the last ``weeks`` weeks of history,
-with hours without calls counted as zero. History is reduced to one row per
+the same local weekday and hour over the last ``weeks`` weeks of history, or
+as many of them as have data, with hours without calls counted as zero. History is reduced to one row per
 (weekday, hour) by a grouped aggregate, then joined to the future calendar
 of ``horizon_days * 24`` rows, so the result is bounded by the horizon.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callstats.functions.clock import LOCAL_OFFSET_HOURS, date_lit, iso_weekday, to_date, ts_lit
@@ -44,7 +44,10 @@ def incoming_volume_forecast(spark: SparkSession, queue_calls: DataFrame, *, las
     first = last - dt.timedelta(days=7 * weeks - 1)
     history = hourly_answered(queue_calls, first, last)
     seasonal = (history.groupBy(iso_weekday(F.col("day")).alias("weekday"), "hour")
-                .agg((F.sum("calls") / F.lit(weeks)).alias("expected_calls")))
+                .agg(F.sum("calls").alias("calls"), F.min("day").alias("since")))
+    # At most 168 rows: the first day of any of them tells how many weeks have data.
+    covered = F.ceil((F.datediff(date_lit(last), F.min("since").over(Window.partitionBy())) + 1) / 7)
+    seasonal = seasonal.select("weekday", "hour", (F.col("calls") / covered).alias("expected_calls"))
     future = (spark.range(horizon_days * 24)
               .select(F.date_add(date_lit(last), (F.col("id") / 24).cast("int") + 1).alias("day"),
                       (F.col("id") % 24).cast("int").alias("hour"))

@@ -58,12 +58,15 @@ def page(df: DataFrame, order: list[tuple[str, bool]], requested="1", size: int
             .orderBy(*_sort_cols(order)))
 
 
-def joined_list(values: F.Column, order: F.Column, where: F.Column | None = None) -> F.Column:
+def joined_list(values: F.Column, order: F.Column, where: F.Column | None = None,
+                tie: F.Column | None = None) -> F.Column:
     """Aggregate: ``values`` as text joined by ', ' in ``order``; '' when empty.
 
-    ``where`` limits the items to rows where it holds.
+    ``where`` limits the items to rows where it holds. Equal ``order`` goes by
+    ``tie``, so that several lists of the same rows line up.
     """
-    item = F.struct(order.alias("k"), values.cast("string").alias("v"))
+    tie = F.lit(None) if tie is None else tie
+    item = F.struct(order.alias("k"), tie.cast("string").alias("t"), values.cast("string").alias("v"))
     if where is not None:
         item = F.when(where, item)
     pairs = F.array_sort(F.collect_list(item))

@@ -108,10 +108,10 @@ def operator_chart_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SIN
 def chart_lists(ops: DataFrame) -> DataFrame:
     """One row of lists from an operator table (one item per operator)."""
     num = F.col("operator").cast("int")
-    return ops.agg(joined_list(num, num).alias("operators"),
-                   joined_list(F.col("in_calls"), num).alias("in_list"),
-                   joined_list(F.col("out_calls"), num).alias("out_list"),
-                   joined_list(F.col("missed_calls"), num).alias("missed_list"))
+    return ops.agg(joined_list(num, num, tie=F.col("operator")).alias("operators"),
+                   joined_list(F.col("in_calls"), num, tie=F.col("operator")).alias("in_list"),
+                   joined_list(F.col("out_calls"), num, tie=F.col("operator")).alias("out_list"),
+                   joined_list(F.col("missed_calls"), num, tie=F.col("operator")).alias("missed_list"))
 
 
 @report_entry
@@ -126,20 +126,21 @@ def charts_page_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE,
     ops = operator_table(t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants,
                          t.party_info, since)
     regs = U.incomplete_regs_by_day(t.accounts, excluded_id)
-    both = (ops.select(F.col("operator").cast("int").alias("op"), "in_calls", "out_calls",
+    both = (ops.select("operator", F.col("operator").cast("int").alias("op"), "in_calls", "out_calls",
                        "missed_calls", F.lit(None).cast("date").alias("day"),
                        F.lit(None).cast("bigint").alias("n"))
-            .unionByName(regs.select(F.lit(None).cast("int").alias("op"),
+            .unionByName(regs.select(F.lit(None).cast("string").alias("operator"),
+                                     F.lit(None).cast("int").alias("op"),
                                      F.lit(None).cast("bigint").alias("in_calls"),
                                      F.lit(None).cast("bigint").alias("out_calls"),
                                      F.lit(None).cast("bigint").alias("missed_calls"), "day", "n")))
     op, day = F.col("op"), F.col("day")
     is_op, is_day = op.isNotNull(), day.isNotNull()
     return both.agg(
-        joined_list(op, op, is_op).alias("operators"),
-        joined_list(F.col("in_calls"), op, is_op).alias("in_list"),
-        joined_list(F.col("out_calls"), op, is_op).alias("out_list"),
-        joined_list(F.col("missed_calls"), op, is_op).alias("missed_list"),
+        joined_list(op, op, is_op, F.col("operator")).alias("operators"),
+        joined_list(F.col("in_calls"), op, is_op, F.col("operator")).alias("in_list"),
+        joined_list(F.col("out_calls"), op, is_op, F.col("operator")).alias("out_list"),
+        joined_list(F.col("missed_calls"), op, is_op, F.col("operator")).alias("missed_list"),
         joined_list(F.date_format(day, "yyyyMMdd"), day, is_day).alias("reg_days"),
         joined_list(F.col("n"), day, is_day).alias("reg_counts"))
 

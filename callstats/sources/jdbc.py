@@ -20,7 +20,11 @@ from callstats.sources.tables import SCHEMAS, Tables, check_schema
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """Where one table comes from: a table name or a ``SELECT`` yielding its declared columns."""
+    """Where one table comes from: a table name or a ``SELECT`` yielding its declared columns.
+
+    ``url`` and ``properties`` name another database than the one of the
+    other tables, so that one report can join both.
+    """
 
     query: str
     partition_column: str | None = None
@@ -28,13 +32,16 @@ class JdbcTable:
     upper: int | None = None
     num_partitions: int = 1
     fetch_size: int = 10000
+    url: str | None = None
+    properties: dict[str, str] | None = None
 
 
 def jdbc_options(url: str, spec: JdbcTable, properties: dict[str, str]) -> dict[str, str]:
     """Reader options of one table: a sub-select is wrapped, a range split is added when given."""
     text = spec.query.strip()
     dbtable = f"({text}) AS src" if text.lower().startswith("select") else text
-    options = {"url": url, "dbtable": dbtable, "fetchsize": str(spec.fetch_size), **properties}
+    options = {"url": spec.url or url, "dbtable": dbtable, "fetchsize": str(spec.fetch_size),
+               **(properties if spec.properties is None else spec.properties)}
     if spec.partition_column:
         if spec.lower is None or spec.upper is None:
             raise ValueError("a partitioned read needs lower and upper bounds")

@@ -87,7 +87,8 @@ class PartitionedStore:
         current = self.current_paths()
         path = store.new_version(self.root, tag)
         rows = df.select(*self.schema.fieldNames())
-        (rows.withColumn("_part", F.col(self.column).cast("string"))
+        # Rows of a partition meet in few tasks, so it gets few files; a large one is still split.
+        (rows.withColumn("_part", F.col(self.column).cast("string")).hint("rebalance", "_part")
          .write.mode("errorifexists").format(self.fmt).options(**self.options)
          .partitionBy("_part").save(path))
         written = {name.split("=", 1)[1] for name in store.list_names(self.spark, path)

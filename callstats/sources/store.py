@@ -82,6 +82,8 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", *, tag: str | None =
             partition_by: list[str] | None = None, **options) -> str:
     """Write ``df`` as the new current version of the store at ``root``."""
     path = new_version(root, tag)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,7 +2,7 @@
 
 Every stream writes through an idempotent step: rows are appended only when
 their key is not stored yet (checked against the touched day partitions),
-and kept figures are recomputed for the days a micro-batch touched. A
+and a micro-batch adds its rows' counts and sums to the kept figures. A
 micro-batch replayed after a stop or a lost executor therefore neither
 loses nor doubles rows, and the stream's progress lives in its checkpoint
 under ``spark.checkpoint.dir``.

@@ -20,7 +20,7 @@ from callstats.functions.clock import DEFAULT_FIRST_DAY
 from callstats.operators import daily as D
 from callstats.sources import store
 from callstats.sources.tables import SCHEMAS
-from callstats.streaming.facts import DayFacts
+from callstats.streaming.facts import DayFacts, trigger_limit
 
 FACT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
@@ -159,7 +159,7 @@ def stream_tag(checkpoint: str) -> str:
 
 def start_daily_stream(spark: SparkSession, feeds: dict[str, str], participants: DataFrame,
                        party: DataFrame, root: str, checkpoint: str, *,
-                       files_per_trigger: int = 1, available_now: bool = True,
+                       files_per_trigger: int | None = None, available_now: bool = True,
                        processing_time: str | None = None):
     """Start the stream keeping the daily figures from three fact feeds.
 
@@ -168,7 +168,7 @@ def start_daily_stream(spark: SparkSession, feeds: dict[str, str], participants:
     one stream of counted rows so one micro-batch step merges them all.
     """
     def source(name):
-        return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+        return (spark.readStream.schema(SCHEMAS[name]).options(**trigger_limit(files_per_trigger))
                 .parquet(feeds[name]))
     rows = counted_rows(source("queue_calls"), source("agent_attempts"), source("call_segments"),
                         participants, party)

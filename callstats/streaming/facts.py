@@ -21,6 +21,11 @@ from callstats.sources import store
 ID_BLOCK = 1_000_000
 
 
+def trigger_limit(files: int | None) -> dict[str, int]:
+    """Reader option for at most ``files`` new files per trigger; None takes all that have arrived."""
+    return {} if files is None else {"maxFilesPerTrigger": files}
+
+
 class DayFacts:
     """Rows with a ``day`` column under ``root``, unique on ``keys`` (the last key is the id)."""
 
@@ -66,7 +71,7 @@ class DayFacts:
 
     def append(self, fresh: DataFrame) -> None:
         """Store rows returned by ``fresh``."""
-        fresh.write.mode("append").partitionBy("day", "_block").parquet(self.root)
+        fresh.hint("rebalance", "day", "_block").write.mode("append").partitionBy("day", "_block").parquet(self.root)
 
     def append_new(self, rows: DataFrame) -> list:
         """Append the rows whose key is not stored yet; return the days they fall on."""

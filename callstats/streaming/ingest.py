@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from callstats.functions.clock import LOCAL_OFFSET_HOURS, local_day
 from callstats.sources.tables import SCHEMAS, check_schema
-from callstats.streaming.facts import DayFacts
+from callstats.streaming.facts import DayFacts, trigger_limit
 
 # How each raw table is dated in its stored form.
 DAY_OF = {
@@ -50,10 +50,10 @@ def ingest_batch(spark: SparkSession, name: str, batch: DataFrame, table_root: s
 
 
 def start_ingest_stream(spark: SparkSession, name: str, feed: str, table_root: str, checkpoint: str, *,
-                        files_per_trigger: int = 1, available_now: bool = True,
+                        files_per_trigger: int | None = None, available_now: bool = True,
                         processing_time: str | None = None):
     """Start the continuous load of ``name`` files arriving in ``feed``."""
-    source = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    source = (spark.readStream.schema(SCHEMAS[name]).options(**trigger_limit(files_per_trigger))
               .parquet(feed).select("*", "_metadata"))
     writer = (source.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: ingest_batch(spark, name, df, table_root)))

@@ -25,11 +25,11 @@ from callstats.operators.balances import candidates
 from callstats.sources.partitioned import PartitionedStore
 from callstats.sources.tables import SCHEMAS
 from callstats.streaming.daily import stream_tag
-from callstats.streaming.facts import DayFacts
+from callstats.streaming.facts import DayFacts, trigger_limit
 
 
-def _source(spark: SparkSession, name: str, feed: str, files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+def _source(spark: SparkSession, name: str, feed: str, files_per_trigger: int | None) -> DataFrame:
+    return (spark.readStream.schema(SCHEMAS[name]).options(**trigger_limit(files_per_trigger))
             .parquet(feed))
 
 
@@ -63,7 +63,7 @@ def append_lost_calls(spark: SparkSession, attempts: DataFrame, root: str, since
 
 
 def start_lost_calls_stream(spark: SparkSession, feed: str, root: str, checkpoint: str, *,
-                            since=DEFAULT_SINCE, files_per_trigger: int = 1,
+                            since=DEFAULT_SINCE, files_per_trigger: int | None = None,
                             available_now: bool = True, processing_time: str | None = None):
     """Stream agent attempts from ``feed`` into the lost-calls table under ``root``."""
     src = _source(spark, "agent_attempts", feed, files_per_trigger)
@@ -96,7 +96,7 @@ def append_todays_regs(spark: SparkSession, accounts: DataFrame, root: str, as_o
 
 
 def start_todays_regs_stream(spark: SparkSession, feed: str, root: str, checkpoint: str, *, as_of,
-                             excluded_id=U.DEFAULT_EXCLUDED_ID, files_per_trigger: int = 1,
+                             excluded_id=U.DEFAULT_EXCLUDED_ID, files_per_trigger: int | None = None,
                              available_now: bool = True, processing_time: str | None = "5 minutes"):
     """Keep the day's unfinished registrations; refreshed every five minutes by default."""
     src = _source(spark, "accounts", feed, files_per_trigger)
@@ -149,7 +149,7 @@ def merge_latest_balances(spark: SparkSession, transactions: DataFrame, root: st
 
 
 def start_latest_balance_stream(spark: SparkSession, feed: str, root: str, checkpoint: str, *,
-                                files_per_trigger: int = 1, available_now: bool = True,
+                                files_per_trigger: int | None = None, available_now: bool = True,
                                 processing_time: str | None = None):
     src = _source(spark, "user_transactions", feed, files_per_trigger)
     return _start(src, lambda df, _: merge_latest_balances(spark, df, root), checkpoint,
@@ -243,7 +243,7 @@ class OperatorCounts:
 
 def start_operator_stream(spark: SparkSession, feeds: dict[str, str], participants: DataFrame,
                           party: DataFrame, root: str, checkpoint: str, *, since=DEFAULT_SINCE,
-                          files_per_trigger: int = 1, available_now: bool = True,
+                          files_per_trigger: int | None = None, available_now: bool = True,
                           processing_time: str | None = None):
     """Keep the operator table from three fact feeds unioned into one stream."""
     rows = operator_rows(_source(spark, "queue_calls", feeds["queue_calls"], files_per_trigger),

@@ -52,6 +52,13 @@ def test_daily_windows_are_open_and_copies_count_once(spark):
     day = rows[dt.date(2026, 1, 10)]
     assert (day.in_calls, day.out_calls, day.missed_calls) == (2, 1, 1)
     assert (day.talk_s, day.ivr_s, day.ringing_s) == (60, 1, 2)
+    before = rows[dt.date(2026, 1, 9)]
+    assert (before.in_calls, before.out_calls, before.missed_calls) == (0, 0, 0)
+    for day, row in rows.items():
+        window = dt.datetime.combine(day, dt.time()), dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        assert C.incoming_kpi_window(q, *window).first()[0] == row.in_calls
+        assert C.outgoing_kpi_window(segs, parts, party, *window).first()[0] == row.out_calls
+        assert C.missed_kpi_window(a, *window).first()[0] == row.missed_calls
     empty = rows[dt.date(2026, 1, 11)]
     assert (empty.in_calls, empty.talk_s, empty.out_calls, empty.missed_calls) == (0, None, 0, 0)
 
@@ -111,6 +118,7 @@ def test_empty_list_has_no_page_rows(spark):
 
 
 @pytest.mark.parametrize("text,number", [
+    ("1.2.3.4\n", None),
     ("1.2.3.4", 16909060), ("01.2.3.4", 16909060), ("255.255.255.255", 4294967295),
     ("300.12.1.9", None), ("10.0.7", None), ("1.2.3.4.5", None), ("1.2.3.", None), ("", None),
     ("unknown", None), ("1.2.3.4 ", None), ("1234.1.1.1", None), ("١.2.3.4", None)])
@@ -332,3 +340,51 @@ def test_replayed_batch_after_a_crash_counts_once(spark):
     want = D.daily_call_report(spark, q, a, segs, parts, party, first_day="2026-01-10",
                                as_of="2026-01-11").collect()
     assert got == want and figures.facts.read().count() == 9
+
+
+def test_chart_lists_of_tied_numbers_line_up(spark):
+    from callstats.plans.customers import chart_lists
+    ops = spark.createDataFrame([("1017", 5, 20, 1), ("01017", 10, 7, 2)],
+                                "operator string, in_calls long, out_calls long, missed_calls long")
+    row = chart_lists(ops).first()
+    assert (row.in_list, row.out_list, row.missed_list) == ("10, 5", "7, 20", "2, 1")
+
+
+def test_forecast_divides_by_the_weeks_that_have_calls(spark):
+    from callstats.operators.forecast import incoming_volume_forecast
+    # Two Mondays with ten calls each at 10:00 local time, made up for the test.
+    q = frame(spark, "queue_calls", [queue_call(20 * d + i, ts(d, 13, i)) for d in (5, 12) for i in range(10)])
+    rows = incoming_volume_forecast(spark, q, last_day="2026-01-18").collect()
+    assert {r.expected_calls for r in rows if r.weekday == 1 and r.hour == 10} == {10.0}
+
+
+def test_service_level_counts_ringing(spark):
+    from callstats.operators.callers import service_level_by_day
+    q = frame(spark, "queue_calls", [queue_call(1, ts(5, 9), waiting=15_000, polling=4_000),
+                                     queue_call(2, ts(5, 9), waiting=15_000, polling=9_000)])
+    assert service_level_by_day(q).first().in_time == 1
+
+
+def test_tables_of_two_databases():
+    from callstats.sources.jdbc import JdbcTable, jdbc_options
+    calls = jdbc_options("jdbc:postgresql://calls/db", JdbcTable("callhistory"), {"user": "a"})
+    users = jdbc_options("jdbc:postgresql://calls/db", JdbcTable("users", url="jdbc:mysql://site/db", properties={"user": "b"}),
+                         {"user": "a"})
+    assert (calls["url"], calls["user"]) == ("jdbc:postgresql://calls/db", "a")
+    assert (users["url"], users["user"]) == ("jdbc:mysql://site/db", "b")
+
+
+def test_balances_need_no_sort(spark):
+    from callstats.operators.balances import balance_as_of
+    tx = frame(spark, "user_transactions", [])
+    assert "SortAggregate" not in balance_as_of(tx, hi="2026-01-31")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_trigger_takes_all_files(spark, tmp_path):
+    from callstats.streaming.ingest import start_ingest_stream
+    for i in range(5):
+        frame(spark, "queue_calls", [queue_call(i, ts(5, 9))]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    query = start_ingest_stream(spark, "queue_calls", f"{tmp_path}/feed", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination(60)
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert spark.read.parquet(f"{tmp_path}/table").select("id").distinct().count() == 5
