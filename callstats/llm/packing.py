@@ -23,7 +23,7 @@ from callstats.llm.common import saved
 
 DIMS, BITS, BUCKETS = 4, 12, 256
 #: Words whose ids a worker keeps before it starts anew.
-KNOWN_WORDS = 450_000
+KNOWN_WORDS = 1_200_000
 #: Marks that a tokenizer of words cuts off a word's end.
 MARKS = ".,;:!?*#$%&"
 
