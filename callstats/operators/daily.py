@@ -160,3 +160,20 @@ def series_json(series: DataFrame) -> DataFrame:
     pairs = F.array_sort(F.collect_list(F.struct("epoch_ms", "n")))
     return series.groupBy("series").agg(
         F.to_json(F.transform(pairs, lambda p: F.array(p["epoch_ms"], p["n"]))).alias("json"))
+
+
+#: Columns of the daily report that an audit compares.
+FIGURES = ("in_calls", "talk_s", "ivr_s", "ringing_s", "out_calls", "missed_calls")
+
+
+def report_differences(stored: DataFrame, actual: DataFrame) -> DataFrame:
+    """(day, figure, stored, actual) where a stored daily report differs from a fresh one.
+
+    Only days of the stored report are checked; null equals null. Both reports
+    have one row per day, so the join is between day-sized tables.
+    """
+    def figures(report: DataFrame, value: str) -> DataFrame:
+        return report.unpivot("day", [F.col(c).cast("bigint").alias(c) for c in FIGURES], "figure", value)
+    return (figures(stored, "stored").join(figures(actual, "actual"), ["day", "figure"], "left")
+            .filter(~F.col("stored").eqNullSafe(F.col("actual")))
+            .orderBy("day", "figure"))

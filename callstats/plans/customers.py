@@ -12,6 +12,7 @@ from callstats.functions.text import blank_to_null, ipv4_number
 from callstats.operators import balances as B
 from callstats.operators import funnel as U
 from callstats.operators import geo as G
+from callstats.operators import members
 from callstats.operators.calls import calls_by_operator as operator_table
 from callstats.operators.present import joined_list
 from callstats.plans.defaults import last_complete_month_end, month_ends_until
@@ -224,3 +225,23 @@ def unfinished_regs_by_country(spark: SparkSession, tables_dir: str,
     """Unfinished registrations per country of the registration address."""
     t = Tables.of(spark, tables_dir)
     return G.unfinished_regs_by_country(t.accounts, t.geo_ranges, U.unfinished(excluded_id))
+
+
+@report_entry
+def registration_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts of each registration month that still move money, month by month."""
+    t = Tables.of(spark, tables_dir)
+    return members.registration_cohorts(t.accounts, t.user_transactions)
+
+
+@report_entry
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts joined by shared e-mail addresses or phone numbers."""
+    return members.linked_accounts(Tables.of(spark, tables_dir).accounts)
+
+
+@report_entry
+def registration_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfinished registrations with the calls their owners made since."""
+    t = Tables.of(spark, tables_dir)
+    return members.registration_contact_list(t.accounts, t.all_incoming())

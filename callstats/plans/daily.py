@@ -131,3 +131,12 @@ def dropped_call_detail(spark: SparkSession, tables_dir: str, call_id: str | Non
     t = Tables.of(spark, tables_dir)
     call_id = busiest_call_id(t.agent_attempts) if call_id is None else call_id
     return R.dropped_call_detail(t.agent_attempts, t.queue_calls, call_id)
+
+
+@report_entry
+def daily_report_audit(spark: SparkSession, tables_dir: str, stored: DataFrame) -> DataFrame:
+    """Figures of the daily report ``stored`` that no longer agree with the call tables."""
+    first, last = stored.agg(F.min("day"), F.date_add(F.max("day"), 1)).first()
+    if first is None:
+        return D.report_differences(stored, stored)
+    return D.report_differences(stored, daily_call_report(spark, tables_dir, as_of=last, first_day=first))

@@ -40,9 +40,9 @@ CSV_OPTIONS = {"header": "false", "dateFormat": "yyyy-MM-dd",
 
 
 def snapshot_store(spark: SparkSession, out_root: str) -> PartitionedStore:
-    """One CSV per snapshot date: user, balance, last date (and the date itself)."""
+    """One CSV per snapshot date: user, balance, last date."""
     return PartitionedStore(spark, f"{out_root}/snapshots", "snapshot_date", SNAPSHOT_SCHEMA, "csv",
-                            **CSV_OPTIONS)
+                            single_files=True, **CSV_OPTIONS)
 
 
 def summary_store(spark: SparkSession, out_root: str) -> PartitionedStore:

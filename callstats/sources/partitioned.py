@@ -8,7 +8,7 @@ from every partition value to the folder holding its current rows. A reader
 takes the newest committed map. So a replace is atomic per run, readers
 never see a half-written run, untouched partitions keep their rows,
 rerunning a run gives the same table, and nothing is ever deleted. The
-partition column is also kept inside the data files, so reading a chosen
+partition column is also kept inside the data files (unless they are single files), so reading a chosen
 set of partition folders needs no directory-based partition discovery.
 """
 
@@ -35,13 +35,15 @@ class PartitionedStore:
     Each commit marker holds the complete map from partition value to the
     folder with its current rows, so a reader opens only the newest marker
     however many runs came before. One writer at a time is assumed (one job
-    or one stream per store).
+    or one stream per store). With ``single_files`` each partition is one
+    file without the partition column, for readers that take the file as it
+    is; its value is then read from the folder name.
     """
 
     def __init__(self, spark: SparkSession, root: str, column: str, schema: StructType,
-                 fmt: str = "parquet", **options):
+                 fmt: str = "parquet", *, single_files: bool = False, **options):
         self.spark, self.root, self.column, self.schema = spark, root.rstrip("/"), column, schema
-        self.fmt, self.options = fmt, options
+        self.fmt, self.options, self.single_files = fmt, options, single_files
 
     def _newest_marker(self) -> dict | None:
         for name in sorted(store.list_names(self.spark, self.root), reverse=True):
@@ -74,8 +76,13 @@ class PartitionedStore:
             paths = {k: v for k, v in paths.items() if k in wanted}
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.format(self.fmt).options(**self.options).schema(self.schema)
-                .load(sorted(paths.values())))
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if not self.single_files:
+            return reader.schema(self.schema).load(sorted(paths.values()))
+        stored = StructType([f for f in self.schema.fields if f.name != self.column])
+        value = F.regexp_extract("_metadata.file_path", "_part=([^/]+)/", 1).cast(self.schema[self.column].dataType)
+        return (reader.schema(stored).load(sorted(paths.values())).withColumn(self.column, value)
+                .select(*self.schema.fieldNames()))
 
     def replace(self, df: DataFrame, values, tag: str | None = None) -> str:
         """Replace partitions ``values`` (dates or integers) with the rows of ``df``.
@@ -87,9 +94,13 @@ class PartitionedStore:
         current = self.current_paths()
         path = store.new_version(self.root, tag)
         rows = df.select(*self.schema.fieldNames())
-        # Rows of a partition meet in few tasks, so it gets few files; a large one is still split.
-        (rows.withColumn("_part", F.col(self.column).cast("string")).hint("rebalance", "_part")
-         .write.mode("errorifexists").format(self.fmt).options(**self.options)
+        rows = rows.withColumn("_part", F.col(self.column).cast("string"))
+        if self.single_files:
+            rows = rows.drop(self.column).repartition("_part")
+        else:
+            # Rows of a partition meet in few tasks, so it gets few files; a large one is still split.
+            rows = rows.hint("rebalance", "_part")
+        (rows.write.mode("errorifexists").format(self.fmt).options(**self.options)
          .partitionBy("_part").save(path))
         written = {name.split("=", 1)[1] for name in store.list_names(self.spark, path)
                    if name.startswith("_part=")}

@@ -27,6 +27,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("time_end", _TS), ("ts_waiting_ms", _L), ("ts_polling_ms", _L),
         ("ts_servicing_ms", _L), ("count_polls", _I), ("from_userpart", _S),
         ("from_displayname", _S), ("to_dn", _S)),
+    # the same for calls to the hotline
+    "hotline_calls": _schema(
+        ("id", _L), ("call_history_id", _S), ("q_num", _S), ("time_start", _TS),
+        ("time_end", _TS), ("ts_waiting_ms", _L), ("ts_polling_ms", _L),
+        ("ts_servicing_ms", _L), ("count_polls", _I), ("from_userpart", _S),
+        ("from_displayname", _S), ("to_dn", _S)),
     # one row per poll of an agent that did not take the call
     "agent_attempts": _schema(
         ("id", _L), ("q_num", _S), ("ag_num", _S), ("time_start", _TS), ("time_end", _TS),
@@ -117,6 +123,15 @@ class Tables:
     def queue_calls(self) -> DataFrame:
         return self.read("queue_calls")
 
+    @cached_property
+    def hotline_calls(self) -> DataFrame:
+        return self.read("hotline_calls")
+
+    def all_incoming(self) -> DataFrame:
+        """Queue and hotline calls together."""
+        columns = SCHEMAS["queue_calls"].fieldNames()
+        return self.queue_calls.select(*columns).union(self.hotline_calls.select(*columns))
+
     @cached_property
     def agent_attempts(self) -> DataFrame:
         return self.read("agent_attempts")

@@ -9,7 +9,7 @@ import pytest
 
 from callstats.session import build_session
 
-TABLES = ["queue_calls", "agent_attempts", "call_segments", "call_participants", "party_info",
+TABLES = ["queue_calls", "hotline_calls", "agent_attempts", "call_segments", "call_participants", "party_info",
           "accounts", "user_transactions", "first_deposits", "payment_providers",
           "deposit_channels", "geo_ranges"]
 

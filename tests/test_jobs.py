@@ -108,3 +108,14 @@ def test_site_pages_and_export(spark, mid_dir):
     path = site.run_first_deposit_export(spark, mid_dir, out)
     back = spark.read.option("header", "true").csv(path)
     assert back.columns[0] == "ID" and back.count() > 0
+
+
+def test_each_month_end_is_one_file_of_three_columns(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="callstats-files-")
+    M.run_month_end_job(spark, small_dir, out)
+    folders = glob.glob(os.path.join(out, "snapshots", "v*", "_part=*"))
+    assert len(folders) > 1
+    for folder in folders:
+        files = glob.glob(os.path.join(folder, "part-*"))
+        assert len(files) == 1
+        assert {len(line.split(",")) for line in open(files[0])} == {3}
