@@ -1,13 +1,11 @@
-"""Helpers shared by the text operators: scratch tables, word rules, row removal."""
+"""Helpers shared by the text operators: word rules and row removal."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callstats.session import checkpoint_root
+from callstats.sources.scratch import saved
 
 #: Runs of the six ASCII white-space characters, for Java's and Python's patterns alike.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -15,17 +13,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor costs only its own
-    tasks, and the planner knows the table's real size when it picks a join.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/callstats-text/{uuid.uuid4().hex}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_of(df: DataFrame) -> Column:
     """The text column, null read as empty."""
     return F.coalesce(df["text"], F.lit(""))

@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callstats.llm.common import saved, text_key
-from callstats.llm.components import connected_components
+from callstats.llm.common import text_key
+from callstats.operators.components import connected_components
+from callstats.sources.scratch import saved
 
 #: Generator polynomial of the binary Golay code, x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
 GENERATOR = 0b101011100011
