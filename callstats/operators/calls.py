@@ -168,6 +168,7 @@ def outgoing_external(segments: DataFrame, participants: DataFrame, party: DataF
                       since=None, *, excluded=EXCLUDED_OUT_OPERATORS,
                       external_only: bool = True) -> DataFrame:
     """Plain first legs from an extension, started after ``since`` (``+3 h`` clock)."""
+    segments = prune_days(segments, after=stored_bound(since, OUT_SHIFT))
     legs = external_first_legs(segments, participants, party, external_only=external_only)
     if since is not None:
         legs = legs.filter(later_than("start_time", since, OUT_SHIFT))
@@ -413,6 +414,7 @@ def incoming_kpi_window(queue_calls: DataFrame, lo, hi) -> DataFrame:
 
 def outgoing_kpi_window(segments, participants, party, lo, hi) -> DataFrame:
     """One row: plain first legs to external lines inside ``(lo, hi)`` on the ``+3 h`` clock."""
+    segments = prune_days(segments, after=stored_bound(lo, OUT_SHIFT))
     legs = outgoing_external(segments, participants, party, excluded=None)
     legs = legs.filter(later_than("start_time", lo, OUT_SHIFT)
                        & earlier_than("end_time", hi, OUT_SHIFT))
@@ -429,6 +431,7 @@ def missed_kpi_window(agent_attempts: DataFrame, lo, hi) -> DataFrame:
 
 def outgoing_calls_window(segments, participants, party, lo, hi) -> DataFrame:
     """Plain legs from an extension inside ``(lo, hi)`` on the ``+3 h`` clock, any sequence."""
+    segments = prune_days(segments, after=stored_bound(lo, OUT_SHIFT))
     legs = external_first_legs(segments, participants, party, first_leg_only=False,
                                external_only=False)
     shift = F.lit(dt.timedelta(hours=OUT_SHIFT))
@@ -443,6 +446,7 @@ def outgoing_calls_window(segments, participants, party, lo, hi) -> DataFrame:
 def outgoing_calls_count_window(segments, participants, party, lo, hi, *,
                                 hours: int = -LOCAL_OFFSET_HOURS) -> DataFrame:
     """One row: plain legs from an extension inside ``(lo, hi)`` on a ``-3 h`` clock."""
+    segments = prune_days(segments, after=stored_bound(lo, hours))
     legs = external_first_legs(segments, participants, party, first_leg_only=False,
                                external_only=False)
     return (legs.filter(later_than("start_time", lo, hours) & earlier_than("end_time", hi, hours))

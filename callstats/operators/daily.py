@@ -88,6 +88,8 @@ def daily_incoming(queue_calls: DataFrame, first_day, as_of) -> DataFrame:
 
 def daily_outgoing(segments, participants, party, first_day, as_of) -> DataFrame:
     """Per local day: plain first legs to external lines inside the day's window."""
+    lo = dt.datetime.combine(to_date(first_day), dt.time())
+    segments = prune_days(segments, after=stored_bound(lo, LOCAL_OFFSET_HOURS))
     segs = _within(segments, first_day, as_of, "start_time", "end_time", LOCAL_OFFSET_HOURS)
     return (outgoing_day_rows(segs, participants, party)
             .groupBy("day").agg(F.count(F.lit(1)).alias("out_calls")))

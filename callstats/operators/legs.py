@@ -10,9 +10,6 @@ side before the join.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from contextvars import ContextVar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +23,6 @@ LEG_COLUMNS = ("leg_id", "call_id", "seq_order", "action_id", "start_time", "end
                "src_dn", "src_dn_type", "src_display_name",
                "dst_dn", "dst_dn_type", "dst_caller_number", "act_dn")
 
-# Set while a report is built over legs already resolved by the load job.
-_RESOLVED: ContextVar[DataFrame | None] = ContextVar("callstats_resolved_legs", default=None)
-
-
-@contextmanager
-def resolved_legs(legs: DataFrame | None):
-    """Build reports from stored resolved legs instead of joining the leg tables again."""
-    token = _RESOLVED.set(legs)
-    try:
-        yield
-    finally:
-        _RESOLVED.reset(token)
-
 
 def participant_parties(participants: DataFrame, party: DataFrame, role: str,
                         columns: dict[str, str]) -> DataFrame:
@@ -57,12 +41,11 @@ def outgoing_legs(segments: DataFrame, participants: DataFrame, party: DataFrame
     up the same way through ``action_party_id`` with a left join, so a null or
     broken acting link keeps the leg with a null ``act_dn``. Reports that do
     not show the acting party leave it out (``with_action_party=False``):
-    ids are unique, so it cannot change their rows. Inside
-    ``resolved_legs(stored)`` the stored resolved legs are returned instead.
+    ids are unique, so it cannot change their rows. ``segments`` may also be
+    legs that the load job has resolved; those need no join.
     """
-    stored = _RESOLVED.get()
-    if stored is not None:
-        return stored.select(*LEG_COLUMNS)
+    if "src_dn" in segments.columns:
+        return segments.select(*LEG_COLUMNS)
     src = participant_parties(participants, party, "src",
                               {"dn": "dn", "dn_type": "dn_type", "display_name": "display_name"})
     dst = participant_parties(participants, party, "dst",

@@ -11,19 +11,16 @@ from __future__ import annotations
 import functools
 
 from callstats.operators.calls import ids_already_unique
-from callstats.operators.legs import resolved_legs
 
 
 def report_entry(fn):
     """Build an entry point's report under its tables' rules.
 
     ``tables_dir`` may be a folder or a ``Tables``; over loaded tables
-    (``LoadedTables``) the report skips its copy-removal step, and leg
-    reports read the stored resolved legs instead of joining the leg tables.
+    (``LoadedTables``) the report skips its copy-removal step.
     """
     @functools.wraps(fn)
     def wrapper(spark, tables_dir, *args, **kwargs):
-        legs = tables_dir.resolved_legs() if hasattr(tables_dir, "resolved_legs") else None
-        with ids_already_unique(bool(getattr(tables_dir, "unique_ids", False))), resolved_legs(legs):
+        with ids_already_unique(bool(getattr(tables_dir, "unique_ids", False))):
             return fn(spark, tables_dir, *args, **kwargs)
     return wrapper

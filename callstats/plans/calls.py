@@ -15,7 +15,7 @@ from callstats.sources.tables import Tables
 
 
 def _facts(t: Tables):
-    return (t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants, t.party_info)
+    return (t.queue_calls, t.agent_attempts, t.legs, t.call_participants, t.party_info)
 
 
 @report_entry
@@ -77,14 +77,14 @@ def in_calls_by_operator(spark: SparkSession, tables_dir: str, since=DEFAULT_SIN
 def out_calls_by_operator(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Outgoing first legs per source extension."""
     t = Tables.of(spark, tables_dir)
-    return C.out_calls_by_operator(t.call_segments, t.call_participants, t.party_info, since)
+    return C.out_calls_by_operator(t.legs, t.call_participants, t.party_info, since)
 
 
 @report_entry
 def out_calls_by_day(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Outgoing first legs per day, newest first."""
     t = Tables.of(spark, tables_dir)
-    return C.out_calls_by_day(t.call_segments, t.call_participants, t.party_info, since)
+    return C.out_calls_by_day(t.legs, t.call_participants, t.party_info, since)
 
 
 @report_entry
@@ -132,7 +132,7 @@ def outgoing_kpi_window(spark: SparkSession, tables_dir: str, lo=None, hi=None)
     """Outgoing count for a window (default: the last seven local days)."""
     t = Tables.of(spark, tables_dir)
     lo, hi = _window(t, lo, hi)
-    return C.outgoing_kpi_window(t.call_segments, t.call_participants, t.party_info, lo, hi)
+    return C.outgoing_kpi_window(t.legs, t.call_participants, t.party_info, lo, hi)
 
 
 @report_entry
@@ -148,7 +148,7 @@ def outgoing_calls_window(spark: SparkSession, tables_dir: str, lo=None, hi=None
     """Outgoing legs listed for a window (default: the last seven local days)."""
     t = Tables.of(spark, tables_dir)
     lo, hi = _window(t, lo, hi)
-    return C.outgoing_calls_window(t.call_segments, t.call_participants, t.party_info, lo, hi)
+    return C.outgoing_calls_window(t.legs, t.call_participants, t.party_info, lo, hi)
 
 
 @report_entry
@@ -156,14 +156,14 @@ def outgoing_calls_count_window(spark: SparkSession, tables_dir: str, lo=None, h
     """Outgoing legs counted on the ``-3 h`` clock (default: the last seven local days)."""
     t = Tables.of(spark, tables_dir)
     lo, hi = _window(t, lo, hi)
-    return C.outgoing_calls_count_window(t.call_segments, t.call_participants, t.party_info, lo, hi)
+    return C.outgoing_calls_count_window(t.legs, t.call_participants, t.party_info, lo, hi)
 
 
 @report_entry
 def outgoing_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete leg with its parties."""
     t = Tables.of(spark, tables_dir)
-    return L.outgoing_legs(t.call_segments, t.call_participants, t.party_info)
+    return L.outgoing_legs(t.legs, t.call_participants, t.party_info)
 
 
 @report_entry
@@ -207,7 +207,7 @@ def call_transfer_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missed_callers_without_callback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unanswered calls marked with whether the number was called back within 24 hours."""
     t = Tables.of(spark, tables_dir)
-    return K.missed_callers_without_callback(t.queue_calls, t.call_segments, t.call_participants,
+    return K.missed_callers_without_callback(t.queue_calls, t.legs, t.call_participants,
                                              t.party_info)
 
 

@@ -101,7 +101,7 @@ def deposits_by_provider_month(spark: SparkSession, tables_dir: str) -> DataFram
 def operator_chart_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
     """Four comma-joined lists of the operator table, ordered by operator number."""
     t = Tables.of(spark, tables_dir)
-    ops = operator_table(t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants,
+    ops = operator_table(t.queue_calls, t.agent_attempts, t.legs, t.call_participants,
                          t.party_info, since)
     return chart_lists(ops)
 
@@ -124,7 +124,7 @@ def charts_page_lists(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE,
     union, so the row is built without joining one-row tables.
     """
     t = Tables.of(spark, tables_dir)
-    ops = operator_table(t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants,
+    ops = operator_table(t.queue_calls, t.agent_attempts, t.legs, t.call_participants,
                          t.party_info, since)
     regs = U.incomplete_regs_by_day(t.accounts, excluded_id)
     both = (ops.select("operator", F.col("operator").cast("int").alias("op"), "in_calls", "out_calls",

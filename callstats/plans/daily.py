@@ -27,7 +27,7 @@ def daily_call_report(spark: SparkSession, tables_dir: str, as_of=None,
                       first_day=DEFAULT_FIRST_DAY) -> DataFrame:
     """Rows of the nightly report (``as_of`` defaults to the day after the last call day)."""
     t = Tables.of(spark, tables_dir)
-    return D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.call_segments,
+    return D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.legs,
                                t.call_participants, t.party_info, as_of=_as_of(t, as_of),
                                first_day=first_day)
 
@@ -51,7 +51,7 @@ def run_nightly_job(spark: SparkSession, tables_dir: str, out_root: str, as_of=N
     agree. Rerunning publishes an identical new version.
     """
     t = Tables.of(spark, tables_dir, strict=True)
-    report = D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.call_segments,
+    report = D.daily_call_report(spark, t.queue_calls, t.agent_attempts, t.legs,
                                  t.call_participants, t.party_info, as_of=_as_of(t, as_of),
                                  first_day=first_day)
     written = Observation("nightly_report")

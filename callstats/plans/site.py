@@ -24,7 +24,7 @@ from callstats.sources.tables import Tables
 def home_page(spark: SparkSession, tables_dir, since=DEFAULT_SINCE) -> dict[str, DataFrame]:
     """The operator table and the named weekday table."""
     t = Tables.of(spark, tables_dir)
-    facts = (t.queue_calls, t.agent_attempts, t.call_segments, t.call_participants, t.party_info)
+    facts = (t.queue_calls, t.agent_attempts, t.legs, t.call_participants, t.party_info)
     return {"operators": C.calls_by_operator(*facts, since),
             "weekdays": C.calls_by_weekday_named(*facts, since)}
 
@@ -34,7 +34,7 @@ def charts_page(spark: SparkSession, tables_dir, since=DEFAULT_SINCE,
                 excluded_id=U.DEFAULT_EXCLUDED_ID) -> dict[str, DataFrame]:
     """Chart lists of the operator table and of unfinished registrations per day."""
     t = Tables.of(spark, tables_dir)
-    ops = C.calls_by_operator(t.queue_calls, t.agent_attempts, t.call_segments,
+    ops = C.calls_by_operator(t.queue_calls, t.agent_attempts, t.legs,
                               t.call_participants, t.party_info, since)
     return {"operator_lists": chart_lists(ops),
             "registration_lists": U.incomplete_regs_series(t.accounts, excluded_id)}

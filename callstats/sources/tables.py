@@ -104,10 +104,6 @@ class Tables:
     # Whether queue calls and agent attempts already hold each id once.
     unique_ids = False
 
-    def resolved_legs(self) -> DataFrame | None:
-        """Stored resolved legs, when this source has them (see ``LoadedTables``)."""
-        return None
-
     def __init__(self, spark: SparkSession, base: str, *, strict: bool = False):
         self.spark, self.base, self.strict = spark, base, strict
 
@@ -140,6 +136,11 @@ class Tables:
     def call_segments(self) -> DataFrame:
         return self.read("call_segments")
 
+    @cached_property
+    def legs(self) -> DataFrame:
+        """What leg reports start from: the leg log, or resolved legs where they are stored."""
+        return self.call_segments
+
     @cached_property
     def call_participants(self) -> DataFrame:
         return self.read("call_participants")
@@ -190,11 +191,12 @@ class LoadedTables(Tables):
         super().__init__(spark, raw_dir, strict=strict)
         self.loaded_root = loaded_root.rstrip("/")
 
-    def resolved_legs(self) -> DataFrame | None:
-        """The resolved legs stored by the leg load job, or ``None`` when it has not run."""
+    @cached_property
+    def legs(self) -> DataFrame:
+        """The resolved legs stored by the leg load job, or the leg log when it has not run."""
         from callstats.sources import store
         path = store.latest_version(self.spark, f"{self.loaded_root}/legs")
-        return None if path is None else self.spark.read.parquet(path)
+        return self.call_segments if path is None else self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
         if name not in self.LOADED:

@@ -51,6 +51,14 @@ def test_time_filters_prune_day_partitions(spark, loaded):
     assert raw_days.calls > 0
 
 
+def test_leg_windows_prune_day_partitions(spark, loaded):
+    window = PC.outgoing_kpi_window(spark, loaded, lo="2026-03-01 00:00:00", hi="2026-03-08 00:00:00")
+    report = PD.daily_call_report(spark, loaded, as_of="2026-03-08", first_day="2026-03-01")
+    for df, scans in ((window, 1), (report, 3)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("PartitionFilters: [isnotnull(day") == scans
+
+
 def test_leg_reports_read_the_resolved_legs(spark, mid_dir, loaded):
     def joins(df):
         plan = df._jdf.queryExecution().executedPlan().toString()
