@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,9 +68,17 @@ class PartitionedStore:
         """Partition values that currently hold rows."""
         return sorted(self.current_paths())
 
-    def read(self, values=None) -> DataFrame:
-        """Current rows, optionally only of the given partition values."""
-        paths = self.current_paths()
+    def state(self) -> tuple[dict[str, str], dict]:
+        """``current_paths`` and ``notes`` of one and the same committed run."""
+        marker = self._newest_marker() or {}
+        return dict(marker.get("current", {})), marker.get("notes", {})
+
+    def read(self, values=None, *, paths: dict[str, str] | None = None) -> DataFrame:
+        """Current rows, optionally only of the given partition values.
+
+        ``paths``, from ``state``, reads the table as it was then.
+        """
+        paths = self.current_paths() if paths is None else paths
         if values is not None:
             wanted = {str(v) for v in values}
             paths = {k: v for k, v in paths.items() if k in wanted}
@@ -84,11 +92,13 @@ class PartitionedStore:
         return (reader.schema(stored).load(sorted(paths.values())).withColumn(self.column, value)
                 .select(*self.schema.fieldNames()))
 
-    def replace(self, df: DataFrame, values, tag: str | None = None) -> str:
+    def replace(self, df: DataFrame, values, tag: str | None = None, *, file_key: Column | None = None,
+                notes: dict | None = None) -> str:
         """Replace partitions ``values`` (dates or integers) with the rows of ``df``.
 
         Rows of ``df`` must belong to those partitions; a listed value without
-        rows in ``df`` is emptied.
+        rows in ``df`` is emptied. Rows of a partition that are equal in
+        ``file_key`` share one file. ``notes`` are committed with the rows.
         """
         values = sorted({str(v) for v in values})
         current = self.current_paths()
@@ -97,6 +107,8 @@ class PartitionedStore:
         rows = rows.withColumn("_part", F.col(self.column).cast("string"))
         if self.single_files:
             rows = rows.drop(self.column).repartition("_part")
+        elif file_key is not None:
+            rows = rows.repartition("_part", file_key)
         else:
             # Rows of a partition meet in few tasks, so it gets few files; a large one is still split.
             rows = rows.hint("rebalance", "_part")
@@ -108,6 +120,6 @@ class PartitionedStore:
             current.pop(value, None)
             if value in written:
                 current[value] = f"{path}/{_part_dir(value)}"
-        marker = {"replaced": values, "current": current}
+        marker = {"replaced": values, "current": current, "notes": notes or {}}
         store.write_text_file(self.spark, f"{path}/{COMMITTED}", json.dumps(marker))
         return path

@@ -121,7 +121,7 @@ class DailyFigures:
         try:
             changed = False
             if not self.merged(batch_id):
-                delta = totals_of(fresh.drop("_block"))
+                delta = totals_of(fresh)
                 if delta.limit(1).count() > 0:
                     both = self.totals().unionByName(delta)
                     summed = both.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c)

@@ -1,24 +1,30 @@
-"""Append-only rows stored by day and id block, each key kept once.
-
-Copies of a row carry the same time and id, so they land in the same
-(day, id block) partition; checking a new batch against the stored keys of
-the partitions it touches (partition pruning) is enough to keep each key
-once, whatever the arrival order. Ids are given in arrival order, so a
-batch touches few blocks: the newest ones, plus the blocks of its late
-rows. Reads also take each key once, so an append that was cut short and
-replayed cannot show up twice.
+"""Append-only rows stored by day, each key kept once.
+
+Every append is a folder of its own, and counts once Spark has marked it
+complete. An append that was cut short is never read, and its replay writes a
+new folder. Copies of a row carry the same time and id, so a new batch is
+checked against the stored keys of its own days and id ranges only; ids are
+given in arrival order, so those are mostly the newest.
+
+``compact`` merges the appends' small files by day. One marker switches readers
+from the appends to the merged files, so they see either, never both or neither.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from callstats.sources import store
+from callstats.sources.partitioned import PartitionedStore
 
-# Ids per storage block.
+# Ids per range that a batch is checked against.
 ID_BLOCK = 1_000_000
+APPEND = "_append="
 
 
 def trigger_limit(files: int | None) -> dict[str, int]:
@@ -27,7 +33,10 @@ def trigger_limit(files: int | None) -> dict[str, int]:
 
 
 class DayFacts:
-    """Rows with a ``day`` column under ``root``, unique on ``keys`` (the last key is the id)."""
+    """Rows with a ``day`` column under ``root``, unique on ``keys`` (the last key is the id).
+
+    One load appends at a time; one compaction may run beside it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys=("day", "id"),
                  block: int = ID_BLOCK):
@@ -35,43 +44,84 @@ class DayFacts:
             raise ValueError("a day-partitioned store needs a day column")
         self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
         self.block = block
-
-    def _block_of(self) -> F.Column:
-        return F.expr(f"`{self.keys[-1]}` div {self.block}").cast("bigint")
-
-    def read(self, days=None, blocks=None) -> DataFrame:
-        """Stored rows (of ``days`` and id ``blocks`` only, when given), each key once."""
-        if not store.exists(self.spark, self.root):
+        self.merged = PartitionedStore(spark, f"{self.root}/_merged", "day", schema)
+
+    def _state(self) -> tuple[dict[str, str], list[str], list[str]]:
+        """Folders of merged days, appends merged into them, and complete appends still on their own."""
+        days, notes = self.merged.state()
+        done = notes.get("appends", [])
+        names = {n for n in store.list_names(self.spark, self.root) if n.startswith(APPEND)} - set(done)
+        return days, done, sorted(n for n in names if store.exists(self.spark, f"{self.root}/{n}/{store.SUCCESS}"))
+
+    def _parts(self, days: dict[str, str], appends: list[str]) -> list[DataFrame]:
+        """Merged and appended rows, each with the hidden file columns of a scan."""
+        parts = [self.merged.read(paths=days)] if days else []
+        if appends:
+            stored = StructType(self.schema.fields + [StructField(APPEND[:-1], StringType())])
+            parts.append(self.spark.read.schema(stored).option("basePath", self.root)
+                         .parquet(*[f"{self.root}/{n}" for n in appends]))
+        return parts
+
+    def _rows(self, days: dict[str, str], appends: list[str], only=None) -> DataFrame:
+        if only is not None:
+            wanted = {str(d) for d in only}
+            days = {d: path for d, path in days.items() if d in wanted}
+        parts = [p.select(*self.schema.fieldNames()) for p in self._parts(days, appends)]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        stored = StructType(self.schema.fields + [StructField("_block", LongType())])
-        rows = self.spark.read.schema(stored).parquet(self.root)
-        if days is not None:
-            rows = rows.filter(F.col("day").isin(*list(days)))
-        if blocks is not None:
-            rows = rows.filter(F.col("_block").isin(*list(blocks)))
-        return rows.dropDuplicates(self.keys).select(*self.schema.fieldNames())
+        rows = reduce(DataFrame.unionByName, parts)
+        return rows if only is None else rows.filter(F.col("day").isin(*list(only)))
+
+    def read(self, days=None) -> DataFrame:
+        """Stored rows (of ``days`` only, when given), each key once."""
+        merged, _, appends = self._state()
+        return self._rows(merged, appends, days)
+
+    def files(self) -> DataFrame:
+        """(day, path, bytes) of the data files that a reader opens now."""
+        merged, _, appends = self._state()
+        return self._files(merged, appends)
+
+    def _files(self, merged: dict[str, str], appends: list[str]) -> DataFrame:
+        parts = [p.select("day", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+                 for p in self._parts(merged, appends)]
+        if not parts:
+            return self.spark.createDataFrame([], "day date, path string, bytes long")
+        return reduce(DataFrame.unionByName, parts).distinct()
+
+    def _near(self, blocks: list[int]) -> Column:
+        """Ids in the given blocks, as ranges that file statistics can answer."""
+        ranges: list[list[int]] = []
+        for b in blocks:
+            if ranges and ranges[-1][1] == b:
+                ranges[-1][1] = b + 1
+            else:
+                ranges.append([b, b + 1])
+        key = F.col(self.keys[-1])
+        return reduce(Column.__or__, [(key >= a * self.block) & (key < b * self.block) for a, b in ranges])
 
     def fresh(self, rows: DataFrame) -> DataFrame:
         """The rows of a batch whose key is not stored yet, computed once and kept (persisted).
 
         Call ``append`` with the result, then ``unpersist`` it.
         """
-        rows = rows.select(*self.schema.fieldNames()).dropDuplicates(self.keys) \
-            .withColumn("_block", self._block_of()).persist()
-        touched = rows.select("day", "_block").distinct().collect()
+        rows = rows.select(*self.schema.fieldNames()).dropDuplicates(self.keys).persist()
+        block = F.floor(F.col(self.keys[-1]) / self.block).alias("block")
+        touched = rows.select("day", block).distinct().collect()
         if not touched:
             return rows
-        days = sorted({r["day"] for r in touched})
-        blocks = sorted({r["_block"] for r in touched})
-        stored = self.read(days, blocks).withColumn("_block", self._block_of()).select(*self.keys, "_block")
-        new = rows.join(stored, [*self.keys, "_block"], "left_anti").persist()
+        stored = self.read(sorted({r["day"] for r in touched})).filter(self._near(sorted({r["block"] for r in touched})))
+        new = rows.join(stored.select(*self.keys), self.keys, "left_anti").persist()
         new.count()
         rows.unpersist()
         return new
 
     def append(self, fresh: DataFrame) -> None:
-        """Store rows returned by ``fresh``."""
-        fresh.hint("rebalance", "day", "_block").write.mode("append").partitionBy("day", "_block").parquet(self.root)
+        """Store rows returned by ``fresh``, if there are any."""
+        if fresh.isEmpty():
+            return
+        path = store.new_version(self.root).rsplit("/", 1)[1]
+        fresh.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/{APPEND}{path}")
 
     def append_new(self, rows: DataFrame) -> list:
         """Append the rows whose key is not stored yet; return the days they fall on."""
@@ -83,3 +133,29 @@ class DayFacts:
             return days
         finally:
             new.unpersist()
+
+    def compact(self, target_bytes: int = 128 << 20) -> list:
+        """Merge all complete appends into files of about ``target_bytes``; return the days rewritten.
+
+        Days without new appends are left as they are, so a second call does
+        nothing. Rows that arrive meanwhile stay in their own appends. Replaced
+        files are no longer read but stay in place for readers that began
+        before; ``replaced`` names their folders.
+        """
+        merged, done, appends = self._state()
+        if not appends:
+            return []
+        new = {r["day"] for r in self._files({}, appends).select("day").distinct().collect()}
+        sizes = (self._files(merged, appends).filter(F.col("day").isin(*new)).groupBy("day")
+                 .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect())
+        pieces = {r["day"]: min(r["files"], math.ceil(r["bytes"] / target_bytes)) for r in sizes}
+        # Days of several files spread their rows over them by id.
+        large = [F.lit(x) for day, n in pieces.items() if n > 1 for x in (day, n)]
+        count = F.coalesce(F.try_element_at(F.create_map(*large), F.col("day")), F.lit(1)) if large else F.lit(1)
+        self.merged.replace(self._rows(merged, appends, sorted(new)), new, notes={"appends": done + appends},
+                            file_key=F.pmod(F.xxhash64(self.keys[-1]), count))
+        return sorted(new)
+
+    def replaced(self) -> list[str]:
+        """Folders of appends that merged files have replaced."""
+        return [f"{self.root}/{name}" for name in self._state()[1]]

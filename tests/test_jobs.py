@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from callstats.plans import daily as PD
 from callstats.plans import month_end as M
@@ -82,6 +83,34 @@ def test_ingest_stream_survives_restart_and_late_copies(spark):
     assert {r.day for r in stored.collect()} == {dt.date(2026, 1, 10)}
 
 
+def test_compaction_keeps_every_row_once_and_the_load_goes_on(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    rows = [queue_call(i, ts(10 + i % 3, 12), servicing=None if i == 4 else 1000 * i) for i in range(1, 13)]
+    load = lambda part: SI.ingest_batch(spark, "queue_calls", frame(spark, "queue_calls", part), table, check_files=False)
+    for at in range(0, 12, 3):
+        load(rows[at:at + 3])
+    before = sorted(SI.read_ingested(spark, "queue_calls", table).collect())
+    # A merge that was stopped before its marker was written changes nothing.
+    stored = SI.ingest_store(spark, "queue_calls", table)
+    stored.read().withColumn("_part", F.col("day")).write.partitionBy("_part").parquet(f"{table}/_merged/v0-stopped")
+    assert sorted(SI.read_ingested(spark, "queue_calls", table).collect()) == before
+    found = {r.day.day: r[1:] for r in SI.compact_ingested(spark, "queue_calls", table).collect()}
+    assert found == {10: (4, 30_000, 4, 1), 11: (4, 18_000, 4, 1), 12: (4, 26_000, 4, 1)}
+    assert sorted(SI.read_ingested(spark, "queue_calls", table).collect()) == before
+    assert stored.compact() == [] and len(stored.replaced()) == 4
+    # Old rows that come again add nothing; a new one is stored, and only its day is merged again.
+    load([rows[0], rows[5], queue_call(13, ts(11, 13))])
+    assert sorted(r.id for r in stored.read().collect()) == list(range(1, 14))
+    assert stored.compact() == [dt.date(2026, 1, 11)]
+    assert sorted(r.id for r in stored.read().collect()) == list(range(1, 14))
+    # Large days keep several files, never more than before.
+    load([queue_call(i, ts(20, 9)) for i in range(20, 40)])
+    load([queue_call(i, ts(20, 9)) for i in range(40, 60)])
+    stored.compact(target_bytes=10)
+    assert stored.files().filter("day = date'2026-01-20'").count() <= 2
+    assert stored.read([dt.date(2026, 1, 20)]).count() == 40
+
+
 def test_ingest_rejects_a_file_with_another_schema(spark):
     base = tempfile.mkdtemp(prefix="callstats-ingest-bad-")
     feed = f"{base}/feed"
