@@ -111,10 +111,9 @@ def balances_at_dates(user_transactions: DataFrame, month_ends, lo=DEFAULT_BALAN
     if not dates:
         raise ValueError("month_ends is empty")
     rows = candidates(user_transactions, lo, dates[-1]).withColumn("_bucket", _bucket(dates))
-    last = F.max_by(F.struct(F.col("BeforeBalance").alias("b"), F.col("DateCreated").alias("t")),
-                    F.struct("DateCreated", "id"))
     per_bucket = rows.groupBy("UserID", "_bucket").agg(
-        last.alias("_last"), F.max((F.col("BeforeBalance") != 0).cast("int")).alias("_nz"))
+        F.max_by("BeforeBalance", row_order()).alias("b"), F.max("DateCreated").alias("t"),
+        F.max((F.col("BeforeBalance") != 0).cast("int")).alias("_nz")).withColumn("_last", F.struct("b", "t"))
     w = Window.partitionBy("UserID").orderBy("_bucket")
     spans = per_bucket.select(
         "UserID", "_bucket", "_last",

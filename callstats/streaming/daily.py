@@ -1,11 +1,10 @@
 """The daily call figures kept up to date from arriving rows.
 
 Arriving queue calls, legs and attempts are dated by the day whose open
-window holds them (as in the nightly report) and stored by day; the figures
-of every touched day are then recomputed from all stored rows of that day
-and replace that day's row. Used for batch merges (late or newly arrived
-rows) and for the streaming form, so both always agree with the nightly
-report over the same rows.
+window holds them (as in the nightly report) and stored by day; the counts and
+sums of those not stored before are added to the kept totals of their days.
+Used for batch merges (late or newly arrived rows) and for the streaming form,
+so both always agree with the nightly report over the same rows.
 """
 
 from __future__ import annotations
@@ -97,7 +96,9 @@ class DailyFigures:
     def merged(self, batch_id) -> bool:
         """Whether the totals of ``batch_id`` are published."""
         suffix = f"-{batch_id}"
-        return any(v.endswith(suffix) for v in store.versions(self.spark, self._totals_root()))
+        root = self._totals_root()
+        return any(name.endswith(suffix) and store.exists(self.spark, f"{root}/{name}/{store.SUCCESS}")
+                   for name in store.list_names(self.spark, root))
 
     def totals(self) -> DataFrame:
         current = store.read_current(self.spark, self._totals_root(), schema=TOTALS_SCHEMA)
