@@ -3,7 +3,8 @@
 A candidate is a long run of characters that keys are written in. A window
 slides over it, and the Shannon entropy of the window follows from counts that
 change by one character in and one out. Each class of characters has its own
-threshold, since random hexadecimal digits carry less than random letters.
+threshold, since random hexadecimal digits carry less than random letters. Marks
+join a key to other text, so what stands between them is judged by its own class too.
 Strings on the allow-list, such as UUIDs, are not reported.
 """
 
@@ -25,9 +26,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: The parts of a candidate between marks.
+UNMARKED = re.compile(r"[A-Za-z0-9]{20,}")
 #: Classes of characters, from the narrowest, and the bits per character from which a window is random.
+#: Of random keys of 20 and 32 characters, "one case" finds 99 and 100 % (base32: 98 and 100 %), "letters" 46 and 84 %,
+#: "mixed" 81 and 98 %. Long words keep the threshold of letters high.
 CLASSES = (("digits", re.compile(r"[0-9]+"), math.inf), ("hex", re.compile(r"[0-9a-fA-F]+"), 3.2),
-           ("letters", re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), math.inf), ("mixed", re.compile(r".+", re.S), 3.9))
+           ("letters", re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), 3.7),
+           ("one case", re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.4), ("mixed", re.compile(r".+", re.S), 3.9))
 #: Long strings that are no secrets: UUIDs, dates and numbers, words joined by marks, rules of one repeated mark.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+=-]+|([A-Za-z]?[a-z]+|[A-Z]+)([/_=+-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[/_=+-]*")
 WINDOW = 20
@@ -38,7 +44,7 @@ def random_span(text: str, threshold: float, window: int = WINDOW) -> tuple[int,
 
     Entropy is log2(w) - sum(c * log2(c)) / w over the counts c of a window of w.
     """
-    weight = [0.0] + [c * math.log2(c) for c in range(1, window + 1)]
+    weight = [0.0] + [c * math.log2(c) for c in range(1, window + 2)]
     most = (math.log2(window) - threshold) * window
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, None
@@ -55,6 +61,25 @@ def random_span(text: str, threshold: float, window: int = WINDOW) -> tuple[int,
     return None if first is None else (first, last)
 
 
+def random_parts(run: str) -> list[tuple[int, int]]:
+    """Where a candidate is random, as a whole or between its marks; places that overlap are one."""
+    parts = [(m.start(), m.group()) for m in UNMARKED.finditer(run)]
+    if not ALLOWED.fullmatch(run) and (0, run) not in parts:
+        parts.append((0, run))
+    found: list[tuple[int, int]] = []
+    for at, part in parts:
+        threshold = next(bits for _, form, bits in CLASSES if form.fullmatch(part))
+        if threshold < math.inf and (span := random_span(part, threshold)):
+            found.append((at + span[0], at + span[1]))
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if merged and a < merged[-1][1]:
+            first, last = merged.pop()
+            a, b = first, max(b, last)
+        merged.append((a, b))
+    return merged
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret, in code points, by start and then kind."""
     spans = []
@@ -66,12 +91,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     known = list(spans)
     for m in CANDIDATE.finditer(text):
-        run = m.group()
-        if ALLOWED.fullmatch(run) or any(a < m.end() and m.start() < b for _, a, b in known):
+        if any(a < m.end() and m.start() < b for _, a, b in known):
             continue
-        threshold = next(bits for _, form, bits in CLASSES if form.fullmatch(run))
-        if threshold < math.inf and (found := random_span(run, threshold)):
-            spans.append(("entropy", m.start() + found[0], m.start() + found[1]))
+        spans += [("entropy", m.start() + a, m.start() + b) for a, b in random_parts(m.group())]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
