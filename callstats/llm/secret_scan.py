@@ -80,6 +80,16 @@ def random_parts(run: str) -> list[tuple[int, int]]:
     return merged
 
 
+def blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with spaces in place of ``spans``, so that only what lies beside them is searched."""
+    parts, at = [], 0
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if b > at:
+            parts += [text[at:a], " " * (b - max(a, at))]
+            at = b
+    return "".join([*parts, text[at:]])
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret, in code points, by start and then kind."""
     spans = []
@@ -89,10 +99,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
-    for m in CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for _, a, b in known):
-            continue
+    for m in CANDIDATE.finditer(blanked(text, spans)):
         spans += [("entropy", m.start() + a, m.start() + b) for a, b in random_parts(m.group())]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
