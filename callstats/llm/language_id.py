@@ -8,8 +8,10 @@ strings, so it needs fewer phrases per character.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,59 @@ from pyspark.sql import functions as F
 
 #: Characters of a text parsed in one go; the next ones start a new phrase.
 SEGMENT = 512
-#: Letters that an automaton tells apart; others end every phrase.
-ALPHABET = 63
 
 
-def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
-    """Next state for each state and code; row 0 is the start, 0 means no such string."""
+class Automaton(NamedTuple):
+    """Moves of all states, laid over each other in one array so that none share a cell.
+
+    The move of a state by a code is at ``offset[state] + code``, if the upper half
+    of that cell is the state; the lower half is the next state. ``start`` has the
+    moves of state 0, the start, by code; there 0 means no move.
+    """
+    offset: np.ndarray
+    cells: np.ndarray
+    start: np.ndarray
+
+    def step(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """Next states; 0 where no such string occurs."""
+        cell = self.cells[self.offset[state] + code]
+        return np.where(cell >> 32 == state, cell & 0xFFFFFFFF, 0)
+
+
+def overlaid(after: list[dict[int, int]], width: int) -> Automaton:
+    """States with the most moves are laid first, each at the first place that fits."""
+    offset, taken = np.zeros(len(after), np.int64), bytearray(width)
+    at, moves = 0, 0
+    for state in sorted(range(len(after)), key=lambda s: -len(after[s])):
+        codes = sorted(after[state])
+        if not codes:
+            break
+        if len(codes) != moves:
+            at, moves = 0, len(codes)
+        at = max(at, codes[0])
+        while True:
+            at = taken.find(0, at)
+            if at < 0 or at + width >= len(taken):
+                taken.extend(bytes(len(taken) + width))
+                continue
+            first = at - codes[0]
+            if not any(taken[first + c] for c in codes):
+                break
+            at += 1
+        offset[state] = first
+        for c in codes:
+            taken[first + c] = 1
+    cells = np.full(int(offset.max()) + width, -1, np.int64)
+    for state, first in enumerate(offset.tolist()):
+        for c, to in after[state].items():
+            cells[first + c] = state << 32 | to
+    start = np.zeros(width, np.int64)
+    start[list(after[0])] = list(after[0].values())
+    return Automaton(offset, cells, start)
+
+
+def suffix_automaton(codes: list[int], width: int) -> Automaton:
+    """The automaton of all strings that occur in ``codes``, which are below ``width``."""
     after, link, longest = [{}], [-1], [0]
     last = 0
     for c in codes:
@@ -49,11 +98,7 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                     at = link[at]
                 link[found] = link[new] = copy
         last = new
-    table = np.zeros((len(after), width), np.int32)
-    for state, moves in enumerate(after):
-        for c, to in moves.items():
-            table[state, c] = to
-    return table
+    return overlaid(after, width)
 
 
 #: Code point of the space, and the number under which all characters beyond the basic plane's first part go.
@@ -72,37 +117,33 @@ def prepared(text: str) -> np.ndarray:
 
 
 def alphabet_of(texts: list[np.ndarray]) -> np.ndarray:
-    """Code of each character: 0 for those outside the ALPHABET most frequent ones."""
-    counts = np.bincount(np.minimum(np.concatenate([*texts, np.zeros(1, np.uint32)]), OTHER), minlength=OTHER + 1)
-    counts[0] = counts[OTHER] = 0
-    codes = np.zeros(OTHER + 1, np.int64)
-    top = np.argsort(-counts, kind="stable")[:ALPHABET]
-    top = top[counts[top] > 0]
-    codes[top] = np.arange(1, len(top) + 1)
+    """Code of each code point: from 1 for those that occur in ``texts``, 0 for others."""
+    found = np.unique(np.concatenate([*texts, np.zeros(0, np.uint32)]))
+    codes = np.zeros(sys.maxunicode + 1, np.int64)
+    codes[found] = np.arange(1, len(found) + 1)
     return codes
 
 
-def count_phrases(codes: np.ndarray, doc: np.ndarray, docs: int, table: np.ndarray) -> np.ndarray:
+def count_phrases(codes: np.ndarray, doc: np.ndarray, docs: int, table: Automaton) -> np.ndarray:
     """Phrases of each document over rows of SEGMENT codes; -1 pads the last row of a document."""
-    width, flat = table.shape[1], table.ravel()
     state = np.zeros(len(codes), np.int64)
     phrases = np.ones(len(codes), np.int64)
     for col in codes.T:
         code = np.maximum(col, 0)
-        to = flat[state * width + code]
+        to = table.step(state, code)
         broken = (to == 0) & (col >= 0)
         phrases += broken
-        state = np.where(broken, flat[code], to)
+        state = np.where(broken, table.start[code], to)
         state = np.where(col >= 0, state, 0)
     return np.bincount(doc, phrases, docs)
 
 
 @cache
-def automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
+def automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[str], list[Automaton]]:
     """Alphabet, names and suffix automata of (language, text); built once per worker."""
     texts = [prepared(text) for _, text in samples]
     codes = alphabet_of(texts)
-    tables = [suffix_automaton(codes[np.minimum(t, OTHER)].tolist(), ALPHABET + 1) for t in texts]
+    tables = [suffix_automaton(codes[t].tolist(), int(codes.max()) + 1) for t in texts]
     return codes, [name for name, _ in samples], tables
 
 
@@ -119,7 +160,7 @@ def _predicted(samples: tuple[tuple[str, str], ...]):
                 starts = np.concatenate(([0], np.cumsum(rows)))
                 codes = np.full((starts[-1], SEGMENT), -1, np.int64)
                 for t, a, b in zip(texts, starts, starts[1:]):
-                    codes[a:b].ravel()[:len(t)] = alphabet[np.minimum(t, OTHER)]
+                    codes[a:b].ravel()[:len(t)] = alphabet[t]
                 doc = np.repeat(np.arange(len(texts)), rows)
                 phrases = np.array([count_phrases(codes, doc, len(texts), table) for table in tables]
                                    or [np.zeros(len(texts))])
