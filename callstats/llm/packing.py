@@ -53,6 +53,7 @@ class WordIds(dict):
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
         self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _put(self, words: list[str]) -> None:
         for word, made in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
@@ -79,9 +80,19 @@ class WordIds(dict):
             self.update(zip([k for k, n in zip(keys, runs.tolist()) if n], [made[a:b] for a, b in zip([0, *ends], ends)]))
             self._put([w for w, n in zip(group, runs.tolist()) if not n])
 
+    def words(self, text: bytes) -> list[bytes]:
+        """Words with ASCII letters lower-cased, as the tokenizer does itself.
+
+        It looks for special tokens before that, so words that hold one in any letter case stay as they are.
+        """
+        low = text.lower()
+        if not any(s in low for s in self.special):
+            return low.split()
+        return [w if any(s in v for s in self.special) else v for w, v in zip(text.split(), low.split())]
+
     def of(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text. The tokenizer lower-cases, so ASCII letters are lower-cased before."""
-        split = [(t or "").encode().lower().split() for t in texts]
+        """Ids of each text."""
+        split = [self.words((t or "").encode()) for t in texts]
         self.learn(set().union(*split))
         return [np.frombuffer(b"".join([self[w] for w in words]), self.kind) for words in split]
 
