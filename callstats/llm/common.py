@@ -23,6 +23,19 @@ def text_key(df: DataFrame) -> Column:
     return F.xxhash64(text_of(df))
 
 
+def keep_one(found: DataFrame, group: str) -> DataFrame:
+    """Marks that keep one text of each ``group`` in ``found`` (doc_id, text_key, kept).
+
+    Rows kept there share their group's smallest id, or have none. Where their
+    texts differ, the one with the smallest key stays.
+    """
+    found = saved(found.select("doc_id", "text_key", "kept", group), "found")
+    first = found.filter("kept").groupBy(group).agg(F.min("text_key").alias("first_key"))
+    chosen = found.filter("kept").join(first, group).withColumn("kept", F.col("text_key") == F.col("first_key"))
+    columns = ["doc_id", "text_key", "kept"]
+    return chosen.select(columns).unionByName(found.filter("not kept").select(columns))
+
+
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows of ``docs`` that ``marks`` (doc_id, text_key, kept) keeps, each repeated row once.
 

@@ -158,14 +158,15 @@ def _links(distance: int):
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 4, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per row of ``docs``: doc_id, text_key, bits, fingerprint, component_id.
+    """One row per row of ``docs``: doc_id, text_key, bits, fingerprint, component_id, root.
 
     Documents are linked when their fingerprints differ in at most ``distance``
     (0 to 4) bits; component_id is the smallest doc_id reachable over links.
     Letters A-Z are lower-cased and words joined by one space. A text of fewer
     words is one shingle; null, empty and blank texts have fingerprint 0 and are
     linked like any other. Rows with a null doc_id link like others but never
-    name a component, unless all of its ids are null. Only ``doc_id`` and
+    name a component, unless all of its ids are null; ``root`` tells such
+    components apart. Only ``doc_id`` and
     ``text`` are read.
     """
     if not 0 <= distance <= MAX_DISTANCE:
@@ -182,6 +183,6 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 4, distance: int = MAX_DI
         "bits", "first_id", F.coalesce("root", "bits").alias("root"))
     named = saved(named, "named")
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = rows.join(named.join(names, "root").select("bits", "component_id"), "bits")
+    found = rows.join(named.join(names, "root").select("bits", "component_id", "root"), "bits")
     return found.select("doc_id", "text_key", "bits", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
-                        "component_id")
+                        "component_id", "root")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callstats.llm import exact, mixing, packing, rules, simhash
-from callstats.llm.common import keep_marked, saved
+from callstats.llm.common import keep_marked, keep_one, saved
 from callstats.llm.queries import table, tokenizer_file
 
 
@@ -17,13 +17,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each set of equal texts."""
-    return keep_marked(docs, exact.exact_duplicates(docs))
+    return keep_marked(docs, keep_one(exact.exact_duplicates(docs), "text_sha256"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
     found = simhash.near_duplicates(docs)
-    return keep_marked(docs, found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    found = found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return keep_marked(docs, keep_one(found, "root"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

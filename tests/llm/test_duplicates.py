@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from callstats.llm import exact, repeats, simhash
 from callstats.llm.common import keep_marked
 from callstats.operators.components import connected_components
@@ -82,6 +83,19 @@ def test_words_four_bits_apart_share_a_key():
     assert {row for row, _ in keys[0] & keys[1]} == set(range(3000))
 
 
+def test_one_copy_stays_where_ids_are_null_or_shared(spark):
+    rng = random.Random(12)
+    one, two, three = (prose(rng, 200) for _ in range(3))
+    rows = [(i, t, "en", None, None) for i, t in [
+        (None, one), (None, one.replace(" ", "  ", 1)), (None, one.replace(" ", "\n", 2)), (None, two),
+        (5, three), (5, three.replace(" ", "\t", 1)), (5, three), (7, three)]]
+    docs = spark.createDataFrame(rows, DOC)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "").collect()
+        assert sorted(" ".join(r["text"].split()) for r in kept) == sorted((one, two, three))
+        assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 5]
+
+
 def components(ids, linked):
     root = {i: i for i in ids}
     for _ in ids:
