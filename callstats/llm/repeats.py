@@ -1,13 +1,13 @@
-"""Remove long passages that occur elsewhere, by longest-previous-factor arrays.
+"""Remove long passages that occur elsewhere, by the order of the bytes that follow each position.
 
 Only strings that can recur are put in suffix order. The hashes of short grams
 pick an anchor in every window of ``length`` bytes: the gram with the smallest
 hash. Equal windows have equal anchors, so a window whose anchor occurs once in
 all texts is unique. Stretches of windows with a recurring anchor go to the
 task that owns it. There the positions are sorted by the ``length`` bytes that
-follow, equal ones by place in the corpus. In that order, an entry's previous
-smaller position with the same bytes is the earlier match that makes its longest
-previous factor reach ``length``; entries without one are first copies.
+follow, equal ones by place in the corpus. In that order, an entry whose
+neighbour before it has the same bytes occurs earlier too; the others are first
+copies.
 """
 
 from __future__ import annotations
