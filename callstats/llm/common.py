@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,16 @@ from callstats.sources.scratch import saved
 SPACES = r"[\x20\x09-\x0D]+"
 #: A word: a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Odd multipliers of the hash that names pairs of numbers.
+FIRST, SECOND, THIRD = (np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+
+
+def name_of(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """64-bit names of pairs; two different pairs share one by a chance of 1 in 2^64."""
+    made = (a ^ a >> np.uint64(31)) * FIRST + b
+    made = (made ^ made >> np.uint64(30)) * SECOND
+    made = (made ^ made >> np.uint64(27)) * THIRD
+    return made ^ made >> np.uint64(31)
 
 
 def text_of(df: DataFrame) -> Column:
@@ -23,6 +38,17 @@ def text_key(df: DataFrame) -> Column:
     return F.xxhash64(text_of(df))
 
 
+def by_bytes(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with at most ``limit`` bytes of ``text``, or a single longer one."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        past = int(ends[at - 1]) if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, past + limit, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def keep_one(found: DataFrame, group: str) -> DataFrame:
     """Marks that keep one text of each ``group`` in ``found`` (doc_id, text_key, kept).
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callstats.llm import (exact, language_id, mixing, packing, repeats, rules, secret_scan, sharding,
-                           simhash, tokens)
+from callstats.llm import (divergence, exact, jaccard, language_id, mixing, packing, repeats, rules, secret_scan,
+                           sharding, simhash, tokens)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         "kept_sha256")
+
+
+def sources_apart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms each uses most beyond its language."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word shingles."""
+    found = jaccard.similar_documents(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
