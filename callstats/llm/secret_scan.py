@@ -35,7 +35,7 @@ CLASSES = (("digits", re.compile(r"[0-9]+"), math.inf), ("hex", re.compile(r"[0-
            ("letters", re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), 3.7),
            ("one case", re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.4), ("mixed", re.compile(r".+", re.S), 3.9))
 #: Long strings that are no secrets: UUIDs, dates and numbers, words joined by marks, rules of one repeated mark.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+=-]+|([A-Za-z]?[a-z]+|[A-Z]+)([/_=+-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[/_=+-]*")
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+=-]+|([A-Z]?[a-z]+|[A-Z]+)([/_=+-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[/_=+-]*")
 WINDOW = 20
 
 
