@@ -59,12 +59,14 @@ def dropped_calls_with_caller(agent_attempts: DataFrame, queue_calls: DataFrame,
                               since=DEFAULT_SINCE) -> DataFrame:
     """The lost-calls list with the caller number of the call's first queue row.
 
-    Queue rows are first reduced to one row per ``call_history_id`` (first
-    id's caller, number of distinct ids) with a partial aggregate, so the
-    join key is unique on that side.
+    Only queue rows of calls on the list are grouped, to one row per
+    ``call_history_id`` (first id's caller, number of distinct ids), so the
+    join key is unique on that side and other calls are not shuffled.
     """
     lost = dropped_calls_list(agent_attempts, since)
-    per_call = (queue_calls.groupBy(F.col("call_history_id").alias("q_call_history_id"))
+    calls = lost.select(F.col("q_call_history_id").alias("call_history_id")).distinct()
+    per_call = (queue_calls.join(calls, "call_history_id", "left_semi")
+                .groupBy(F.col("call_history_id").alias("q_call_history_id"))
                 .agg(F.min_by(F.trim(F.col("from_userpart")), F.col("id")).alias("caller"),
                      F.count_distinct("id").alias("queue_rows")))
     return (lost.join(per_call, "q_call_history_id", "left")

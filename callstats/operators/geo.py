@@ -1,12 +1,9 @@
 """IPv4 range enrichment: attach provider and location from a range table.
 
-Ranges ``[ip_lo, ip_hi]`` do not overlap. The lookup is an equi-join on the
-/16 block of the address followed by the range check: each range is listed
-once per /16 block it touches (at most ``ranges + 65536`` rows in all), so
-the join needs no nested loop and no broadcast. When the range table is
-small at run time, adaptive execution broadcasts it by its size statistics;
-when an address is very common (a shared NAT address), the skew-join
-handling splits that block's partition.
+Ranges ``[ip_lo, ip_hi]`` do not overlap, so an address can only lie in the range
+that starts last before it. Distinct addresses and range starts are swept together
+in order: each address is looked up once, however many rows share it and however
+many ranges lie near it.
 """
 
 from __future__ import annotations
@@ -15,27 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callstats.functions.text import blank_to_null, decimal_point, ipv4_number
+from callstats.operators.sweep import last_row_before
 
 BLOCK_BITS = 16
 GEO_COLUMNS = ["isp", "org", "country", "region_name", "city", "zip", "lat", "lon"]
 
 
-def range_blocks(geo_ranges: DataFrame) -> DataFrame:
-    """Each range once per /16 block it touches, with lat and lon using decimal points."""
-    block = F.explode(F.sequence(F.shiftright("ip_lo", BLOCK_BITS), F.shiftright("ip_hi", BLOCK_BITS)))
-    return geo_ranges.select(
-        block.alias("_block"), "ip_lo", "ip_hi", "isp", "org", "country", "region_name", "city",
-        "zip", decimal_point("lat").alias("lat"), decimal_point("lon").alias("lon"))
-
-
 def with_geo(df: DataFrame, geo_ranges: DataFrame, ip_num: str = "ip_num") -> DataFrame:
     """Left-join the geo columns of the range holding ``ip_num`` (null when none)."""
-    blocks = range_blocks(geo_ranges)
-    left = df.withColumn("_block", F.shiftright(F.col(ip_num), BLOCK_BITS))
-    cond = ((left["_block"] == blocks["_block"]) & (blocks["ip_lo"] <= left[ip_num])
-            & (blocks["ip_hi"] >= left[ip_num]))
-    return left.join(blocks, cond, "left").select(left["*"], *[blocks[c] for c in GEO_COLUMNS]) \
-        .drop("_block")
+    ranges = geo_ranges.select(F.col("ip_lo").alias("_at"), "ip_hi", "isp", "org", "country", "region_name", "city",
+                               "zip", decimal_point("lat").alias("lat"), decimal_point("lon").alias("lon"))
+    found = last_row_before(df.select(F.col(ip_num).alias("_at")), ranges, "_at", lambda at: F.shiftright(at, BLOCK_BITS))
+    found = found.filter(F.col("_at") <= F.col("row.ip_hi")).select("_at", *[f"row.{c}" for c in GEO_COLUMNS])
+    return df.join(found, df[ip_num] == found["_at"], "left").select(df["*"], *[found[c] for c in GEO_COLUMNS])
 
 
 def registration_ip(accounts: DataFrame) -> DataFrame:

@@ -52,3 +52,8 @@ SELECT f.userid, f.Date, f.DepositAmount, f.providerid, f.Channel,
        count(*) OVER (PARTITION BY f.userid) AS user_rows
 FROM first_deposits f
 """
+
+# Loads of newer rows, one after another, leave the source table itself.
+NEWER_TRANSACTIONS = """
+SELECT id, UserID, DateCreated, BeforeBalance, Amount, TypeID FROM user_transactions
+"""

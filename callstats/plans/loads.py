@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from callstats.operators import loading as LD
 from callstats.operators.legs import outgoing_legs
 from callstats.sources import store
-from callstats.sources.tables import Tables
+from callstats.sources.tables import SCHEMAS, Tables
 
 
 def load_queue_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +97,33 @@ def run_load_first_deposits(spark: SparkSession, tables_dir: str, out_root: str)
     path = store.publish(loaded, f"{out_root}/first_deposits")
     counts = LD.flag_counts(store.read_current(spark, f"{out_root}/first_deposits")).first().asDict()
     return {"table": path, **counts}
+
+
+def run_newer_rows_load(spark: SparkSession, tables_dir, name: str, out_root: str, *, key: str = "id",
+                        overlap: int = 0) -> DataFrame:
+    """Append the rows of table ``name`` that came since the last load; return the stored table.
+
+    The greatest ``key`` loaded is kept as a mark beside the table, and the
+    source is asked for greater ones only. A source that hands out keys before
+    it commits their rows can show some late; ``overlap`` asks again for that
+    many keys below the mark. Rows that are stored already, there or by a load
+    that was stopped before it set its mark, are not added again.
+    """
+    table, marks = f"{out_root}/{name}", f"{out_root}/{name}_marks"
+    mark = None
+    if store.exists(spark, marks):
+        mark = spark.read.schema("mark long").parquet(marks).agg(F.max("mark")).first()[0]
+    since = None if mark is None else mark - overlap
+    rows = Tables.of(spark, tables_dir, strict=True).newer(name, key, since)
+
+    def stored() -> DataFrame:
+        found = spark.read.schema(SCHEMAS[name]).parquet(table)
+        return found if since is None else found.filter(F.col(key) > since)
+
+    if store.exists(spark, table):
+        rows = rows.join(stored().select(key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(table)
+    newest = stored().agg(F.max(key)).first()[0]
+    if newest is not None and newest != mark:
+        spark.range(1).select(F.lit(newest).cast("long").alias("mark")).coalesce(1).write.mode("append").parquet(marks)
+    return spark.read.schema(SCHEMAS[name]).parquet(table)

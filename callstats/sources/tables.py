@@ -115,6 +115,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name, strict=self.strict)
 
+    def newer(self, name: str, column: str, mark: int | None) -> DataFrame:
+        """Rows whose ``column`` exceeds ``mark``, or all rows without one."""
+        rows = self.read(name)
+        return rows if mark is None else rows.filter(rows[column] > mark)
+
     @cached_property
     def queue_calls(self) -> DataFrame:
         return self.read("queue_calls")

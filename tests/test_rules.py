@@ -301,7 +301,7 @@ def test_jdbc_options_and_conformed_types(spark):
         ("id", "1", "1000", "8")
     assert jdbc_options("u", JdbcTable("providers"), {})["dbtable"] == "providers"
     with pytest.raises(ValueError):
-        jdbc_options("u", JdbcTable("t", "id"), {})
+        jdbc_options("u", JdbcTable("t", "id", upper=9), {})
     raw = spark.createDataFrame([(1, "2")], "ProviderID int, Name string")
     assert conform(raw, "payment_providers").schema == SCHEMAS["payment_providers"]
     with pytest.raises(ValueError):
