@@ -2,79 +2,86 @@
 
 Raw feeds repeat rows: a copy of a row (same id, equal values) must become
 one row, while rows that share an id but differ are conflicts that belong in
-quarantine, never in a report. Both are found by one grouped aggregate on
-the id (smallest and largest row per id agree exactly when all copies are
-equal), which spreads evenly because ids are nearly unique.
+quarantine, never in a report. Both are told apart in one pass, after rows
+have been dealt by their id, which spreads evenly because ids are nearly unique.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callstats.functions.clock import LOCAL_OFFSET_HOURS, local_day, ts_lit
 from callstats.functions.text import blank_to_null, ipv4_number, normalised_email
+from callstats.operators.legs import LEG_COLUMNS
 
 UNFILLED_BIRTH_DATE = "1970-01-01 00:00:00"
 # Link checks of a call leg, in the order they are reported.
 LEG_PROBLEMS = ("no source participant", "no destination participant", "no source party",
                 "no destination party", "no end time")
+CHECKED_COLUMNS = ("id", "call_id", "seq_order", "action_id", "start_time", "end_time", "src_dn", "dst_dn", "problem")
 
 
-def split_by_id(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """``(clean, conflicting_ids)``: one row per id whose copies are all equal, and the rest."""
-    cols = [c for c in df.columns if c != key]
-    row = F.struct(*cols)
-    per_id = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    clean = per_id.filter(same).select(key, *[F.col(f"_lo.{c}").alias(c) for c in cols])
-    conflicts = per_id.filter(~same).select(key)
-    return clean, conflicts
+def counted_by_id(df: DataFrame, key: str = "id") -> DataFrame:
+    """Distinct rows of ``df`` with ``copies``, how often each occurs, and ``versions``, rows that share its key.
 
+    Rows are dealt by their key once; both counts are made where they lie.
+    """
+    rows = df.repartition(key).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return rows.withColumn("versions", F.count("*").over(Window.partitionBy(key)))
+
+
+def clean_rows(counted: DataFrame) -> DataFrame:
+    """One row per key whose copies are all equal."""
+    return counted.filter("versions = 1").drop("copies", "versions")
 
-def quarantined_rows(df: DataFrame, conflicts: DataFrame, key: str = "id") -> DataFrame:
-    """The raw rows of conflicting ids."""
-    return df.join(conflicts, key, "left_semi")
 
+def conflicting_rows(counted: DataFrame) -> DataFrame:
+    """The rows of keys with different rows, each as often as it came."""
+    again = counted.filter("versions > 1").withColumn("copy", F.explode(F.expr("sequence(1L, copies)")))
+    return again.drop("copies", "versions", "copy")
 
-def load_queue_calls(queue_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+def load_queue_calls(counted: DataFrame) -> DataFrame:
     """Queue calls, one row per id, plus ``day`` = local date of ``time_start - 3 h``."""
-    clean, conflicts = split_by_id(queue_calls)
-    return (clean.withColumn("day", local_day("time_start", -LOCAL_OFFSET_HOURS)),
-            quarantined_rows(queue_calls, conflicts))
+    return clean_rows(counted).withColumn("day", local_day("time_start", -LOCAL_OFFSET_HOURS))
 
 
-def load_agent_attempts(agent_attempts: DataFrame, queue_calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_agent_attempts(counted: DataFrame, queue_calls: DataFrame) -> DataFrame:
     """Attempts, one row per id, plus ``day`` and whether the queue call is known.
 
     Known call ids are reduced to one row each before the join, so the join
     never multiplies attempts.
     """
-    clean, conflicts = split_by_id(agent_attempts)
+    clean = clean_rows(counted)
     known = queue_calls.select(F.col("call_history_id").alias("q_call_history_id")).distinct() \
         .withColumn("known_call", F.lit(True))
-    loaded = (clean.join(known, "q_call_history_id", "left")
-              .select(*agent_attempts.columns, F.to_date("time_start").alias("day"),
-                      F.coalesce("known_call", F.lit(False)).alias("known_call")))
-    return loaded, quarantined_rows(agent_attempts, conflicts)
+    return (clean.join(known, "q_call_history_id", "left")
+            .select(*clean.columns, F.to_date("time_start").alias("day"),
+                    F.coalesce("known_call", F.lit(False)).alias("known_call")))
 
 
-def load_call_legs(segments: DataFrame, participants: DataFrame, party: DataFrame) -> DataFrame:
-    """Each leg with its source and destination numbers and its first failing link check."""
-    def side(role: str) -> DataFrame:
+def checked_legs(segments: DataFrame, participants: DataFrame, party: DataFrame) -> DataFrame:
+    """Each leg with the columns of its three parties and its first failing link check."""
+    def side(role: str, columns: tuple[str, ...]) -> DataFrame:
         p = participants.select(F.col("id").alias(f"{role}_part_id"),
                                 F.col("info_id").alias(f"_{role}_info"), F.lit(True).alias(f"_{role}_p"))
-        i = party.select(F.col("id").alias(f"_{role}_info"), F.col("dn").alias(f"{role}_dn"),
-                         F.lit(True).alias(f"_{role}_i"))
+        i = party.select(F.col("id").alias(f"_{role}_info"), F.lit(True).alias(f"_{role}_i"),
+                         *[F.col(c).alias(f"{role}_{c}") for c in columns])
         return p.join(i, f"_{role}_info", "left")
-    legs = (segments.join(side("src"), "src_part_id", "left").join(side("dst"), "dst_part_id", "left"))
+    act = side("act", ("dn",)).withColumnRenamed("act_part_id", "action_party_id")
+    legs = (segments.join(side("src", ("dn", "dn_type", "display_name")), "src_part_id", "left")
+            .join(side("dst", ("dn", "dn_type", "caller_number")), "dst_part_id", "left").join(act, "action_party_id", "left"))
     checks = [F.col("_src_p").isNull(), F.col("_dst_p").isNull(), F.col("_src_i").isNull(),
               F.col("_dst_i").isNull(), F.col("end_time").isNull()]
-    problem = None
-    for cond, text in reversed(list(zip(checks, LEG_PROBLEMS))):
-        problem = F.when(cond, F.lit(text)) if problem is None else F.when(cond, F.lit(text)).otherwise(problem)
-    return legs.select("id", "call_id", "seq_order", "action_id", "start_time", "end_time",
-                       "src_dn", "dst_dn", problem.alias("problem"))
+    problem = F.coalesce(*[F.when(failed, text) for failed, text in zip(checks, LEG_PROBLEMS)])
+    return legs.withColumn("problem", problem).select("id", *LEG_COLUMNS[1:], "problem")
+
+
+def load_call_legs(segments: DataFrame, participants: DataFrame, party: DataFrame) -> DataFrame:
+    """Each leg with its source and destination numbers and its first failing link check."""
+    no_action = segments.withColumn("action_party_id", F.lit(None).cast("long"))
+    return checked_legs(no_action, participants, party).select(*CHECKED_COLUMNS)
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

@@ -8,24 +8,25 @@ after a stop replaces the table whole and leaves each id once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callstats.operators import loading as LD
-from callstats.operators.legs import outgoing_legs
+from callstats.operators.legs import LEG_COLUMNS
 from callstats.sources import store
+from callstats.sources.scratch import saved
 from callstats.sources.tables import SCHEMAS, Tables
 
 
 def load_queue_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue calls, one row per id, with the local call day."""
-    return LD.load_queue_calls(Tables.of(spark, tables_dir, strict=True).queue_calls)[0]
+    return LD.load_queue_calls(LD.counted_by_id(Tables.of(spark, tables_dir, strict=True).queue_calls))
 
 
 def load_agent_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agent attempts, one row per id, with day and known-call flag."""
     t = Tables.of(spark, tables_dir, strict=True)
-    return LD.load_agent_attempts(t.agent_attempts, t.queue_calls)[0]
+    return LD.load_agent_attempts(LD.counted_by_id(t.agent_attempts), t.queue_calls)
 
 
 def load_call_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,35 +55,49 @@ def load_first_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.load_first_deposits(t.first_deposits, t.accounts, t.payment_providers, t.deposit_channels)
 
 
-def run_load_queue_calls(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
-    """Publish the queue-call table by day and its quarantine."""
-    loaded, quarantine = LD.load_queue_calls(Tables.of(spark, tables_dir, strict=True).queue_calls)
-    return {"table": store.publish(loaded, f"{out_root}/queue_calls", partition_by=["day"]),
-            "quarantine": store.publish(quarantine, f"{out_root}/queue_calls_quarantine")}
+def _once(df: DataFrame, name: str, **counts) -> tuple[DataFrame, dict[str, int]]:
+    """``df`` written to the shared scratch folder, and ``counts`` of its rows taken on the way.
+
+    All outputs of a load are cut from there, so its source is read once.
+    """
+    seen = Observation()
+    rows = saved(df.observe(seen, *[F.count_if(c).alias(n) for n, c in counts.items()]), name)
+    return rows, {n: seen.get[n] or 0 for n in counts}
+
+
+def run_load_queue_calls(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
+    """Publish the queue-call table by day and its quarantine; return their folders and row counts."""
+    counted, counts = _once(LD.counted_by_id(Tables.of(spark, tables_dir, strict=True).queue_calls), "queue-calls",
+                            rows=F.col("versions") == 1, conflicts=F.col("versions") > 1)
+    return {"table": store.publish(LD.load_queue_calls(counted), f"{out_root}/queue_calls", partition_by=["day"]),
+            "quarantine": store.publish(LD.conflicting_rows(counted), f"{out_root}/queue_calls_quarantine"), **counts}
 
 
-def run_load_agent_attempts(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
-    """Publish the agent-attempt table by day and its quarantine."""
+def run_load_agent_attempts(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
+    """Publish the agent-attempt table by day and its quarantine; return their folders and row counts."""
     t = Tables.of(spark, tables_dir, strict=True)
-    loaded, quarantine = LD.load_agent_attempts(t.agent_attempts, t.queue_calls)
+    counted, counts = _once(LD.counted_by_id(t.agent_attempts), "agent-attempts",
+                            rows=F.col("versions") == 1, conflicts=F.col("versions") > 1)
+    loaded = LD.load_agent_attempts(counted, t.queue_calls)
     return {"table": store.publish(loaded, f"{out_root}/agent_attempts", partition_by=["day"]),
-            "quarantine": store.publish(quarantine, f"{out_root}/agent_attempts_quarantine")}
+            "quarantine": store.publish(LD.conflicting_rows(counted), f"{out_root}/agent_attempts_quarantine"), **counts}
 
 
-def run_load_call_legs(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, str]:
+def run_load_call_legs(spark: SparkSession, tables_dir: str, out_root: str) -> dict:
     """Publish checked legs by start day (legs with a broken link go to quarantine), and the
     resolved legs (each complete leg with its party columns) that leg reports can read
-    instead of joining the leg tables again."""
+    instead of joining the leg tables again. The leg tables are joined once for all three."""
     t = Tables.of(spark, tables_dir, strict=True)
-    legs = LD.load_call_legs(t.call_segments, t.call_participants, t.party_info)
-    resolved = outgoing_legs(t.call_segments, t.call_participants, t.party_info)
-    return {"table": store.publish(legs.filter(F.col("problem").isNull())
-                                   .withColumn("day", F.to_date("start_time")),
+    problem = F.col("problem")
+    legs, counts = _once(LD.checked_legs(t.call_segments, t.call_participants, t.party_info), "legs",
+                         rows=problem.isNull(), conflicts=problem.isNotNull())
+    checked = legs.select(*LD.CHECKED_COLUMNS)
+    resolved = legs.filter(problem.isNull() | (problem == LD.LEG_PROBLEMS[-1])).withColumnRenamed("id", "leg_id").select(*LEG_COLUMNS)
+    return {"table": store.publish(checked.filter(problem.isNull()).withColumn("day", F.to_date("start_time")),
                                    f"{out_root}/call_legs", partition_by=["day"]),
-            "quarantine": store.publish(legs.filter(F.col("problem").isNotNull()),
-                                        f"{out_root}/call_legs_quarantine"),
+            "quarantine": store.publish(checked.filter(problem.isNotNull()), f"{out_root}/call_legs_quarantine"),
             "resolved": store.publish(resolved.withColumn("day", F.to_date("start_time")),
-                                      f"{out_root}/legs", partition_by=["day"])}
+                                      f"{out_root}/legs", partition_by=["day"]), **counts}
 
 
 def run_load_user_transactions(spark: SparkSession, tables_dir: str, out_root: str) -> str:

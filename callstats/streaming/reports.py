@@ -2,7 +2,8 @@
 
 - lost calls: qualifying attempts appended once per id;
 - unfinished registrations of the day: qualifying accounts appended once;
-- latest balance per user: per-user latest rows merged into user buckets;
+- latest balance per user: kept by Spark's own keyed state, which passes on the
+  users of a batch only;
 - operator table: counted rows stored by day, per-day operator counts
   replaced for touched days, totals summed on read.
 
@@ -12,6 +13,8 @@ idempotent, so a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,8 @@ from callstats.operators import calls as C
 from callstats.operators import dropped as R
 from callstats.operators import funnel as U
 from callstats.functions.money import major_units
-from callstats.operators.balances import candidates
+from callstats.operators.balances import candidates, row_order
+from callstats.sources import store
 from callstats.sources.partitioned import PartitionedStore
 from callstats.sources.tables import SCHEMAS
 from callstats.streaming.daily import stream_tag
@@ -33,8 +37,9 @@ def _source(spark: SparkSession, name: str, feed: str, files_per_trigger: int |
             .parquet(feed))
 
 
-def _start(df: DataFrame, step, checkpoint: str, available_now: bool, processing_time: str | None):
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+def _start(df: DataFrame, step, checkpoint: str, available_now: bool, processing_time: str | None,
+           mode: str = "append"):
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(step)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -110,54 +115,56 @@ def read_todays_regs(spark: SparkSession, root: str) -> DataFrame:
 
 # Latest balance per user ---------------------------------------------------
 
-BALANCE_BUCKETS = 64
-LATEST_SCHEMA = T.StructType([
-    T.StructField("UserID", T.LongType()), T.StructField("BeforeBalance", T.LongType()),
-    T.StructField("DateCreated", T.TimestampNTZType()), T.StructField("id", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
-])
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per user, the row with the greatest ``place`` (time, then id); works on streams and tables."""
+    return rows.groupBy("UserID").agg(F.max_by("BeforeBalance", "place").alias("BeforeBalance"),
+                                      F.max("DateCreated").alias("DateCreated"), F.max("place").alias("place"))
+
 
+def _parts(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n.split("=")[1]) for n in store.list_names(spark, f"{root}/changes") if n.startswith("part="))
 
-def latest_store(spark: SparkSession, root: str) -> PartitionedStore:
-    return PartitionedStore(spark, root, "bucket", LATEST_SCHEMA)
 
+def append_changes(latest: DataFrame, root: str) -> None:
+    """Add the users of one batch with their latest rows; a replayed batch adds equal rows, which change nothing."""
+    number = max(_parts(latest.sparkSession, root), default=0) + 1
+    latest.withColumn("part", F.lit(number)).write.mode("append").partitionBy("part").parquet(f"{root}/changes")
 
-def _latest(rows: DataFrame) -> DataFrame:
-    best = F.max_by(F.struct("BeforeBalance", "DateCreated", "id"), F.struct("DateCreated", "id"))
-    return (rows.groupBy("UserID").agg(best.alias("_b"))
-            .select("UserID", "_b.BeforeBalance", "_b.DateCreated", "_b.id",
-                    F.pmod(F.xxhash64("UserID"), F.lit(BALANCE_BUCKETS)).cast("int").alias("bucket")))
 
+def _all_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The last merged table and the changes since, before part ``before`` if given."""
+    merged = store.latest_version(spark, f"{root}/merged")
+    first = 0 if merged is None else int(merged.rsplit("-", 1)[1])
+    numbers = [n for n in _parts(spark, root) if n >= first and (before is None or n < before)]
+    found = [] if merged is None else [spark.read.parquet(merged)]
+    if numbers:
+        found.append(spark.read.parquet(f"{root}/changes").filter(F.col("part").isin(numbers)).drop("part"))
+    return latest_rows(reduce(DataFrame.unionByName, found)) if found else None
 
-def merge_latest_balances(spark: SparkSession, transactions: DataFrame, root: str) -> list:
-    """Merge one batch: each user keeps the latest of stored and arriving rows (ties: larger id).
 
-    Only the user buckets the batch touches are rewritten, each by one
-    grouped aggregate over the stored and arriving rows of that bucket.
+def merge_changes(spark: SparkSession, root: str) -> None:
+    """Bring the table down to one row per user, from time to time; the stream can go on.
+
+    The newest part stays apart, since a batch may still be writing it.
     """
-    batch = _latest(candidates(transactions, lo=None)).persist()
-    try:
-        buckets = sorted(r[0] for r in batch.select("bucket").distinct().collect())
-        if not buckets:
-            return []
-        kept = latest_store(spark, root)
-        merged = _latest(kept.read(buckets).drop("bucket").unionByName(batch.drop("bucket")))
-        kept.replace(merged, buckets)
-        return buckets
-    finally:
-        batch.unpersist()
+    numbers = _parts(spark, root)
+    if len(numbers) > 1:
+        store.publish(_all_latest(spark, root, numbers[-1]), f"{root}/merged", tag=str(numbers[-1]))
 
 
 def start_latest_balance_stream(spark: SparkSession, feed: str, root: str, checkpoint: str, *,
                                 files_per_trigger: int | None = None, available_now: bool = True,
                                 processing_time: str | None = None):
-    src = _source(spark, "user_transactions", feed, files_per_trigger)
-    return _start(src, lambda df, _: merge_latest_balances(spark, df, root), checkpoint,
-                  available_now, processing_time)
+    """Keep each user's latest balance (ties: larger id), also when rows arrive out of order."""
+    rows = candidates(_source(spark, "user_transactions", feed, files_per_trigger), lo=None)
+    return _start(latest_rows(rows.withColumn("place", row_order())), lambda df, _: append_changes(df, root), checkpoint,
+                  available_now, processing_time, mode="update")
 
 
 def read_latest_balances(spark: SparkSession, root: str) -> DataFrame:
-    rows = latest_store(spark, root).read()
+    rows = _all_latest(spark, root)
+    if rows is None:
+        rows = spark.createDataFrame([], "UserID long, BeforeBalance long, DateCreated timestamp_ntz")
     return rows.select("UserID", major_units("BeforeBalance").alias("balance"),
                        F.col("DateCreated").alias("last_date"))
 

@@ -10,9 +10,10 @@ import pytest
 
 from callstats.operators import loading as LD
 from callstats.operators import loading_sql
+from callstats.operators.legs import outgoing_legs
 from callstats.plans import loads as P
 from callstats.sources import store
-from callstats.sources.tables import SCHEMAS
+from callstats.sources.tables import SCHEMAS, Tables
 from tests.compare import assert_same_rows
 
 CASES = ["load_queue_calls", "load_agent_attempts", "load_call_legs", "load_accounts",
@@ -34,7 +35,8 @@ def test_copies_collapse_and_conflicts_are_quarantined(spark):
     # Made-up rows: id 1 twice as an exact copy, id 2 twice with different values.
     rows = [_queue_row(1), _queue_row(1), _queue_row(2), _queue_row(2, to_dn="1018"), _queue_row(3)]
     df = spark.createDataFrame(rows, SCHEMAS["queue_calls"])
-    loaded, quarantine = LD.load_queue_calls(df)
+    counted = LD.counted_by_id(df)
+    loaded, quarantine = LD.load_queue_calls(counted), LD.conflicting_rows(counted)
     assert sorted(r.id for r in loaded.collect()) == [1, 3]
     assert sorted(r.id for r in quarantine.collect()) == [2, 2]
     assert {r.day for r in loaded.collect()} == {dt.date(2026, 1, 5)}
@@ -68,6 +70,19 @@ def test_load_job_publishes_by_day_and_rerun_keeps_ids_once(spark, small_dir):
     assert len(store.versions(spark, f"{out}/queue_calls")) == 2
 
 
+def test_a_load_reads_its_source_once(spark, small_dir):
+    """Outputs and counts come from one pass: one scan and one shuffle of the raw table."""
+    t = Tables(spark, small_dir)
+    plan = LD.counted_by_id(t.queue_calls)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    out = tempfile.mkdtemp(prefix="callstats-once-")
+    found = P.run_load_call_legs(spark, small_dir, out)
+    parts = {n: spark.read.parquet(found[n]) for n in ("table", "quarantine", "resolved")}
+    assert (parts["table"].count(), parts["quarantine"].count()) == (found["rows"], found["conflicts"])
+    want = outgoing_legs(t.call_segments, t.call_participants, t.party_info)
+    assert want.exceptAll(parts["resolved"].select(*want.columns)).count() == 0 and want.count() == parts["resolved"].count()
+
+
 def test_first_deposit_job_reports_flag_counts(spark, mid_dir):
     out = tempfile.mkdtemp(prefix="callstats-ftd-")
     result = P.run_load_first_deposits(spark, mid_dir, out)
