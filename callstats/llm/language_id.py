@@ -150,6 +150,7 @@ def automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[str
 def _predicted(samples: tuple[tuple[str, str], ...]):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet, names, tables = automata(samples)
+        weights = [np.log2(len(text) + 1) for _, text in samples]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -162,7 +163,8 @@ def _predicted(samples: tuple[tuple[str, str], ...]):
                 for t, a, b in zip(texts, starts, starts[1:]):
                     codes[a:b].ravel()[:len(t)] = alphabet[t]
                 doc = np.repeat(np.arange(len(texts)), rows)
-                phrases = np.array([count_phrases(codes, doc, len(texts), table) for table in tables]
+                # A phrase is named by its place in the sample, which takes fewer bits in a short one.
+                phrases = np.array([bits * count_phrases(codes, doc, len(texts), table) for bits, table in zip(weights, tables)]
                                    or [np.zeros(len(texts))])
                 rank = np.sort(phrases, axis=0)
                 score = 1 - rank[0] / np.maximum(rank[1], 1) if len(names) > 1 else np.ones(len(texts))
@@ -176,17 +178,19 @@ def _predicted(samples: tuple[tuple[str, str], ...]):
 def language_samples(docs: DataFrame, *, max_chars: int = 60_000, max_docs: int = 200) -> tuple[tuple[str, str], ...]:
     """(language, text) for each value of ``lang``, in order, from labelled rows.
 
-    At most ``max_docs`` documents per language, picked by a hash of their text,
-    give ``max_chars / max_docs`` characters each, or more where they are fewer.
-    Each task keeps only its own first picks of a language, so a frequent one is
-    never gathered whole.
+    At most ``max_docs`` different texts per language, those with the least
+    hashes, give ``max_chars / max_docs`` characters each, or more where they
+    are fewer. Hashes are picked before any text is gathered, so neither a
+    frequent language nor a text with many copies is ever collected whole.
     """
-    taught = docs.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text", "doc_id").alias("pick"))
+    taught = docs.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text").alias("pick"))
     taught = taught.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    picked = taught.withColumn("text", F.substring("text", 1, max_chars)).withColumn("n", first).filter(f"n <= {max_docs}")
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    least = taught.select("lang", "pick").distinct().withColumn("n", first).filter(f"n <= {max_docs}")
+    picked = taught.select("lang", "pick", F.substring("text", 1, max_chars).alias("text")).join(least, ["lang", "pick"])
+    picked = picked.groupBy("lang", "n").agg(F.min("text").alias("text"))
     share = F.greatest(F.lit(max_chars // max_docs), F.floor(F.lit(max_chars) / F.max("n").over(Window.partitionBy("lang"))))
-    rows = picked.select("lang", "n", F.expr("text"), share.cast("int").alias("share")).select(
+    rows = picked.select("lang", "n", "text", share.cast("int").alias("share")).select(
         "lang", "n", F.substring("text", F.lit(1), F.col("share")).alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], r["n"])):
@@ -197,9 +201,9 @@ def language_samples(docs: DataFrame, *, max_chars: int = 60_000, max_docs: int
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """One row per row of ``docs``: doc_id, lang_pred, score.
 
-    lang_pred is the language of ``samples`` that needs the fewest phrases, the
-    first in order if several do; score is the share of phrases it saves against
-    the next best. Texts without a letter, null and empty ones, and all texts
+    lang_pred is the language of ``samples`` that needs the fewest phrases, each
+    weighed by the logarithm of the sample's length, the first in order if
+    several do; score is the share it saves against the next best. Texts without a letter, null and empty ones, and all texts
     where ``samples`` is empty are ``und`` with score 0. Only ``doc_id`` and
     ``text`` are read, whole, and no rows are moved between tasks.
     """

@@ -26,7 +26,7 @@ from callstats.llm.common import saved
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of text after which a block is closed.
 BLOCK_CHARS = 24_000_000
-#: Lists that each block's pre-tokens are cut into.
+#: Lists that each block's pre-tokens are cut into; each is cut further once for every SLICES blocks.
 SLICES = 64
 
 
@@ -72,7 +72,7 @@ def unplaned(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blocks(path: str):
+def _blocks(path: str, block_chars: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
         from pyspark import TaskContext
@@ -109,7 +109,7 @@ def _blocks(path: str):
                 lengths.append(len(word))
                 docs += [np.diff(word, prepend=0), times]
                 chars += len(text)
-                if chars > BLOCK_CHARS:
+                if chars > block_chars:
                     yield close(ids, id_type, sizes, lengths, docs, known)
                     known, number, chars = {}, number + 1, 0
                     ids, sizes, lengths, docs = [], [], [], []
@@ -118,6 +118,30 @@ def _blocks(path: str):
     return of
 
 
+def _cut_further(parts: int):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each list in ``parts`` lists, by another part of the pre-token's hash."""
+        import xxhash
+        for batch in batches:
+            rows = []
+            for block, number, words, places in zip(*[c.to_pylist() for c in batch.columns]):
+                owner = np.array([xxhash.xxh32_intdigest(w) // SLICES % parts for w in words])
+                words, places = np.array(words, object), unplaned(places)
+                rows += [(block, number * parts + int(p), words[owner == p].tolist(), planes(places[owner == p]))
+                         for p in np.unique(owner)]
+            types = [pa.string(), pa.int32(), pa.list_(pa.string()), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                             ["block", "slice", "words", "places"])
+    return of
+
+
+def word_lists(blocks: DataFrame) -> DataFrame:
+    """The blocks' lists of pre-tokens; more blocks are cut into more slices, so that a slice stays small."""
+    lists = blocks.filter("slice >= 0").select("block", "slice", "words", "places")
+    parts = -(-blocks.filter("slice = -1").count() // SLICES)
+    return lists if parts <= 1 else lists.mapInArrow(_cut_further(parts), lists.schema)
+
+
 def _counted(path: str):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each distinct pre-token of the task's slices is counted once, then looked up."""
@@ -157,7 +181,7 @@ def _summed(limit: int):
     return of
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, *, limit: int = 512) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, *, limit: int = 512, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes (UTF-8), n_tokens, over_limit.
 
     For byte-level BPE tokenizers of the ``tokenizers`` library. Counts equal
@@ -167,9 +191,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, limit: int = 512) -> D
     ``doc_id`` and ``text`` are read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = saved(docs.select("doc_id", "text").mapInArrow(_blocks(tokenizer_path), BLOCK.format(id=id_type)), "blocks")
-    lists = blocks.filter("slice >= 0").select("block", "slice", "words", "places")
-    counted = (lists.repartition("slice").sortWithinPartitions("slice")
+    blocks = saved(docs.select("doc_id", "text").mapInArrow(_blocks(tokenizer_path, block_chars), BLOCK.format(id=id_type)), "blocks")
+    counted = (word_lists(blocks).repartition("slice").sortWithinPartitions("slice")
                .mapInArrow(_counted(tokenizer_path), "block string, places binary, pieces binary"))
     per_block = counted.groupBy("block").agg(F.collect_list(F.struct("places", "pieces")).alias("counts"))
     joined = blocks.filter("slice = -1").select("block", "doc_ids", "n_bytes", "freqs").join(per_block, "block", "left")
