@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from callstats.llm.common import saved
 
 DIMS, BITS, BUCKETS = 4, 12, 256
+#: Bytes of ids that are sorted in one range.
+RANGE_BYTES = 32 << 20
 #: Words whose ids a worker keeps before it starts anew.
 KNOWN_WORDS = 1_200_000
 #: Marks that a tokenizer of words cuts off a word's end.
@@ -160,8 +162,8 @@ def _encoded(path: str, end_id: int):
                 vectors = np.stack([np.bincount((x.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(24), minlength=BUCKETS) for x in ids])
                 made = [np.append(x, end_id).astype(known.kind) for x in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(place(vectors)), pa.array([x.tobytes() for x in made], pa.binary())],
-                    ["doc_id", "curve", "ids"])
+                    [part["doc_id"], pa.array(place(vectors)), pa.array([x.nbytes for x in made], pa.int64()),
+                     pa.array([x.tobytes() for x in made], pa.binary())], ["doc_id", "curve", "size", "ids"])
     return of
 
 
@@ -232,7 +234,8 @@ def pack(docs: DataFrame, tokenizer_path: str, *, limit: int = 2048, end_id: int
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     encoded = saved(docs.select("doc_id", "text").mapInArrow(
-        _encoded(tokenizer_path, end_id), f"doc_id {id_type}, curve long, ids binary"), "encoded")
-    near = encoded.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
+        _encoded(tokenizer_path, end_id), f"doc_id {id_type}, curve long, size long, ids binary"), "encoded")
+    ranges = max((encoded.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    near = encoded.repartitionByRange(ranges, "curve", "doc_id").sortWithinPartitions("curve", "doc_id")
     schema = f"doc_id {id_type}, {PIECE}" + ", ids array<int>" * with_ids
     return near.select("doc_id", "ids").mapInArrow(_packed(limit, id_kind(tokenizer_path), with_ids), schema)

@@ -26,31 +26,32 @@ def _medians(points: DataFrame, nodes: dict[int, int], rounding: float) -> dict[
     """For each node and its dimension, the position up to which half of its bytes lie."""
     spark, width = points.sparkSession, VALUE_BITS + TEXT_BITS + PART_BITS
     found: dict[int, int] = {}
-    open_cells = {node: (0, 0, 0, None) for node in nodes}  # first position, bytes before, bits fixed, half
+    open_cells = {node: (0, 0.0, 0, None) for node in nodes}  # first position, bytes before, bits fixed, half
+    ordered = Window.partitionBy("of").orderBy("cell")
     while open_cells:
-        frame = spark.createDataFrame([(n, nodes[n], lo, max(0, width - bits - CELL_BITS), width - bits)
-                                       for n, (lo, _, bits, _) in open_cells.items()],
-                                      "of long, dim int, lo long, shift int, span int")
+        frame = spark.createDataFrame([(n, nodes[n], lo, max(0, width - bits - CELL_BITS), width - bits, before, half)
+                                       for n, (lo, before, bits, half) in open_cells.items()],
+                                      "of long, dim int, lo long, shift int, span int, before double, half double")
         # One row per open node, and there are fewer nodes than shards.
         at = F.expr("positions[dim]")
         cells = (points.join(F.broadcast(frame), points["node"] == frame["of"]).withColumn("at", at)
                  .filter("shiftright(at, span) = shiftright(lo, span)")
-                 .groupBy("of", F.expr("shiftright(at - lo, shift)").alias("cell")).agg(F.sum("bytes").alias("bytes"))
-                 .collect())
-        for node, (lo, before, bits, half) in list(open_cells.items()):
-            own = sorted((r["cell"], r["bytes"]) for r in cells if r["of"] == node)
-            half = sum(b for _, b in own) / 2 if half is None else half
+                 .groupBy("of", "before", "half", F.expr("shiftright(at - lo, shift)").alias("cell")).agg(F.sum("bytes").alias("bytes")))
+        node = Window.partitionBy("of")
+        cells = cells.select("of", "cell", "bytes", F.coalesce("half", F.sum("bytes").over(node) / 2).alias("half"),
+                             (F.col("before") + F.sum("bytes").over(ordered)).alias("up_to"),
+                             (F.col("cell") == F.max("cell").over(node)).alias("last"))
+        # The first cell that reaches half of a node's bytes.
+        hit = cells.filter("up_to >= half or last").withColumn("n", F.row_number().over(ordered)).filter("n = 1").collect()
+        for r in hit:
+            lo, _, bits, _ = open_cells.pop(r["of"])
             shift = max(0, width - bits - CELL_BITS)
-            for cell, size in own:
-                if before + size >= half or cell == own[-1][0]:
-                    break
-                before += size
-            first, end = lo + (cell << shift), lo + (cell + 1 << shift) - 1
-            if size > rounding and shift:
-                open_cells[node] = (first, before, width - shift, half)
+            before = r["up_to"] - r["bytes"]
+            first, end = lo + (r["cell"] << shift), lo + (r["cell"] + 1 << shift) - 1
+            if r["bytes"] > rounding and shift:
+                open_cells[r["of"]] = (first, before, width - shift, r["half"])
             else:
-                found[node] = end if before + size - half <= half - before else first - 1
-                del open_cells[node]
+                found[r["of"]] = end if r["up_to"] - r["half"] <= r["half"] - before else first - 1
     return found
 
 
