@@ -10,6 +10,8 @@ a micro-batch replayed after a failure appends nothing twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from callstats.functions.clock import LOCAL_OFFSET_HOURS, local_day
 from callstats.sources.tables import SCHEMAS, check_schema
 from callstats.streaming.facts import DayFacts, trigger_limit
 
+#: File footers that are read at the same time.
+FOOTERS_AT_ONCE = 32
 # How each raw table is dated in its stored form.
 DAY_OF = {
     "queue_calls": lambda: local_day("time_start", -LOCAL_OFFSET_HOURS),
@@ -36,9 +40,13 @@ def ingest_store(spark: SparkSession, name: str, table_root: str) -> DayFacts:
 def check_batch_files(spark: SparkSession, batch: DataFrame, name: str) -> None:
     """Raise when a file of the batch does not carry exactly the declared columns and types."""
     files = [r[0] for r in batch.select(F.col("_metadata.file_path")).distinct().collect()]
-    for path in files:
+
+    def check(path: str) -> None:
         check_schema(spark.read.parquet(path).schema, SCHEMAS[name], f"{name} file {path}")
 
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, files))
+
 
 def ingest_batch(spark: SparkSession, name: str, batch: DataFrame, table_root: str, *,
                  check_files: bool = True) -> list:
