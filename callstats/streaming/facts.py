@@ -1,30 +1,30 @@
-"""Append-only rows stored by day, each key kept once.
+"""Rows stored by day in a catalog table, each key kept once.
 
-Every append is a folder of its own, and counts once Spark has marked it
-complete. An append that was cut short is never read, and its replay writes a
-new folder. Copies of a row carry the same time and id, so a new batch is
-checked against the stored keys of its own days and id ranges only; ids are
-given in arrival order, so those are mostly the newest.
+The table is plain Parquet, partitioned by day. A batch adds the rows whose keys
+are not stored yet, so one that is repeated after a stop adds what was missing.
+Copies of a row carry the same time and id, so a batch is checked against the
+stored keys of its own days and id ranges only; ids are given in arrival
+order, so those are mostly the newest.
 
-``compact`` merges the appends' small files by day. One marker switches readers
-from the appends to the merged files, so they see either, never both or neither.
+``compact`` merges the small files of a day into a new folder and points the day's
+partition there.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from callstats.sources import store
-from callstats.sources.partitioned import PartitionedStore
 
 # Ids per range that a batch is checked against.
 ID_BLOCK = 1_000_000
-APPEND = "_append="
 
 
 def trigger_limit(files: int | None) -> dict[str, int]:
@@ -35,7 +35,8 @@ def trigger_limit(files: int | None) -> dict[str, int]:
 class DayFacts:
     """Rows with a ``day`` column under ``root``, unique on ``keys`` (the last key is the id).
 
-    One load appends at a time; one compaction may run beside it.
+    The catalog's table is named after ``root`` and made on first use, with the
+    days that are stored there already. One load or compaction runs at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys=("day", "id"),
@@ -44,50 +45,28 @@ class DayFacts:
             raise ValueError("a day-partitioned store needs a day column")
         self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
         self.block = block
-        self.merged = PartitionedStore(spark, f"{self.root}/_merged", "day", schema)
-
-    def _state(self) -> tuple[dict[str, str], list[str], list[str]]:
-        """Folders of merged days, appends merged into them, and complete appends still on their own."""
-        days, notes = self.merged.state()
-        done = notes.get("appends", [])
-        names = {n for n in store.list_names(self.spark, self.root) if n.startswith(APPEND)} - set(done)
-        return days, done, sorted(n for n in names if store.exists(self.spark, f"{self.root}/{n}/{store.SUCCESS}"))
-
-    def _parts(self, days: dict[str, str], appends: list[str]) -> list[DataFrame]:
-        """Merged and appended rows, each with the hidden file columns of a scan."""
-        parts = [self.merged.read(paths=days)] if days else []
-        if appends:
-            stored = StructType(self.schema.fields + [StructField(APPEND[:-1], StringType())])
-            parts.append(self.spark.read.schema(stored).option("basePath", self.root)
-                         .parquet(*[f"{self.root}/{n}" for n in appends]))
-        return parts
-
-    def _rows(self, days: dict[str, str], appends: list[str], only=None) -> DataFrame:
-        if only is not None:
-            wanted = {str(d) for d in only}
-            days = {d: path for d, path in days.items() if d in wanted}
-        parts = [p.select(*self.schema.fieldNames()) for p in self._parts(days, appends)]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        return rows if only is None else rows.filter(F.col("day").isin(*list(only)))
+        self.name = f"callstats_{hashlib.md5(self.root.encode()).hexdigest()}"
+
+    def _table(self) -> DataFrame:
+        if self.spark.catalog.tableExists(self.name):
+            # Another session, such as a stream's, may have added files.
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet PARTITIONED BY (day) LOCATION '{self.root}'")
+            if store.exists(self.spark, self.root):
+                self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        return self.spark.table(self.name)
 
     def read(self, days=None) -> DataFrame:
         """Stored rows (of ``days`` only, when given), each key once."""
-        merged, _, appends = self._state()
-        return self._rows(merged, appends, days)
+        rows = self._table().select(*self.schema.fieldNames())
+        return rows if days is None else rows.filter(F.col("day").isin(*list(days)))
 
     def files(self) -> DataFrame:
         """(day, path, bytes) of the data files that a reader opens now."""
-        merged, _, appends = self._state()
-        return self._files(merged, appends)
-
-    def _files(self, merged: dict[str, str], appends: list[str]) -> DataFrame:
-        parts = [p.select("day", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
-                 for p in self._parts(merged, appends)]
-        if not parts:
-            return self.spark.createDataFrame([], "day date, path string, bytes long")
-        return reduce(DataFrame.unionByName, parts).distinct()
+        return self._table().select("day", F.col("_metadata.file_path").alias("path"),
+                                    F.col("_metadata.file_size").alias("bytes")).distinct()
 
     def _near(self, blocks: list[int]) -> Column:
         """Ids in the given blocks, as ranges that file statistics can answer."""
@@ -120,8 +99,8 @@ class DayFacts:
         """Store rows returned by ``fresh``, if there are any."""
         if fresh.isEmpty():
             return
-        path = store.new_version(self.root).rsplit("/", 1)[1]
-        fresh.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/{APPEND}{path}")
+        columns = self._table().columns
+        fresh.select(*columns).hint("rebalance", "day").write.insertInto(self.name)
 
     def append_new(self, rows: DataFrame) -> list:
         """Append the rows whose key is not stored yet; return the days they fall on."""
@@ -134,28 +113,32 @@ class DayFacts:
         finally:
             new.unpersist()
 
-    def compact(self, target_bytes: int = 128 << 20) -> list:
-        """Merge all complete appends into files of about ``target_bytes``; return the days rewritten.
+    def compact(self, target_bytes: int = 128 << 20, *, session_only: bool = False) -> list[str]:
+        """Merge each day's files into files of about ``target_bytes``; return the folders no longer read.
 
-        Days without new appends are left as they are, so a second call does
-        nothing. Rows that arrive meanwhile stay in their own appends. Replaced
-        files are no longer read but stay in place for readers that began
-        before; ``replaced`` names their folders.
+        A day is switched to its new folder at once, so readers see its old
+        files or its new ones, and a stop leaves every day whole. Days that have
+        no more files than they need are left as they are. The catalog alone
+        knows the new folders, so it must outlast the session, unless
+        ``session_only`` says that the table need not. Old folders stay in place for
+        readers that began before.
         """
-        merged, done, appends = self._state()
-        if not appends:
+        if not session_only and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            raise ValueError("compaction needs a catalog that outlasts the session")
+        sizes = self.files().groupBy("day").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect()
+        pieces = {r["day"]: max(1, math.ceil(r["bytes"] / target_bytes)) for r in sizes}
+        pieces = {r["day"]: pieces[r["day"]] for r in sizes if r["files"] > pieces[r["day"]]}
+        if not pieces:
             return []
-        new = {r["day"] for r in self._files({}, appends).select("day").distinct().collect()}
-        sizes = (self._files(merged, appends).filter(F.col("day").isin(*new)).groupBy("day")
-                 .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect())
-        pieces = {r["day"]: min(r["files"], math.ceil(r["bytes"] / target_bytes)) for r in sizes}
         # Days of several files spread their rows over them by id.
-        large = [F.lit(x) for day, n in pieces.items() if n > 1 for x in (day, n)]
-        count = F.coalesce(F.try_element_at(F.create_map(*large), F.col("day")), F.lit(1)) if large else F.lit(1)
-        self.merged.replace(self._rows(merged, appends, sorted(new)), new, notes={"appends": done + appends},
-                            file_key=F.pmod(F.xxhash64(self.keys[-1]), count))
-        return sorted(new)
-
-    def replaced(self) -> list[str]:
-        """Folders of appends that merged files have replaced."""
-        return [f"{self.root}/{name}" for name in self._state()[1]]
+        count = F.try_element_at(F.create_map(*[F.lit(x) for pair in pieces.items() for x in pair]), F.col("day"))
+        merged = f"{self.root}-merged/{uuid.uuid4().hex}"
+        (self.read(pieces).repartition("day", F.pmod(F.xxhash64(self.keys[-1]), count))
+         .write.partitionBy("day").parquet(merged))
+        replaced = []
+        for day in pieces:
+            one = f"{self.name} PARTITION (day = DATE'{day}')"
+            told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {one}").filter("col_name = 'Location'").collect()
+            replaced += [r["data_type"] for r in told][:1]
+            self.spark.sql(f"ALTER TABLE {one} SET LOCATION '{merged}/day={day}'")
+        return replaced

@@ -77,7 +77,8 @@ def read_ingested(spark: SparkSession, name: str, table_root: str) -> DataFrame:
     return ingest_store(spark, name, table_root).read()
 
 
-def compact_ingested(spark: SparkSession, name: str, table_root: str, target_bytes: int = 128 << 20) -> DataFrame:
+def compact_ingested(spark: SparkSession, name: str, table_root: str, target_bytes: int = 128 << 20, *,
+                     session_only: bool = False) -> DataFrame:
     """Merge the small files of a continuous load; one row per stored day of the table as it is then.
 
     day, calls (rows), talk_ms (null taken as 0), and the data files that a
@@ -87,7 +88,7 @@ def compact_ingested(spark: SparkSession, name: str, table_root: str, target_byt
     count = lambda when: table.files().groupBy("day").agg(F.count("*").alias(f"files_{when}"))
     # Fixed before the merge: one row per day.
     before = spark.createDataFrame(count("before").collect(), "day date, files_before long")
-    table.compact(target_bytes)
+    table.compact(target_bytes, session_only=session_only)
     figures = table.read().groupBy("day").agg(
         F.count("*").alias("calls"), F.sum(F.coalesce("ts_servicing_ms", F.lit(0))).cast("long").alias("talk_ms"))
     return (figures.join(F.broadcast(before), "day", "left").join(F.broadcast(count("after")), "day")

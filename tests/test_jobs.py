@@ -80,6 +80,9 @@ def test_ingest_stream_survives_restart_and_late_copies(spark):
     assert sorted(r.id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
     files = spark.read.parquet(table)
     assert files.count() == 6
+    # A new session without a lasting catalog finds the stored days again.
+    spark.sql(f"DROP TABLE {SI.ingest_store(spark, 'queue_calls', table).name}")
+    assert SI.read_ingested(spark, "queue_calls", table).count() == 6
     assert {r.day for r in stored.collect()} == {dt.date(2026, 1, 10)}
 
 
@@ -90,23 +93,26 @@ def test_compaction_keeps_every_row_once_and_the_load_goes_on(spark, tmp_path):
     for at in range(0, 12, 3):
         load(rows[at:at + 3])
     before = sorted(SI.read_ingested(spark, "queue_calls", table).collect())
-    # A merge that was stopped before its marker was written changes nothing.
     stored = SI.ingest_store(spark, "queue_calls", table)
-    stored.read().withColumn("_part", F.col("day")).write.partitionBy("_part").parquet(f"{table}/_merged/v0-stopped")
+    with pytest.raises(ValueError, match="outlasts"):
+        stored.compact()
+    # A merge that was stopped before it switched a day changes nothing.
+    stored.read().write.partitionBy("day").parquet(f"{table}-merged/stopped")
     assert sorted(SI.read_ingested(spark, "queue_calls", table).collect()) == before
-    found = {r.day.day: r[1:] for r in SI.compact_ingested(spark, "queue_calls", table).collect()}
+    found = {r.day.day: r[1:] for r in SI.compact_ingested(spark, "queue_calls", table, session_only=True).collect()}
     assert found == {10: (4, 30_000, 4, 1), 11: (4, 18_000, 4, 1), 12: (4, 26_000, 4, 1)}
     assert sorted(SI.read_ingested(spark, "queue_calls", table).collect()) == before
-    assert stored.compact() == [] and len(stored.replaced()) == 4
+    assert stored.compact(session_only=True) == []
     # Old rows that come again add nothing; a new one is stored, and only its day is merged again.
     load([rows[0], rows[5], queue_call(13, ts(11, 13))])
     assert sorted(r.id for r in stored.read().collect()) == list(range(1, 14))
-    assert stored.compact() == [dt.date(2026, 1, 11)]
+    replaced = stored.compact(session_only=True)
+    assert [path.rsplit("/", 1)[1] for path in replaced] == ["day=2026-01-11"]
     assert sorted(r.id for r in stored.read().collect()) == list(range(1, 14))
     # Large days keep several files, never more than before.
     load([queue_call(i, ts(20, 9)) for i in range(20, 40)])
     load([queue_call(i, ts(20, 9)) for i in range(40, 60)])
-    stored.compact(target_bytes=10)
+    stored.compact(target_bytes=10, session_only=True)
     assert stored.files().filter("day = date'2026-01-20'").count() <= 2
     assert stored.read([dt.date(2026, 1, 20)]).count() == 40
 
