@@ -62,6 +62,17 @@ def test_full_buckets_are_split_and_the_directory_doubles():
     assert exact.split_buckets({0: 9, 1: 9}, 10, 3) == [0, 1, 2, 2, 4, 4, 4, 4]
 
 
+def test_owners_chain_texts_that_share_a_key(spark):
+    texts = ["red", "blue", "red", "green", "blue", "red"]
+    made = spark.createDataFrame([(i, 5 << 60, t, hashlib.sha256(t.encode()).hexdigest()) for i, t in enumerate(texts)],
+                                 "doc_id long, key long, text string, text_sha256 string").repartition(3)
+    _, index = exact.build_index(made, made, 10, 4)
+    entries = index.collect()
+    assert sorted(r["link"] for r in entries) == [1, 2, 3]
+    assert {(r["text_sha256"], r["keep_id"], r["group_size"]) for r in entries} == {
+        (hashlib.sha256(t.encode()).hexdigest(), texts.index(t), texts.count(t)) for t in texts}
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     text = "The Cat sat\ton  the mat the cat sat on the mat"
     words = text.lower().split()
