@@ -1,13 +1,17 @@
-"""Remove long passages that occur elsewhere, by the order of the bytes that follow each position.
+"""Remove long passages that occur elsewhere, by the longest factor that occurs before each position.
 
 Only strings that can recur are put in suffix order. The hashes of short grams
 pick an anchor in every window of ``length`` bytes: the gram with the smallest
 hash. Equal windows have equal anchors, so a window whose anchor occurs once in
 all texts is unique. Stretches of windows with a recurring anchor go to the
-task that owns it. There the positions are sorted by the ``length`` bytes that
-follow, equal ones by place in the corpus. In that order, an entry whose
-neighbour before it has the same bytes occurs earlier too; the others are first
-copies.
+task that owns it. There the positions are put in suffix order, by the ``length``
+bytes that follow and then by place in the corpus. The longest factor that also
+starts earlier is shared with the nearest entry of a smaller place, before or
+after in that order. A window whose factor fills it is a later copy.
+
+An anchor with many different neighbours is not matched in one task. Equal
+windows hold their anchor at the same place, so they also share the bytes around
+it, and those deal the windows of a frequent anchor to different owners.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 from callstats.llm.common import saved, text_of
 
 GRAM = 64
+#: Parts into which the windows of a frequent anchor are cut, by where they hold it.
+PARTS = 4
 #: Bytes of texts hashed together.
 CHUNK = 1 << 19
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -62,8 +68,8 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def stretches(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int, int, bool]]:
-    """(text, first window, last window, anchor, whether the anchor occurs twice in the stretch)."""
+def stretches(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int, int, int, bool]]:
+    """(text, first window, last window, anchor, its first place, whether it occurs twice in the stretch)."""
     width = length - GRAM + 1
     pieces = [(i, at, t[at:at + CHUNK + length - 1]) for i, t in enumerate(texts)
               for at in range(0, max(0, len(t) - length + 1), CHUNK)]
@@ -94,12 +100,38 @@ def stretches(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int,
             shift = np.array([at for _, at, _ in group]) - starts
             yield from zip(np.array([i for i, _, _ in group])[owner].tolist(), (first + shift[owner]).tolist(),
                            (last + shift[owner]).tolist(), anchor[first].view(np.int64).tolist(),
-                           (first + left != last + right).tolist())
+                           (first + left + shift[owner]).tolist(), (first + left != last + right).tolist())
             group = []
         if piece:
             group.append(piece)
 
 
+def parted(data: bytes, a: int, b: int, anchor: int, at: int, length: int) -> list[tuple[int, int, int]]:
+    """(first window, last window, owner) of the parts of the windows ``a`` to ``b``, which hold ``anchor`` from ``at``.
+
+    Windows that hold it once are owned by what all windows of their part have
+    in common. Those that hold it more often, as in periodic text, stay together.
+    """
+    gram, step = data[at:at + GRAM], (length - GRAM) // PARTS + 1
+    made: list[tuple[int, int, int]] = []
+    while a <= b and at >= 0:
+        after = data.find(gram, at + 1, b + length)
+        both = b + 1 if after < 0 else after + GRAM - length
+        while a <= min(b, at, both - 1):
+            part = (at - a) // step
+            edge = at - part * step
+            last = min(b, both - 1, edge)
+            common = data[edge:edge - step + 1 + length]
+            made.append((a, last, anchor ^ xxhash.xxh3_64_intdigest(common, part + 1) - (1 << 63)))
+            a = last + 1
+        if a <= min(b, at):
+            first = made.pop()[0] if made and made[-1][2] == anchor else a
+            made.append((first, min(b, at), anchor))
+            a = min(b, at) + 1
+        at = after
+    return made
+
+
 def _anchors(length: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +139,7 @@ def _anchors(length: int):
                 part = batch.slice(at, 500)
                 texts = [t.as_py().encode() for t in part["text"]]
                 found: list[list[int]] = [[] for _ in texts]
-                for i, _, _, anchor, twice in stretches(texts, length):
+                for i, _, _, anchor, _, twice in stretches(texts, length):
                     found[i] += [anchor] * (1 + twice)
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "anchors"])
     return of
@@ -120,12 +152,17 @@ def _cut(length: int):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [t.as_py().encode() for t in part["text"]]
-                shared = [set(s.as_py()) for s in part["shared"]]
+                shared, frequent = ([set(s.as_py()) for s in part[c]] for c in ("shared", "frequent"))
                 found: list[list[dict]] = [[] for _ in texts]
-                for i, a, b, anchor, _ in stretches(texts, length):
-                    if anchor in shared[i]:
+                for i, first, last, anchor, place, _ in stretches(texts, length):
+                    if anchor not in shared[i]:
+                        continue
+                    parts = [(first, last, anchor)]
+                    if anchor in frequent[i]:
+                        parts = parted(texts[i], first, last, anchor, place, length)
+                    for a, b, owner in parts:
                         key = xxhash.xxh3_64_intdigest(texts[i][a:b + length]) - (1 << 63)
-                        found[i].append({"start": a, "end": b + length, "anchor": anchor, "key": key})
+                        found[i].append({"start": a, "end": b + length, "anchor": owner, "key": key})
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["id"], part["text"], pa.array(found, STRETCHES)], ["doc_id", "id", "text", "cuts"])
     return of
@@ -156,16 +193,56 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["anchor", "key", "n", "first_id", "first_start", "bytes"])
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length`` bytes from each position (8 at least), by doubling."""
+def suffix_ranks(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
+    """Ranks of the bytes from each position, by doubling: for GRAM bytes, twice as many, and so on to ``length``."""
     wide = np.lib.stride_tricks.sliding_window_view(data, 8)
     rank = np.unique(np.ascontiguousarray(wide).view(">u8").ravel().astype(np.uint64), return_inverse=True)[1].astype(np.uint64)
-    known = 8
+    known, made = 8, {}
     while known < length:
         step = min(known, length - known)
         rank = np.unique(rank[:-step] << np.uint64(32) | rank[step:], return_inverse=True)[1].astype(np.uint64)
         known += step
-    return rank
+        if known >= GRAM:
+            made[known] = rank.astype(np.uint32)
+    return made
+
+
+def common_bytes(ranks: dict[int, np.ndarray], suffixes: np.ndarray) -> np.ndarray:
+    """What each suffix shares with the one before it: all ``length`` bytes, or as many whole grams as the ranks tell."""
+    length = max(ranks)
+    shared = np.zeros(len(suffixes), np.int64)
+    same = ranks[length][suffixes[1:]] == ranks[length][suffixes[:-1]]
+    shared[1:][same] = length
+    rest = np.flatnonzero(~same) + 1
+    for width in sorted(ranks, reverse=True)[1:]:
+        fits = rest[shared[rest] + width <= length]
+        far = shared[fits]
+        shared[fits[ranks[width][suffixes[fits] + far] == ranks[width][suffixes[fits - 1] + far]]] += width
+    return shared
+
+
+def before_smaller(places: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Bytes shared with the nearest entry before each one that has a smaller place; 0 if there is none.
+
+    ``shared`` is what neighbours have in common. An entry skips those with
+    larger places by their own nearest ones, until nothing is shared.
+    """
+    shared, at = shared.copy(), np.arange(len(places)) - 1
+    shared[:1] = 0
+    going = np.flatnonzero(shared)
+    going = going[places[at[going]] > places[going]]
+    while len(going):
+        passed = at[going]
+        shared[going], at[going] = np.minimum(shared[going], shared[passed]), at[passed]
+        going = going[shared[going] > 0]
+        going = going[places[at[going]] > places[going]]
+    return shared
+
+
+def longest_previous(places: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Length of the longest factor from each entry of the suffix order that also starts at a smaller place."""
+    behind = np.append(shared[1:], 0)[::-1]
+    return np.maximum(before_smaller(places, shared), before_smaller(places[::-1], behind)[::-1])
 
 
 def _ranges(flags: np.ndarray) -> list[int]:
@@ -181,16 +258,17 @@ def match(slices: list[tuple], length: int) -> list[tuple[list[int], list[int]]]
     data = np.frombuffer(b"".join(slices[i][3] for i in order), np.uint8)
     sizes = np.array([len(slices[i][3]) for i in order])
     ends = np.cumsum(sizes)
-    rank = suffix_ranks(data, length)
+    ranks = suffix_ranks(data, length)
     inside = np.zeros(len(data) + 1, np.int64)
     np.add.at(inside, ends - sizes, 1)
     np.add.at(inside, ends - length + 1, -1)
-    windows = np.flatnonzero(np.cumsum(inside)[:len(rank)])
-    suffixes = windows[np.argsort(rank[windows], kind="stable")]
-    same = rank[suffixes[1:]] == rank[suffixes[:-1]]
+    windows = np.flatnonzero(np.cumsum(inside)[:len(ranks[length])])
+    suffixes = windows[np.argsort(ranks[length][windows], kind="stable")]
+    shared = common_bytes(ranks, suffixes)
     earlier, other = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    earlier[suffixes[1:][same]] = True
-    other[suffixes[1:][same]] = other[suffixes[:-1][same]] = True
+    earlier[suffixes] = longest_previous(suffixes, shared) == length
+    # The longest factor that starts anywhere else is shared with a neighbour.
+    other[suffixes] = np.maximum(shared, np.append(shared[1:], 0)) == length
     made: list = [None] * len(slices)
     for i, a, b in zip(order, (ends - sizes).tolist(), (ends - length + 1).tolist()):
         made[i] = (_ranges(other[a:b] | (slices[i][0] > 1)), _ranges(earlier[a:b]))
@@ -252,7 +330,8 @@ def _removed(length: int):
     return of
 
 
-def repeated_passages(docs: DataFrame, *, length: int = 400, keep_first: bool = True) -> DataFrame:
+def repeated_passages(docs: DataFrame, *, length: int = 400, keep_first: bool = True,
+                      frequent: int = 1000) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, spans, kept_sha256.
 
     ``spans`` are the byte ranges [start, end) covered by strings of ``length``
@@ -260,20 +339,24 @@ def repeated_passages(docs: DataFrame, *, length: int = 400, keep_first: bool =
     ``keep_first`` only where they start at an earlier place, by doc_id and
     position. Matches lie within single documents and are judged on the texts
     as they came. kept_sha256 is the digest of the remaining bytes. Null and
-    short texts keep all they have. Only ``doc_id`` and ``text`` are read.
+    short texts keep all they have. Only ``doc_id`` and ``text`` are read. The
+    windows of anchors that occur more than ``frequent`` times are dealt to
+    several tasks; this changes no result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.md5(text_of(docs)).alias("id"), text_of(docs).alias("text"))
     anchors = saved(texts.select("id", "text").mapInArrow(_anchors(length), "id string, anchors array<long>"), "anchors")
     every = anchors.select("id", F.explode("anchors").alias("anchor"))
-    shared = every.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = saved(every.distinct().join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared")), "wanted")
+    shared = every.groupBy("anchor").count().filter("count > 1").select(
+        "anchor", F.when(F.col("count") > frequent, F.col("anchor")).alias("often"))
+    wanted = saved(every.distinct().join(shared, "anchor").groupBy("id").agg(
+        F.collect_list("anchor").alias("shared"), F.collect_list("often").alias("frequent")), "wanted")
     joined = texts.join(wanted, "id", "left")
     # Texts without a recurring anchor are done; the others are cut at theirs.
-    marked = saved(joined.select("doc_id", "id", F.when(F.col("shared").isNotNull(), F.col("text")).alias("text"), "shared",
+    marked = saved(joined.select("doc_id", "id", F.when(F.col("shared").isNotNull(), F.col("text")).alias("text"), "shared", "frequent",
                                  F.octet_length("text").cast("long").alias("n_bytes"),
                                  F.when(F.col("shared").isNull(), F.sha2("text", 256)).alias("kept_sha256")), "marked")
-    cut = saved(marked.filter("shared is not null").select("doc_id", "id", "text", "shared")
+    cut = saved(marked.filter("shared is not null").select("doc_id", "id", "text", "shared", "frequent")
                 .mapInArrow(_cut(length), f"doc_id {id_type}, id string, text string, {CUTS}"), "cut")
     slices = cut.select("doc_id", "text", "cuts").mapInArrow(
         _slices, f"anchor long, key long, n long, first_id {id_type}, first_start long, bytes binary")

@@ -133,15 +133,16 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in chain}, 100: 100, 101: 100}
 
 
-@pytest.mark.parametrize("keep_first", [False, True])
-def test_repeated_passages(spark, texts, keep_first):
+@pytest.mark.parametrize("keep_first, frequent", [(False, 1000), (True, 1000), (False, 1), (True, 1)])
+def test_repeated_passages(spark, texts, keep_first, frequent):
     rows = [t for t in texts if t[0] is not None][:-2]
     seen: dict[bytes, int] = {}
     data = [(t or "").encode() for _, t, *_ in rows]
     for t in data:
         for i in range(len(t) - 399):
             seen[t[i:i + 400]] = seen.get(t[i:i + 400], 0) + 1
-    found = {r["doc_id"]: r for r in repeats.repeated_passages(spark.createDataFrame(rows, DOC), keep_first=keep_first).collect()}
+    found = {r["doc_id"]: r for r in repeats.repeated_passages(
+        spark.createDataFrame(rows, DOC), keep_first=keep_first, frequent=frequent).collect()}
     assert len(found) == len(rows)
     before = set()
     for (i, *_), t in zip(rows, data):
@@ -154,3 +155,30 @@ def test_repeated_passages(spark, texts, keep_first):
         kept = bytes(c for c, g in zip(t, gone) if not g)
         assert found[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest(), i
         assert sum(b - a for a, b in found[i]["spans"]) == sum(gone)
+
+
+def test_longest_previous_factors():
+    rng = random.Random(11)
+    for _ in range(20):
+        block = "".join(rng.choices("abc", k=90))
+        text = "".join(rng.choice([block, block[::-1], rng.choice("abc") * rng.randint(1, 80)]) for _ in range(12)).encode()
+        if len(text) < 400:
+            continue
+        ranks = repeats.suffix_ranks(np.frombuffer(text, np.uint8), 200)
+        suffixes = np.argsort(ranks[200], kind="stable")
+        found = repeats.longest_previous(suffixes, repeats.common_bytes(ranks, suffixes))
+        for i, got in zip(suffixes.tolist(), found.tolist()):
+            want = max((n for n in (64, 128, 192, 200) if text.find(text[i:i + n], 0, i + n - 1) >= 0), default=0)
+            assert got == want, i
+
+
+def test_windows_of_a_frequent_anchor_go_to_several_owners():
+    rng = random.Random(12)
+    core = prose(rng, 60).encode()[:150]
+    owners = set()
+    for _ in range(50):
+        text = prose(rng, 120).encode()[:350] + core + prose(rng, 120).encode()[:350]
+        parts = repeats.parted(text, 150, 350, 7, 380, 400)
+        assert [p[0] for p in parts] == [150, *[p[1] + 1 for p in parts[:-1]]] and parts[-1][1] == 350
+        owners |= {owner for _, _, owner in parts}
+    assert len(owners) > 100
