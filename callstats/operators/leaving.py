@@ -62,7 +62,10 @@ def with_risk(examples: DataFrame, rows: DataFrame) -> DataFrame:
     if examples.isEmpty():
         return rows.withColumn("risk", F.lit(0.5))
     model = LogisticRegression(labelCol="stopped", regParam=1e-3, maxIter=50).fit(examples)
-    return model.transform(rows).withColumn("risk", vector_to_array("probability")[1])
+    # A fitted model holds its session, which tasks cannot receive once it has observed a query; they get the weights alone.
+    figure = vector_to_array("features")
+    margin = sum(figure[i] * float(w) for i, w in enumerate(model.coefficients)) + F.lit(model.intercept)
+    return rows.withColumn("risk", 1 / (1 + F.exp(-margin)))
 
 
 def measures(found: DataFrame) -> dict[str, float | None]:

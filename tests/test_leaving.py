@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from callstats.operators import leaving
@@ -54,6 +56,20 @@ def test_tables_without_earlier_months(spark):
     assert [(r["UserID"], r["risk"]) for r in found] == [(1, 0.5)]
 
 
+def test_risks_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    people = spark.createDataFrame([([0.0], 1.0), ([0.0], 1.0), ([1.0], 0.0), ([1.0], 1.0), ([2.0], 0.0), ([2.0], 0.0)],
+                                   "moved array<double>, stopped double").withColumn("features", array_to_vector("moved"))
+    risks = dict(leaving.with_risk(people, people).select(F.col("moved")[0], "risk").distinct().collect())
+    assert 0 < risks[2.0] < risks[1.0] < risks[0.0] < 1
+    # Where all fared alike, the risk is certain.
+    for label in (0.0, 1.0):
+        alike = people.withColumn("stopped", F.lit(label))
+        assert {r["risk"] for r in leaving.with_risk(alike, people).collect()} == {label}
+
+
 def test_risks_hold_and_come_from_earlier_rows_alone(spark, tmp_path):
     path = os.path.join(data_root(), "sf0.01")
     table = Tables(spark, path).user_transactions
