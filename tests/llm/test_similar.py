@@ -8,6 +8,7 @@ import random
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from callstats.llm import divergence, divergence_sql, jaccard, periodic
@@ -119,3 +120,21 @@ def test_similar_documents(spark, monkeypatch, percent, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found if r["doc_id"] is not None} == want
     assert [r["component_id"] for r in found if r["doc_id"] is None] == [want[9][1]]
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_a_block_names_fewer_pairs_than_it_has_sets():
+    """Sets that could all be similar are joined by one pair each; refused pairs are not named again."""
+    size = 60
+
+    def named(refused, forest=True):
+        same = [np.arange(size, dtype=np.int64) if c in ("node", "root") else np.full(size, 100 * (c == "n")) for c in
+                ("key", "i", "j", "node", "root", "n")]
+        bits = pa.array([[7] * jaccard.PARTS] * size, pa.list_(pa.int64()))
+        batch = pa.RecordBatch.from_arrays([*map(pa.array, same), bits, pa.array(refused, pa.list_(pa.int64()))],
+                                           ["key", "i", "j", "node", "root", "n", "bits", "refused"])
+        return [(r["a"], r["b"]) for made in jaccard._compared(90, forest)(iter([batch])) for r in made.to_pylist()]
+
+    assert named([None] * size) == [(0, i) for i in range(1, size)]
+    others = named([list(range(1, size)), *[[0]] * (size - 1)])
+    assert others == [(1, i) for i in range(2, size)]
+    assert len(named([None] * size, forest=False)) == size * (size - 1) // 2
