@@ -118,7 +118,9 @@ class DailyFigures:
         upsert batch name, or a stream's checkpoint-stable epoch tag).
         Returns whether the totals changed.
         """
+        rows = rows.persist()
         fresh = self.facts.fresh(rows)
+        rows.unpersist()
         try:
             changed = False
             if not self.merged(batch_id):

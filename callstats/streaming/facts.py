@@ -82,24 +82,26 @@ class DayFacts:
     def fresh(self, rows: DataFrame) -> DataFrame:
         """The rows of a batch whose key is not stored yet, computed once and kept (persisted).
 
-        Call ``append`` with the result, then ``unpersist`` it.
+        Call ``append`` with the result, then ``unpersist`` it. ``rows`` are read
+        twice, so persist them if they are costly to compute.
         """
-        rows = rows.select(*self.schema.fieldNames()).dropDuplicates(self.keys).persist()
+        rows = rows.select(*self.schema.fieldNames())
         block = F.floor(F.col(self.keys[-1]) / self.block).alias("block")
         touched = rows.select("day", block).distinct().collect()
-        if not touched:
-            return rows
-        stored = self.read(sorted({r["day"] for r in touched})).filter(self._near(sorted({r["block"] for r in touched})))
-        new = rows.join(stored.select(*self.keys), self.keys, "left_anti").persist()
+        new = rows.dropDuplicates(self.keys)
+        if touched:
+            stored = self.read(sorted({r["day"] for r in touched})).filter(self._near(sorted({r["block"] for r in touched})))
+            new = new.join(stored.select(*self.keys), self.keys, "left_anti")
+        new = new.persist()
         new.count()
-        rows.unpersist()
         return new
 
     def append(self, fresh: DataFrame) -> None:
         """Store rows returned by ``fresh``, if there are any."""
         if fresh.isEmpty():
             return
-        columns = self._table().columns
+        # The table was made when its keys were read; its names need no new listing of its files.
+        columns = self.spark.table(self.name).columns
         fresh.select(*columns).hint("rebalance", "day").write.insertInto(self.name)
 
     def append_new(self, rows: DataFrame) -> list:

@@ -219,7 +219,9 @@ class OperatorCounts:
 
     def merge(self, rows: DataFrame, batch_id) -> list:
         """Store one batch's counted rows and add them to the kept counts; return touched days."""
+        rows = rows.persist()
         fresh = self.facts.fresh(rows)
+        rows.unpersist()
         try:
             touched = [r["day"] for r in fresh.select("day").distinct().collect()]
             if touched and not self.counts.has_version(str(batch_id)):

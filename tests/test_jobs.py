@@ -117,6 +117,16 @@ def test_compaction_keeps_every_row_once_and_the_load_goes_on(spark, tmp_path):
     assert stored.read([dt.date(2026, 1, 20)]).count() == 40
 
 
+def test_a_batch_is_kept_in_memory_once(spark, tmp_path):
+    stored = SI.ingest_store(spark, "queue_calls", f"{tmp_path}/table")
+    batch = lambda ids: frame(spark, "queue_calls", [queue_call(i, ts(10, 12)) for i in ids]).withColumn("day", F.to_date("time_start"))
+    assert len(stored.append_new(batch([1, 2, 2]))) == 1
+    new = stored.fresh(batch([2, 3, 3]))
+    assert new._jdf.queryExecution().executedPlan().toString().count("InMemoryRelation") == 1
+    assert [r.id for r in new.collect()] == [3]
+    new.unpersist()
+
+
 def test_ingest_rejects_a_file_with_another_schema(spark):
     base = tempfile.mkdtemp(prefix="callstats-ingest-bad-")
     feed = f"{base}/feed"
