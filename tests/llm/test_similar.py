@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from callstats.llm import divergence, divergence_sql, jaccard, periodic
+from callstats.llm.common import likely_in
 
 DOC = "doc_id long, text string, lang string, source string, runs string, root string"
 
@@ -122,6 +123,36 @@ def test_similar_documents(spark, monkeypatch, percent, block):
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_only_sets_that_may_be_similar_are_sent(spark, monkeypatch):
+    """Texts that share one half only have equal segments, but their bitmaps differ too much."""
+    half = " ".join(f"a{i}" for i in range(300))
+    texts = [f"{half} " + " ".join(f"b{k}x{i}" for i in range(30 + 4 * k)) for k in range(12)]
+    texts += [" ".join(f"c{i}" for i in range(200)), " ".join(f"c{i}" for i in range(201))]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOC)
+    sent, judged = [], jaccard.judged
+
+    def counted(pairs, sets, percent):
+        found = judged(pairs, sets, percent)
+        sent.append((pairs.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(jaccard, "judged", counted)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.similar_documents(docs).collect()}
+    assert found == plain_components(list(enumerate(texts)), 90)
+    assert all(pairs == compared for pairs, compared in sent)
+
+
+def test_rows_left_out_before_a_join_have_no_partner(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) AS id", "cast(id % 5 AS string) AS name")
+    keys = rows.filter("id % 100 = 3 OR id IS NULL").selectExpr("id AS of_id", "name AS of_name")
+    left = likely_in(rows, ["id", "name"], keys, ["of_id", "of_name"])
+    assert left.columns == ["id", "name"]
+    found = {r["id"] for r in left.collect()}
+    assert found >= {None, *range(3, 20_000, 100)}
+    assert len(found) < 250
+    assert likely_in(rows, ["id"], keys.limit(0), ["of_id"]).count() == 0
+
+
 def test_a_block_names_fewer_pairs_than_it_has_sets():
     """Sets that could all be similar are joined by one pair each; refused pairs are not named again."""
     size = 60
