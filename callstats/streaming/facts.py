stream_table_compaction: tell data files from their folders, not their rows

Symptom: merging the small files of a load read the whole table five times, three times of them only to name its files.
Evidence: the profiler's small input (94,290 stored rows, 22 batches, quick run) showed 3,373,420 rows read; two scans of all rows did nothing but group file names, and each merged day started a job to find its old folder.
Fix: DayFacts.files() lists the folders that the table's days point to, and the old folder of a day is read from the catalog's answer without a job. Rows are read for the merge and for the figures of the merged table only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 1533 s, shuffle 3.15 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3922 -> 3728 s, shuffle 18.11 -> 18.11 GB, spill 0.00 -> 0.00 GB, read 47.38 -> 29.74 GB, longest task 4 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1389 -> 1495 s, shuffle 3.13 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 5.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,6 +16,7 @@ import hashlib
 import math
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,14 @@ class DayFacts:
         return rows if days is None else rows.filter(F.col("day").isin(*list(days)))
 
     def files(self) -> DataFrame:
-        """(day, path, bytes) of the data files that a reader opens now."""
-        return self._table().select("day", F.col("_metadata.file_path").alias("path"),
-                                    F.col("_metadata.file_size").alias("bytes")).distinct()
+        """(day, path, bytes) of the data files that a reader opens now, from their folders, not their rows."""
+        folders = sorted({unquote(path.rpartition("/")[0]) for path in self._table().inputFiles()})
+        if not folders:
+            return self.spark.createDataFrame([], "day date, path string, bytes long")
+        day = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1).try_cast("date")
+        return (self.spark.read.format("binaryFile").load(folders)
+                .select(day.alias("day"), F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_size").alias("bytes")))
 
     def _near(self, blocks: list[int]) -> Column:
         """Ids in the given blocks, as ranges that file statistics can answer."""
@@ -140,7 +146,7 @@ class DayFacts:
         replaced = []
         for day in pieces:
             one = f"{self.name} PARTITION (day = DATE'{day}')"
-            told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {one}").filter("col_name = 'Location'").collect()
-            replaced += [r["data_type"] for r in told][:1]
+            told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {one}").collect()
+            replaced += [r["data_type"] for r in told if r["col_name"] == "Location"][:1]
             self.spark.sql(f"ALTER TABLE {one} SET LOCATION '{merged}/day={day}'")
         return replaced

@@ -117,6 +117,24 @@ def test_compaction_keeps_every_row_once_and_the_load_goes_on(spark, tmp_path):
     assert stored.read([dt.date(2026, 1, 20)]).count() == 40
 
 
+def test_data_files_are_told_without_reading_rows(spark, tmp_path):
+    stored = SI.ingest_store(spark, "queue_calls", f"{tmp_path}/a table")
+    assert stored.files().count() == 0
+    for i in (1, 3):
+        rows = frame(spark, "queue_calls", [queue_call(i, ts(10, 12)), queue_call(i + 1, ts(10 + i, 12))])
+        stored.append_new(rows.withColumn("day", F.to_date("time_start")))
+
+    def found():
+        opened = stored.read().select("day", "_metadata.file_path", "_metadata.file_size").distinct().collect()
+        assert sorted(map(tuple, stored.files().collect())) == sorted(map(tuple, opened))
+        return len(opened)
+
+    assert found() == 4
+    stored.compact(session_only=True)
+    assert found() == 3
+    assert "Scan parquet" not in stored.files()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_is_kept_in_memory_once(spark, tmp_path):
     stored = SI.ingest_store(spark, "queue_calls", f"{tmp_path}/table")
     batch = lambda ids: frame(spark, "queue_calls", [queue_call(i, ts(10, 12)) for i in ids]).withColumn("day", F.to_date("time_start"))
