@@ -120,8 +120,9 @@ class DailyFigures:
         """
         rows = rows.persist()
         fresh = self.facts.fresh(rows)
-        rows.unpersist()
         try:
+            fresh.count()
+            rows.unpersist()
             changed = False
             if not self.merged(batch_id):
                 delta = totals_of(fresh)
@@ -131,7 +132,8 @@ class DailyFigures:
                                                        for c in COUNT_COLUMNS])
                     store.publish(summed.coalesce(1), self._totals_root(), tag=str(batch_id))
                     changed = True
-            self.facts.append(fresh)
+            if not fresh.isEmpty():
+                self.facts.append(fresh)
             return changed
         finally:
             fresh.unpersist()

queue_calls_stream_ingest: read each batch twice, not three times, and fewer stored ids

Symptom: a continuous load read every arriving batch three times, and a few late rows made it read the stored ids of nearly all days.
Evidence: the profiler's small input (104,944 calls in 5 batches, quick run) showed 1,233,306 rows read. One pass only named the batch's files and one only found its days and id ranges; the batch with late rows read 72,599 stored ids, since a range was a whole block of a million ids.
Fix: one grouped pass finds files, days and ranges together. A range now goes from the least to the greatest id that the batch has in a block, so file statistics skip the other ids. The count and the emptiness check before each append are gone. The streams of attempts, lost calls, registrations, operators and daily figures share the narrower ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 939 -> 914 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 5.26 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2930 -> 2411 s, shuffle 13.70 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 48.80 -> 30.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1103 -> 844 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 5.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -18,7 +18,7 @@ import uuid
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,45 +74,55 @@ class DayFacts:
                 .select(day.alias("day"), F.col("_metadata.file_path").alias("path"),
                         F.col("_metadata.file_size").alias("bytes")))
 
-    def _near(self, blocks: list[int]) -> Column:
-        """Ids in the given blocks, as ranges that file statistics can answer."""
+    def _near(self, blocks: dict[int, tuple[int, int]]) -> Column:
+        """Ids between the least and greatest one of each block, as ranges that file statistics can answer."""
         ranges: list[list[int]] = []
-        for b in blocks:
-            if ranges and ranges[-1][1] == b:
-                ranges[-1][1] = b + 1
+        for b, (lo, hi) in sorted(blocks.items()):
+            if b - 1 in blocks:
+                ranges[-1][1] = hi
             else:
-                ranges.append([b, b + 1])
+                ranges.append([lo, hi])
         key = F.col(self.keys[-1])
-        return reduce(Column.__or__, [(key >= a * self.block) & (key < b * self.block) for a, b in ranges])
+        return reduce(Column.__or__, [key.between(lo, hi) for lo, hi in ranges])
 
-    def fresh(self, rows: DataFrame) -> DataFrame:
-        """The rows of a batch whose key is not stored yet, computed once and kept (persisted).
-
-        Call ``append`` with the result, then ``unpersist`` it. ``rows`` are read
-        twice, so persist them if they are costly to compute.
+    def extent(self, rows: DataFrame, source: Column | None = None) -> tuple[list[Row], list[str]]:
+        """Days and id ranges that a batch touches, and the distinct values of ``source``, read in one pass."""
+        key = F.col(self.keys[-1])
+        found = (rows.select("day", F.floor(key / self.block).alias("block"), key.alias("key"),
+                             (F.lit(None).cast("string") if source is None else source).alias("source"))
+                 .groupingSets([["day", "block"]] + ([] if source is None else [["source"]]), "day", "block", "source")
+                 .agg(F.grouping("source").alias("ranges"), F.min("key").alias("lo"), F.max("key").alias("hi"))
+                 .collect())
+        return [r for r in found if r["ranges"]], [r["source"] for r in found if not r["ranges"]]
+
+    def fresh(self, rows: DataFrame, touched: list[Row] | None = None) -> DataFrame:
+        """The rows of a batch whose key is not stored yet, kept (persisted) once they are computed.
+
+        Use all of them before the first ``append``, then ``unpersist`` the result. Without
+        the ranges that ``extent`` has found, ``rows`` are read twice, so persist them
+        until then if they are costly to compute.
         """
         rows = rows.select(*self.schema.fieldNames())
-        block = F.floor(F.col(self.keys[-1]) / self.block).alias("block")
-        touched = rows.select("day", block).distinct().collect()
+        touched = self.extent(rows)[0] if touched is None else touched
         new = rows.dropDuplicates(self.keys)
         if touched:
-            stored = self.read(sorted({r["day"] for r in touched})).filter(self._near(sorted({r["block"] for r in touched})))
+            blocks: dict[int, tuple[int, int]] = {}
+            for r in touched:
+                lo, hi = blocks.get(r["block"], (r["lo"], r["hi"]))
+                blocks[r["block"]] = min(lo, r["lo"]), max(hi, r["hi"])
+            stored = self.read(sorted({r["day"] for r in touched})).filter(self._near(blocks))
             new = new.join(stored.select(*self.keys), self.keys, "left_anti")
-        new = new.persist()
-        new.count()
-        return new
+        return new.persist()
 
     def append(self, fresh: DataFrame) -> None:
-        """Store rows returned by ``fresh``, if there are any."""
-        if fresh.isEmpty():
-            return
+        """Store rows returned by ``fresh``; there must be some."""
         # The table was made when its keys were read; its names need no new listing of its files.
         columns = self.spark.table(self.name).columns
         fresh.select(*columns).hint("rebalance", "day").write.insertInto(self.name)
 
-    def append_new(self, rows: DataFrame) -> list:
+    def append_new(self, rows: DataFrame, touched: list[Row] | None = None) -> list:
         """Append the rows whose key is not stored yet; return the days they fall on."""
-        new = self.fresh(rows)
+        new = self.fresh(rows, touched)
         try:
             days = [r["day"] for r in new.select("day").distinct().collect()]
             if days:

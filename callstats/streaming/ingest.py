@@ -37,10 +37,8 @@ def ingest_store(spark: SparkSession, name: str, table_root: str) -> DayFacts:
     return DayFacts(spark, table_root, stored_schema(name), keys=("day", "id"))
 
 
-def check_batch_files(spark: SparkSession, batch: DataFrame, name: str) -> None:
-    """Raise when a file of the batch does not carry exactly the declared columns and types."""
-    files = [r[0] for r in batch.select(F.col("_metadata.file_path")).distinct().collect()]
-
+def check_batch_files(spark: SparkSession, files: list[str], name: str) -> None:
+    """Raise when a file of a batch does not carry exactly the declared columns and types."""
     def check(path: str) -> None:
         check_schema(spark.read.parquet(path).schema, SCHEMAS[name], f"{name} file {path}")
 
@@ -51,10 +49,11 @@ def check_batch_files(spark: SparkSession, batch: DataFrame, name: str) -> None:
 def ingest_batch(spark: SparkSession, name: str, batch: DataFrame, table_root: str, *,
                  check_files: bool = True) -> list:
     """Append one batch of raw ``name`` rows to the stored table; return the touched days."""
-    if check_files:
-        check_batch_files(spark, batch, name)
-    rows = batch.select(*SCHEMAS[name].fieldNames()).withColumn("day", DAY_OF[name]())
-    return ingest_store(spark, name, table_root).append_new(rows)
+    table = ingest_store(spark, name, table_root)
+    rows = batch.withColumn("day", DAY_OF[name]())
+    touched, files = table.extent(rows, F.col("_metadata.file_path") if check_files else None)
+    check_batch_files(spark, files, name)
+    return table.append_new(rows, touched)
 
 
 def start_ingest_stream(spark: SparkSession, name: str, feed: str, table_root: str, checkpoint: str, *,

@@ -221,9 +221,9 @@ class OperatorCounts:
         """Store one batch's counted rows and add them to the kept counts; return touched days."""
         rows = rows.persist()
         fresh = self.facts.fresh(rows)
-        rows.unpersist()
         try:
             touched = [r["day"] for r in fresh.select("day").distinct().collect()]
+            rows.unpersist()
             if touched and not self.counts.has_version(str(batch_id)):
                 delta = (fresh.groupBy("day", "operator")
                          .agg(F.count_if(F.col("kind") == "in").alias("in_calls"),

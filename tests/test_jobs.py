@@ -15,6 +15,7 @@ from callstats.plans import daily as PD
 from callstats.plans import month_end as M
 from callstats.sources import store
 from callstats.streaming import ingest as SI
+from callstats.streaming.facts import DayFacts
 from tests.rows import frame, queue_call, ts
 
 
@@ -145,6 +146,29 @@ def test_a_batch_is_kept_in_memory_once(spark, tmp_path):
     new.unpersist()
 
 
+def test_a_batch_is_checked_against_the_stored_ids_of_its_ranges(spark, tmp_path):
+    stored = DayFacts(spark, f"{tmp_path}/table", SI.stored_schema("queue_calls"), block=10)
+    batch = lambda ids: frame(spark, "queue_calls", [queue_call(i, ts(10 + i % 2, 12)) for i in ids]).withColumn("day", F.to_date("time_start"))
+    stored.append_new(batch([1, 5, 12, 35]))
+    # A late row of a stored day has a new id, so the old ids of that day are not looked up.
+    late = stored.fresh(batch([907]))
+    assert "GreaterThanOrEqual(id,907), LessThanOrEqual(id,907)" in late._jdf.queryExecution().executedPlan().toString()
+    assert late.count() == 1
+    late.unpersist()
+    assert len(stored.append_new(batch([36, 5, 13, 35, 7, 12]))) == 2
+    assert stored.append_new(batch([36, 1, 7])) == [] == stored.append_new(batch([]))
+    assert sorted(r.id for r in stored.read().collect()) == [1, 5, 7, 12, 13, 35, 36]
+
+
+def test_a_batch_tells_its_files_and_ranges_together(spark, tmp_path):
+    _write(spark, [queue_call(1, ts(10, 12)), queue_call(9, ts(10, 13))], f"{tmp_path}/feed")
+    _write(spark, [queue_call(4, ts(11, 12))], f"{tmp_path}/feed")
+    rows = spark.read.parquet(f"{tmp_path}/feed").withColumn("day", F.to_date("time_start"))
+    ranges, files = SI.ingest_store(spark, "queue_calls", f"{tmp_path}/table").extent(rows, F.col("_metadata.file_path"))
+    assert sorted((r.day.day, r.lo, r.hi) for r in ranges) == [(10, 1, 9), (11, 4, 4)]
+    assert sorted(files) == sorted(r[0] for r in rows.select("_metadata.file_path").distinct().collect())
+
+
 def test_ingest_rejects_a_file_with_another_schema(spark):
     base = tempfile.mkdtemp(prefix="callstats-ingest-bad-")
     feed = f"{base}/feed"
