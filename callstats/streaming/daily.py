@@ -121,19 +121,17 @@ class DailyFigures:
         rows = rows.persist()
         fresh = self.facts.fresh(rows)
         try:
-            fresh.count()
+            found = fresh.count()
             rows.unpersist()
-            changed = False
-            if not self.merged(batch_id):
-                delta = totals_of(fresh)
-                if delta.limit(1).count() > 0:
-                    both = self.totals().unionByName(delta)
-                    summed = both.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c)
-                                                       for c in COUNT_COLUMNS])
-                    store.publish(summed.coalesce(1), self._totals_root(), tag=str(batch_id))
-                    changed = True
-            if not fresh.isEmpty():
-                self.facts.append(fresh)
+            if not found:
+                return False
+            changed = not self.merged(batch_id)
+            if changed:
+                both = self.totals().unionByName(totals_of(fresh))
+                summed = both.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c)
+                                                   for c in COUNT_COLUMNS])
+                store.publish(summed.coalesce(1), self._totals_root(), tag=str(batch_id))
+            self.facts.append(fresh)
             return changed
         finally:
             fresh.unpersist()

@@ -20,7 +20,7 @@ from callstats.operators import present
 from callstats.sources import report_file
 from callstats.sources.partitioned import PartitionedStore
 from callstats.sources.tables import SCHEMAS
-from callstats.streaming.daily import DailyFigures, counted_rows
+from callstats.streaming.daily import FACT_SCHEMA, DailyFigures, counted_rows
 from tests.rows import attempt, frame, leg_tables, queue_call, ts
 
 
@@ -319,6 +319,17 @@ def test_strict_options(spark):
     assert [r.day_label for r in C.label_weekdays(df, strict=False).collect()] == ["Monday", "Tuesday", "Thursday"]
 
 
+def test_a_batch_of_stored_rows_leaves_the_totals_alone(spark, tmp_path, monkeypatch):
+    figures = DailyFigures(spark, str(tmp_path))
+    rows = spark.createDataFrame([("in", 1, 2000, 1000, 1000, ts(6).date())], FACT_SCHEMA)
+    assert figures.merge(rows, "first")
+    # The totals are not looked up for copies, nor for a batch without rows.
+    monkeypatch.setattr(figures, "merged", lambda batch_id: pytest.fail("looked up"))
+    assert not figures.merge(rows, "copies")
+    assert not figures.merge(rows.limit(0), "empty")
+    assert [r.in_calls for r in figures.figures().collect()] == [1]
+
+
 def test_replayed_batch_after_a_crash_counts_once(spark):
     q = frame(spark, "queue_calls", [queue_call(i, ts(10, 5 + i), servicing=1000 * i) for i in range(1, 6)])
     a = frame(spark, "agent_attempts", [attempt(i, ts(10, 9), ts(10, 9, 1)) for i in range(1, 4)])
